@@ -80,6 +80,29 @@ def add_minutes(ts: Column, minutes: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, ts)
 
 
+def event_is_over(status: Column) -> Column:
+    """Completed or archived, whatever the case and outer spaces."""
+    return F.coalesce(F.lower(F.trim(status)).isin("completed", "archived"), F.lit(False))
+
+
+def registration_closed(status: Column, event_date: Column, starts_at: Column,
+                        now: Column) -> Column:
+    """Registration is closed for events that are over, dated before the
+    day of ``now``, or on that day with a start at or before ``now``; an
+    event without a usable time stays open all its day."""
+    today = F.to_date(now)
+    return (
+        event_is_over(status)
+        | F.coalesce(event_date < today, F.lit(False))
+        | F.coalesce((event_date == today) & (starts_at <= now), F.lit(False))
+    )
+
+
+def grace_minutes(grace: Column) -> Column:
+    """Check-in grace in minutes; 15 when the event sets none."""
+    return F.coalesce(grace, F.lit(15))
+
+
 def normalized_time(text: Column) -> Column:
     """A clock time as HH:mm:ss; HH:mm gains :00, other text stays."""
     ok = text.rlike(CLOCK_PATTERN)

@@ -42,3 +42,32 @@ def ordered_index(df: DataFrame, order: list[Column], bucket: Column,
 def string_prefix_bucket(col: str, width: int = 3) -> Column:
     """A prefix of a string key: non-decreasing along the key's binary order."""
     return F.substring(F.col(col), 1, width)
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
+                name: str = "rank") -> DataFrame:
+    """Add a 1-based ``name`` numbering rows in ``order`` within each key.
+
+    Rows of one key are split by ``bucket`` (non-decreasing along
+    ``order``, for example the hour of a timestamp), so a key holding a large
+    share of all rows is numbered by many tasks: bucket sizes come from a
+    partial aggregate, running offsets per key from a window over that much
+    smaller table, and positions from a window per (key, bucket).
+    """
+    b = df.withColumn("_bucket", bucket)
+    sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        *keys, "_bucket",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")
+                             .rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    local = b.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    return (
+        local.join(offsets, [*keys, "_bucket"])
+        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
+        .drop("_bucket", "_offset", "_pos")
+    )

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.payloads import (QR_SCHEMA, add_minutes, is_json_object,
-                                         parse_json_object, screen_reason, start_timestamp)
+from rollcall.functions.payloads import (QR_SCHEMA, add_minutes, grace_minutes,
+                                         is_json_object, parse_json_object,
+                                         registration_closed, screen_reason, start_timestamp)
 from rollcall.plans.defaults import DEFAULT_AS_OF
 from rollcall.sources.tables import Tables
 
@@ -71,16 +72,10 @@ def event_schedule(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     grace means ``as_of`` is at most start plus grace, with no lower bound.
     """
     now = F.lit(as_of).cast("timestamp_ntz")
-    today = F.to_date(now)
     ev = t.campus_events
     starts = start_timestamp(F.col("event_date"), F.col("event_time"))
-    grace = F.coalesce(F.col("grace_period_minutes"), F.lit(15))
-    done = F.coalesce(F.lower(F.trim(F.col("status"))).isin("completed", "archived"), F.lit(False))
-    closed = (
-        done
-        | F.coalesce(F.col("event_date") < today, F.lit(False))
-        | F.coalesce((F.col("event_date") == today) & (F.col("starts_at") <= now), F.lit(False))
-    )
+    grace = grace_minutes(F.col("grace_period_minutes"))
+    closed = registration_closed(F.col("status"), F.col("event_date"), F.col("starts_at"), now)
     return ev.select(
         F.col("id").alias("event_id"), starts.alias("starts_at"), grace.alias("grace_minutes"),
         "status", "event_date",
