@@ -25,6 +25,7 @@ from rollcall.functions.payloads import registration_closed, start_timestamp
 from rollcall.operators.commands import (acting_student, body_schema, first_per_key,
                                          first_reason, load_commands)
 from rollcall.operators.publish import publish
+from rollcall.session import new_run_dir
 from rollcall.operators.ranking import rank_within
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
@@ -118,9 +119,13 @@ def decide_registrations(t: Tables, cmds: DataFrame | None = None) -> DataFrame:
     )
 
 
-def event_registrations(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Returns (outcome per command, event_participants with admissions)."""
-    decided = decide_registrations(t)
+def event_registrations(t: Tables, decided: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Returns (outcome per command, event_participants with admissions).
+
+    ``decided`` may be the already materialized outcome of
+    ``decide_registrations``, so publishing does not decide twice."""
+    if decided is None:
+        decided = decide_registrations(t)
     admitted = decided.where("accepted").select(
         F.col("participant_id").alias("id"), "event_id", "student_id",
         F.lit("registered").alias("status"), F.lit(None).cast("timestamp_ntz").alias("check_in_time"),
@@ -132,8 +137,10 @@ def event_registrations(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def event_registrations_job(spark: SparkSession, root: str) -> DataFrame:
-    outcomes, participants = event_registrations(Tables.from_path(spark, root))
-    out = publish(spark, "event_registrations",
-                  {"outcomes": outcomes, "event_participants": participants})
-    return out["outcomes"]
+    t = Tables.from_path(spark, root)
+    run = new_run_dir(spark, "event_registrations")
+    decided = publish(spark, "event_registrations", {"decided": decide_registrations(t)}, run)["decided"]
+    outcomes, participants = event_registrations(t, decided)
+    publish(spark, "event_registrations", {"event_participants": participants}, run)
+    return outcomes
 
