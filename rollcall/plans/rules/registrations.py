@@ -78,9 +78,14 @@ def registration_requests(t: Tables, cmds: DataFrame | None = None) -> DataFrame
     return c.withColumn("static_reason", reason)
 
 
-def decide_registrations(t: Tables, cmds: DataFrame | None = None) -> DataFrame:
-    """Outcome per registration command (see the module docstring)."""
-    c = registration_requests(t, cmds)
+def decide_registrations(t: Tables, cmds: DataFrame | None = None,
+                         requests: DataFrame | None = None) -> DataFrame:
+    """Outcome per registration command (see the module docstring).
+
+    ``requests`` may be a materialized ``registration_requests`` result: the
+    ordering steps below read it several times, and reading written rows
+    beats re-parsing the request log for each branch."""
+    c = requests if requests is not None else registration_requests(t, cmds)
     cand = F.col("static_reason").isNull()
     c = first_per_key(c, ["event_id", "student_id"], "_leader", where=cand)
     taken = (
@@ -139,7 +144,9 @@ def event_registrations(t: Tables, decided: DataFrame | None = None) -> tuple[Da
 def event_registrations_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.from_path(spark, root)
     run = new_run_dir(spark, "event_registrations")
-    decided = publish(spark, "event_registrations", {"decided": decide_registrations(t)}, run)["decided"]
+    requests = publish(spark, "event_registrations", {"checked": registration_requests(t)}, run)["checked"]
+    decided = publish(spark, "event_registrations",
+                      {"decided": decide_registrations(t, requests=requests)}, run)["decided"]
     outcomes, participants = event_registrations(t, decided)
     publish(spark, "event_registrations", {"event_participants": participants}, run)
     return outcomes
