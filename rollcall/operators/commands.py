@@ -25,9 +25,10 @@ from rollcall.functions.payloads import is_json_object
 ORDER = ["ts", "cmd_id"]
 
 
-def order_key() -> Column:
-    """The application order of a command as one comparable value."""
-    return F.struct(F.col("ts"), F.col("cmd_id"))
+def order_key(time_col: str = "ts") -> Column:
+    """The application order of a command as one comparable value: its
+    time (``ts`` by default, ``received_at`` for arrival order), then id."""
+    return F.struct(F.col(time_col).alias("ts"), F.col("cmd_id"))
 
 
 def load_commands(log: DataFrame, kinds: list[str] | str,
@@ -72,12 +73,12 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def first_per_key(df: DataFrame, keys: list[str], flag: str = "_first",
-                  where: Column | None = None) -> DataFrame:
+                  where: Column | None = None, time_col: str = "ts") -> DataFrame:
     """Mark the earliest command per key (among rows passing ``where``)."""
     cand = df if where is None else df.where(where)
-    firsts = cand.groupBy(*keys).agg(F.min(order_key()).alias("_min_order"))
+    firsts = cand.groupBy(*keys).agg(F.min(order_key(time_col)).alias("_min_order"))
     out = df.join(firsts, keys, "left")
-    hit = F.coalesce(order_key() == F.col("_min_order"), F.lit(False))
+    hit = F.coalesce(order_key(time_col) == F.col("_min_order"), F.lit(False))
     if where is not None:
         hit = hit & F.coalesce(where, F.lit(False))
     return out.withColumn(flag, hit).drop("_min_order")

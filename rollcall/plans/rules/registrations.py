@@ -79,22 +79,24 @@ def registration_requests(t: Tables, cmds: DataFrame | None = None) -> DataFrame
 
 
 def decide_registrations(t: Tables, cmds: DataFrame | None = None,
-                         requests: DataFrame | None = None) -> DataFrame:
+                         requests: DataFrame | None = None, time_col: str = "ts") -> DataFrame:
     """Outcome per registration command (see the module docstring).
 
     ``requests`` may be a materialized ``registration_requests`` result: the
     ordering steps below read it several times, and reading written rows
-    beats re-parsing the request log for each branch."""
+    beats re-parsing the request log for each branch.  ``time_col`` picks
+    the application order: ``ts`` (default) or ``received_at`` (arrival);
+    the checks always use each request's own ts."""
     c = requests if requests is not None else registration_requests(t, cmds)
     cand = F.col("static_reason").isNull()
-    c = first_per_key(c, ["event_id", "student_id"], "_leader", where=cand)
+    c = first_per_key(c, ["event_id", "student_id"], "_leader", where=cand, time_col=time_col)
     taken = (
         t.event_participants.where(F.col("status").isin(*SEAT_STATUSES))
         .groupBy("event_id").agg(F.count(F.lit(1)).alias("_taken"))
     )
     leaders = rank_within(
-        c.where("_leader").select("cmd_id", "event_id", "ts"),
-        ["event_id"], [F.col("ts"), F.col("cmd_id")], F.date_trunc("hour", F.col("ts")), "_seat_rank",
+        c.where("_leader").select("cmd_id", "event_id", F.col(time_col).alias("_t")),
+        ["event_id"], [F.col("_t"), F.col("cmd_id")], F.date_trunc("hour", F.col("_t")), "_seat_rank",
     ).select("cmd_id", "_seat_rank")
     c = c.join(leaders, "cmd_id", "left").join(taken, "event_id", "left")
     limited = F.coalesce(F.col("max_participants") > 0, F.lit(False))
