@@ -82,6 +82,8 @@ def stream_checkins(t: Tables, root: str, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "cmd_id long, accepted boolean, reason string, "
                                          "event_id string, student_id string, status string")
     state = latest_batch(spark, out_dir, "state")
+    if state is None:
+        state = fold_changes(scan_changes(outcomes.where(F.lit(False))))
     participants, logs = merge_scans(t, state)
     publish(spark, "stream_checkins", {"event_participants": participants, "attendance_logs": logs},
             f"{out_dir}/snapshot")
