@@ -25,7 +25,7 @@ from rollcall.functions.payloads import registration_closed, start_timestamp
 from rollcall.operators.commands import (acting_student, body_schema, first_per_key,
                                          first_reason, load_commands)
 from rollcall.operators.publish import publish
-from rollcall.session import new_run_dir
+from rollcall.session import new_run_dir, shared_dir
 from rollcall.operators.ranking import rank_within
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
@@ -87,7 +87,10 @@ def decide_registrations(t: Tables, cmds: DataFrame | None = None,
     beats re-parsing the request log for each branch.  ``time_col`` picks
     the application order: ``ts`` (default) or ``received_at`` (arrival);
     the checks always use each request's own ts."""
-    c = requests if requests is not None else registration_requests(t, cmds)
+    if requests is None:
+        shared_dir(t.spark)
+        requests = registration_requests(t, cmds).checkpoint()
+    c = requests
     cand = F.col("static_reason").isNull()
     c = first_per_key(c, ["event_id", "student_id"], "_leader", where=cand, time_col=time_col)
     taken = (
