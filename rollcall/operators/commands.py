@@ -93,3 +93,30 @@ def acting_student(students: DataFrame) -> DataFrame:
     """Per account, the smallest id among its student profiles."""
     return students.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("id").alias("acting_student_id"))
+
+
+def commands_sql(kind: str, *fields: str) -> str:
+    """DuckDB text of a request kind's commands, one per cmd_id, with
+    ``ok`` (the body is a JSON object) and each named body field as text,
+    empty text as null.  Used by the SQL statements of rule results."""
+    cols = ",\n       ".join(
+        f"nullif(json_extract_string(CASE WHEN ok THEN body END, '$.{f}'), '') AS {f}" for f in fields)
+    sep = ",\n       " if fields else ""
+    return f"""(
+  SELECT cmd_id, ts, received_at, user_id, body, ok{sep}{cols}
+  FROM (SELECT DISTINCT ON (cmd_id) *,
+               coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok
+        FROM request_log WHERE kind = '{kind}')
+)"""
+
+
+def new_id_sql(tag: str, key_sql: str) -> str:
+    """DuckDB text of ``new_id(tag, key)``: the same UUID-shaped hash."""
+    h = f"sha256(concat_ws(chr(1), '{tag}', CAST({key_sql} AS VARCHAR)))"
+    return (f"concat_ws('-', {h}[1:8], {h}[9:12], {h}[13:16], {h}[17:20], {h}[21:32])")
+
+
+# Per account, the smallest id among its student profiles.
+ACTING_STUDENT_SQL = """(
+  SELECT user_id, min(id) AS acting_student_id FROM students WHERE user_id IS NOT NULL GROUP BY user_id
+)"""

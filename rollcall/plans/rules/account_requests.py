@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import screen_reason
-from rollcall.operators.commands import (body_schema, first_per_key, first_reason,
+from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, stored_name
 from rollcall.operators.publish import publish
@@ -329,3 +329,46 @@ FROM users u
 JOIN (SELECT user_id, max(ts) AS latest FROM request_log WHERE kind = 'login' GROUP BY user_id) l
   ON l.user_id = u.id
 """
+
+
+STUDENT_REVIEWS_SQL = f"""
+SELECT cmd_id, reason IS NULL AS accepted, reason, student_id,
+       CASE WHEN reason IS NULL THEN status END AS status
+FROM (
+  SELECT c.cmd_id, c.id AS student_id, c.status,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.status IS NULL OR c.status NOT IN ('approved', 'rejected') THEN 'invalid_status'
+              WHEN NOT EXISTS (SELECT 1 FROM students s WHERE s.id = c.id) THEN 'not_found'
+         END AS reason
+  FROM {commands_sql("student_review", "id", "status")} c
+)
+"""
+
+ADMIN_SIGNUPS_SQL = f"""
+WITH c AS (
+  SELECT cmd_id, ts, ok, name, email, password_hash,
+         CASE WHEN NOT ok THEN 'bad_body'
+              WHEN name IS NULL OR email IS NULL OR password_hash IS NULL THEN 'missing_fields'
+              WHEN NOT regexp_full_match(email, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+') THEN 'bad_email'
+              WHEN email IN (SELECT email FROM users WHERE email IS NOT NULL) THEN 'email_taken'
+         END AS static_reason
+  FROM {commands_sql("admin_signup", "name", "email", "password_hash")}
+), ranked AS (
+  SELECT *, CASE WHEN static_reason IS NULL THEN
+              row_number() OVER (PARTITION BY email, static_reason IS NULL ORDER BY ts, cmd_id) END AS rn
+  FROM c
+), decided AS (
+  SELECT cmd_id, coalesce(static_reason, CASE WHEN rn > 1 THEN 'email_taken' END) AS reason FROM ranked
+), hashed AS (
+  SELECT cmd_id, reason,
+         sha256(concat_ws(chr(1), 'admin_user', CAST(cmd_id AS VARCHAR))) AS hu,
+         sha256(concat_ws(chr(1), 'admin', CAST(cmd_id AS VARCHAR))) AS ha
+  FROM decided
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN concat_ws('-', hu[1:8], hu[9:12], hu[13:16], hu[17:20], hu[21:32]) END
+         AS user_id,
+       CASE WHEN reason IS NULL THEN concat_ws('-', ha[1:8], ha[9:12], ha[13:16], ha[17:20], ha[21:32]) END
+         AS admin_id
+FROM hashed
+"""

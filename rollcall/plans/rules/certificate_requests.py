@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import file_extension, screen_reason
-from rollcall.operators.commands import (acting_student, body_schema, first_reason,
-                                         load_commands, order_key)
+from rollcall.operators.commands import (acting_student, body_schema, commands_sql, first_reason,
+                                         load_commands, new_id_sql, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url
 from rollcall.operators.publish import publish
 from rollcall.plans.defaults import DEFAULT_BASE_URL
@@ -248,3 +248,33 @@ def certificate_edits_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, certs, files = certificate_edits(Tables.from_path(spark, root))
     return publish(spark, "certificate_edits",
                    {"outcomes": outcomes, "certificates": certs, "files": files})["outcomes"]
+
+
+CERTIFICATE_REVIEWS_SQL = f"""
+SELECT cmd_id, reason IS NULL AS accepted, reason, id AS certificate_id,
+       CASE WHEN reason IS NULL THEN status END AS status
+FROM (
+  SELECT c.*,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.status IS NULL OR c.status NOT IN ('Approved', 'Pending', 'Rejected')
+                THEN 'invalid_status'
+              WHEN NOT EXISTS (SELECT 1 FROM certificates x WHERE x.id = c.id) THEN 'not_found'
+         END AS reason
+  FROM {commands_sql("certificate_review", "id", "status")} c
+)
+"""
+
+CERTIFICATE_AWARDS_SQL = f"""
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN {new_id_sql("certificate_award", "cmd_id")} END AS certificate_id,
+       CASE WHEN reason IS NULL THEN coalesce(TRY_CAST(issued_date AS DATE), CAST(ts AS DATE)) END
+         AS issue_date
+FROM (
+  SELECT c.*,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.student_id IS NULL OR c.title IS NULL THEN 'missing_fields'
+              WHEN NOT EXISTS (SELECT 1 FROM students s WHERE s.id = c.student_id) THEN 'student_not_found'
+         END AS reason
+  FROM {commands_sql("certificate_award", "student_id", "title", "issued_date")} c
+)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import (BASE64_PATTERN, MIB, decoded_photo, normalized_time,
                                          start_timestamp)
-from rollcall.operators.commands import (acting_student, body_schema, first_per_key,
+from rollcall.operators.commands import (acting_student, body_schema, commands_sql, first_per_key,
                                          first_reason, load_commands, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url
 from rollcall.operators.publish import publish
@@ -336,3 +336,42 @@ def duty_withdrawals_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "duty_withdrawals",
                    {"outcomes": outcomes, "on_duty_requests": requests,
                     "on_duty_attendance": attendance})["outcomes"]
+
+
+DUTY_REVIEWS_SQL = f"""
+SELECT cmd_id, reason IS NULL AS accepted, reason, id AS request_id,
+       CASE WHEN reason IS NULL THEN status END AS status
+FROM (
+  SELECT c.*,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.status IS NULL OR c.status NOT IN ('approved', 'rejected') THEN 'invalid_status'
+              WHEN c.status = 'rejected' AND c.notes IS NULL THEN 'missing_reason'
+              WHEN NOT EXISTS (SELECT 1 FROM on_duty_requests r WHERE r.id = c.id) THEN 'not_found'
+              WHEN NOT EXISTS (SELECT 1 FROM admins a WHERE a.user_id = c.user_id) THEN 'no_admin'
+         END AS reason
+  FROM {commands_sql("duty_review", "id", "status", "notes")} c
+)
+"""
+
+DUTY_WITHDRAWALS_SQL = f"""
+WITH c AS (
+  SELECT c.cmd_id, c.ts, c.id AS request_id,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN r.id IS NULL THEN 'not_found'
+              WHEN s.user_id IS NULL OR s.user_id <> c.user_id THEN 'forbidden'
+              WHEN r.status IS NULL OR r.status <> 'pending' THEN 'not_pending'
+         END AS static_reason
+  FROM {commands_sql("duty_withdraw", "id")} c
+  LEFT JOIN on_duty_requests r ON r.id = c.id
+  LEFT JOIN students s ON s.id = r.student_id
+), win AS (
+  SELECT request_id, min(ts) AS wts, arg_min(cmd_id, (ts, cmd_id)) AS wcmd
+  FROM c WHERE static_reason IS NULL GROUP BY request_id
+)
+SELECT c.cmd_id, reason IS NULL AS accepted, reason, c.request_id
+FROM (
+  SELECT c.*, CASE WHEN w.wcmd IS NOT NULL AND (c.ts, c.cmd_id) > (w.wts, w.wcmd) THEN 'not_found'
+                   ELSE c.static_reason END AS reason
+  FROM c LEFT JOIN win w ON w.request_id = c.request_id
+) c
+"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import normalized_time
-from rollcall.operators.commands import (body_schema, first_per_key, first_reason,
-                                         load_commands, order_key)
+from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
+                                         load_commands, new_id_sql, order_key)
 from rollcall.operators.publish import publish
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
@@ -237,3 +237,63 @@ def participant_edits_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "participant_edits",
                    {"outcomes": outcomes, "event_participants": participants})["outcomes"]
 
+
+
+CLOSE_EVENTS_SQL = f"""
+WITH d AS (
+  SELECT c.cmd_id, c.ts, c.id AS event_id,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN NOT EXISTS (SELECT 1 FROM campus_events e WHERE e.id = c.id) THEN 'event_not_found'
+         END AS reason
+  FROM {commands_sql("event_close", "id")} c
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, reason IS NULL ORDER BY ts, cmd_id) AS rn FROM d
+), m AS (
+  SELECT event_id, count(*) AS marked FROM event_participants WHERE status = 'registered'
+  GROUP BY event_id
+), ab AS (
+  SELECT p.event_id, count(DISTINCT p.student_id) AS recorded
+  FROM event_participants p
+  WHERE p.status = 'registered' AND NOT EXISTS (
+    SELECT 1 FROM attendance_logs l WHERE l.event_id = p.event_id AND l.student_id = p.student_id)
+  GROUP BY p.event_id
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       (CASE WHEN reason IS NULL AND rn = 1 THEN coalesce(m.marked, 0) ELSE 0 END)::BIGINT AS marked_absent,
+       (CASE WHEN reason IS NULL AND rn = 1 THEN coalesce(ab.recorded, 0) ELSE 0 END)::BIGINT
+         AS absences_recorded
+FROM f LEFT JOIN m USING (event_id) LEFT JOIN ab USING (event_id)
+"""
+
+PARTICIPANT_EDITS_SQL = f"""
+WITH d AS (
+  SELECT c.cmd_id, c.ts, c.id AS participant_id, c.status, p.status AS stored,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN p.id IS NULL THEN 'not_found'
+              WHEN c.status IS NOT NULL
+                   AND c.status NOT IN ('registered', 'attended', 'late', 'absent') THEN 'invalid_status'
+         END AS reason
+  FROM {commands_sql("participant_update", "id", "status")} c
+  LEFT JOIN event_participants p ON p.id = c.id
+), after AS (
+  SELECT cmd_id, coalesce(last_value(status IGNORE NULLS) OVER (
+           PARTITION BY participant_id ORDER BY ts, cmd_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), stored) AS status_after
+  FROM d WHERE reason IS NULL
+)
+SELECT d.cmd_id, d.reason IS NULL AS accepted, d.reason, d.participant_id, a.status_after AS status
+FROM d LEFT JOIN after a USING (cmd_id)
+"""
+
+EVENT_CREATION_SQL = f"""
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN {new_id_sql("event_create", "cmd_id")} END AS event_id
+FROM (
+  SELECT c.*,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.name IS NULL OR try_strptime(c.event_date, '%Y-%m-%d') IS NULL THEN 'missing_fields'
+              WHEN c.event_time IS NULL OR c.venue IS NULL THEN 'not_null'
+         END AS reason
+  FROM {commands_sql("event_create", "name", "event_date", "event_time", "venue")} c
+)
+"""
