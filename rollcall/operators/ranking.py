@@ -71,3 +71,34 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop("_bucket", "_offset", "_pos")
     )
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[Column], value: str,
+                  bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` up to and including each row
+    in ``order`` within its key.
+
+    As in ``rank_within``, a key's rows are split by ``bucket`` (non-
+    decreasing along ``order``): the last value of each (key, bucket) is a
+    partial aggregate, the value carried into each bucket comes from a
+    window over that small table, and the rest from a window per
+    (key, bucket).
+    """
+    b = df.withColumn("_bucket", bucket)
+    o = F.struct(*order)
+    ends = b.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), o)).alias("_bucket_last"))
+    before = ends.select(
+        *keys, "_bucket",
+        F.last("_bucket_last", ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_carried"))
+    within = F.last(F.col(value), ignorenulls=True).over(
+        Window.partitionBy(*keys, "_bucket").orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        b.withColumn("_within", within)
+        .join(before, [*keys, "_bucket"])
+        .withColumn(name, F.coalesce(F.col("_within"), F.col("_carried")))
+        .drop("_bucket", "_within", "_carried")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
@@ -11,6 +11,7 @@ from rollcall.operators.commands import (acting_student, body_schema, commands_s
                                          load_commands, new_id_sql, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url
 from rollcall.operators.publish import publish
+from rollcall.operators.ranking import carry_forward
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
@@ -218,10 +219,11 @@ def certificate_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
         "_file_url", F.when(F.col("file").isNotNull(),
                             certificate_file_url(base_url, F.col("_owner_email"), name)))
     acc = c.where("accepted")
-    w = (Window.partitionBy("certificate_id").orderBy("ts", "cmd_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    after = acc.select("cmd_id", F.coalesce(F.last("_new_status", ignorenulls=True).over(w),
-                                            F.col("_stored_status")).alias("status_after"))
+    after = carry_forward(
+        acc.select("cmd_id", "ts", "certificate_id", "_new_status", "_stored_status"),
+        ["certificate_id"], [F.col("ts"), F.col("cmd_id")], "_new_status",
+        F.date_trunc("hour", F.col("ts")), "_run",
+    ).select("cmd_id", F.coalesce("_run", "_stored_status").alias("status_after"))
     last = order_key()
     pick = {f: f for f in KEPT_FIELDS}
     pick.update({"status": "_new_status", "remarks": "_new_remarks", "file_name": "_file_name",

@@ -8,7 +8,7 @@ count).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
@@ -16,6 +16,7 @@ from rollcall.functions.payloads import normalized_time
 from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, new_id_sql, order_key)
 from rollcall.operators.publish import publish
+from rollcall.operators.ranking import carry_forward
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
 
@@ -140,10 +141,11 @@ def close_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- edits -------------------------------------------------------------------------------
 
-def running_value(col: str, keys: list[str]) -> Column:
-    """The last non-null value of ``col`` up to and including this command."""
-    w = Window.partitionBy(*keys).orderBy("ts", "cmd_id").rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(F.col(col), ignorenulls=True).over(w)
+def with_running_value(df: DataFrame, col: str, keys: list[str], name: str) -> DataFrame:
+    """Adds ``name``: the last non-null ``col`` up to and including each
+    command, per key; keys are split by hour so a hot key is many tasks."""
+    return carry_forward(df, keys, [F.col("ts"), F.col("cmd_id")], col,
+                         F.date_trunc("hour", F.col("ts")), name)
 
 
 def last_values(accepted: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -170,9 +172,9 @@ def event_edits(t: Tables):
     c = c.withColumn("event_date", F.col("event_date").try_cast("date")).withColumn(
         "max_participants", F.col("max_participants").try_cast("int"))
     acc = c.where(F.col("reason").isNull())
-    after = acc.select("cmd_id", "ts", "event_id",
-                       F.coalesce(running_value("status", ["event_id"]), F.col("_stored_status"))
-                       .alias("status_after"))
+    after = with_running_value(acc.select("cmd_id", "ts", "event_id", "status", "_stored_status"),
+                               "status", ["event_id"], "_run").select(
+        "cmd_id", "ts", "event_id", F.coalesce("_run", "_stored_status").alias("status_after"))
     c = c.join(after.select("cmd_id", "status_after"), "cmd_id", "left")
     completing = after.where(F.col("status_after") == "Completed")
     firsts = completing.groupBy("event_id").agg(F.min(order_key()).alias("_o")).select(
@@ -219,8 +221,9 @@ def participant_edits(t: Tables) -> tuple[DataFrame, DataFrame]:
         (F.col("status").isNotNull() & ~F.col("status").isin(*PARTICIPANT_STATUSES), "invalid_status"),
     ))
     acc = c.where(F.col("reason").isNull())
-    after = acc.select("cmd_id", F.coalesce(running_value("status", ["participant_id"]),
-                                            F.col("_stored_status")).alias("status_after"))
+    after = with_running_value(acc.select("cmd_id", "ts", "participant_id", "status", "_stored_status"),
+                               "status", ["participant_id"], "_run").select(
+        "cmd_id", F.coalesce("_run", "_stored_status").alias("status_after"))
     outcomes = c.join(after, "cmd_id", "left").select(
         "cmd_id", F.col("reason").isNull().alias("accepted"), "reason", "participant_id",
         F.col("status_after").alias("status"))
