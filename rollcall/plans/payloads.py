@@ -153,7 +153,7 @@ FROM q
 
 # Each event's start, grace and status, as DuckDB text for SQL statements.
 EVENT_STARTS_SQL = """(
-  SELECT id, status, event_date, grace_minutes,
+  SELECT id, status, event_date, grace_minutes, max_participants,
          CASE WHEN ok AND parts.h::INT <= 23 AND parts.m::INT <= 59
                    AND coalesce(nullif(parts.s, '')::INT, 0) <= 59
               THEN make_timestamp(year(event_date), month(event_date), day(event_date),
@@ -161,6 +161,7 @@ EVENT_STARTS_SQL = """(
          END AS starts_at
   FROM (
     SELECT id, status, event_date, coalesce(grace_period_minutes, 15)::INTEGER AS grace_minutes,
+           max_participants,
            regexp_extract(event_time, '^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$', ['h', 'm', 'x', 's']) AS parts,
            coalesce(regexp_matches(event_time, '^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$'), false) AS ok
     FROM campus_events

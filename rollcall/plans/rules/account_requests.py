@@ -372,3 +372,41 @@ SELECT cmd_id, reason IS NULL AS accepted, reason,
          AS admin_id
 FROM hashed
 """
+
+
+STUDENT_PROFILE_EDITS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (cmd_id) cmd_id, kind, file,
+         coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok,
+         CASE WHEN json_valid(body) THEN body END AS jbody
+  FROM request_log WHERE kind IN ('student_update', 'profile_photo')
+), p AS (
+  SELECT c.*, nullif(json_extract_string(jbody, '$.id'), '') AS student_id,
+         coalesce(json_keys(json_extract(jbody, '$.patch')), []) AS keys,
+         json_extract(jbody, '$.patch') AS patch
+  FROM c
+), f AS (
+  SELECT p.*,
+         list_has_any(list_filter(keys, lambda k: k IN ('name', 'phone', 'college', 'department', 'year')
+                                  AND nullif(json_extract_string(patch, '$."' || k || '"'), '') IS NULL),
+                      ['name', 'phone', 'college', 'department', 'year']) AS clears,
+         nullif(json_extract_string(patch, CASE WHEN list_contains(keys, 'date_of_birth') THEN '$.date_of_birth'
+                                                ELSE '$.dateOfBirth' END), '') AS dob
+  FROM p
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason, student_id
+FROM (
+  SELECT f.cmd_id, f.student_id,
+         CASE WHEN NOT f.ok THEN 'bad_body'
+              WHEN NOT EXISTS (SELECT 1 FROM students s WHERE s.id = f.student_id) THEN 'not_found'
+              WHEN f.kind = 'student_update' AND f.clears THEN 'not_null'
+              WHEN f.kind = 'student_update' AND f.dob IS NOT NULL AND TRY_CAST(f.dob AS DATE) IS NULL
+                THEN 'bad_date'
+              WHEN f.kind = 'profile_photo' AND coalesce(file.mime_type IN (
+                     'image/jpeg', 'image/jpg', 'image/png', 'image/gif', 'image/webp'), false) = false
+                THEN 'bad_type'
+              WHEN f.kind = 'profile_photo' AND file.size > 5 * 1048576 THEN 'too_large'
+         END AS reason
+  FROM f
+)
+"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import file_extension, screen_reason
-from rollcall.operators.commands import (acting_student, body_schema, commands_sql, first_reason,
-                                         load_commands, new_id_sql, order_key)
+from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, body_schema,
+                                         commands_sql, first_reason, load_commands, new_id_sql,
+                                         order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url
 from rollcall.operators.publish import publish
 from rollcall.operators.ranking import carry_forward
@@ -280,3 +281,62 @@ FROM (
   FROM {commands_sql("certificate_award", "student_id", "title", "issued_date")} c
 )
 """
+
+
+# Certificate upload policy as DuckDB text: the reason a file fails, or null.
+CERTIFICATE_FILE_SQL = """CASE
+  WHEN coalesce(file.mime_type IN ('application/pdf', 'image/jpeg', 'image/jpg', 'image/png'), false) = false
+    THEN 'bad_type'
+  WHEN file.size > 10 * 1048576 THEN 'too_large' END"""
+
+CERTIFICATE_SUBMISSIONS_SQL = f"""
+WITH c AS (
+  SELECT c.*, r.file, {CERTIFICATE_FILE_SQL} AS file_reason,
+         regexp_replace(c.title, '^[\\s\\p{{Z}}\\x{{FEFF}}]+|[\\s\\p{{Z}}\\x{{FEFF}}]+$', '', 'g')
+           AS trimmed
+  FROM {commands_sql("certificate_upload", "title")} c
+  JOIN (SELECT DISTINCT ON (cmd_id) cmd_id, file FROM request_log WHERE kind = 'certificate_upload') r
+    USING (cmd_id)
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN {new_id_sql("certificate_upload", "cmd_id")} END AS certificate_id
+FROM (
+  SELECT c.cmd_id,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.file IS NULL THEN 'no_file'
+              WHEN c.file_reason IS NOT NULL THEN c.file_reason
+              WHEN coalesce(c.trimmed, '') = '' THEN 'missing_title'
+              WHEN a.acting_student_id IS NULL THEN 'no_profile'
+         END AS reason
+  FROM c LEFT JOIN {ACTING_STUDENT_SQL} a ON a.user_id = c.user_id
+)
+"""
+
+CERTIFICATE_EDITS_SQL = f"""
+WITH c AS (
+  SELECT c.*, r.file, CASE WHEN r.file IS NOT NULL THEN {CERTIFICATE_FILE_SQL} END AS file_reason
+  FROM {commands_sql("certificate_update", "id", "status")} c
+  JOIN (SELECT DISTINCT ON (cmd_id) cmd_id, file FROM request_log WHERE kind = 'certificate_update') r
+    USING (cmd_id)
+), d AS (
+  SELECT c.cmd_id, c.ts, c.id AS certificate_id, x.status AS stored,
+         CASE WHEN u.role = 'admin' THEN c.status END AS new_status,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN x.id IS NULL THEN 'not_found'
+              WHEN NOT (coalesce(u.role = 'admin', false) OR coalesce(s.user_id = c.user_id, false))
+                THEN 'forbidden'
+              WHEN c.file_reason IS NOT NULL THEN c.file_reason
+         END AS reason
+  FROM c
+  LEFT JOIN certificates x ON x.id = c.id
+  LEFT JOIN students s ON s.id = x.student_id
+  LEFT JOIN users u ON u.id = c.user_id
+), after AS (
+  SELECT cmd_id, coalesce(last_value(new_status IGNORE NULLS) OVER (
+           PARTITION BY certificate_id ORDER BY ts, cmd_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), stored) AS status_after
+  FROM d WHERE reason IS NULL
+)
+SELECT d.cmd_id, d.reason IS NULL AS accepted, d.reason, d.certificate_id, a.status_after AS status
+FROM d LEFT JOIN after a USING (cmd_id)
+"""

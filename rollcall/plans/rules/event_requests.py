@@ -300,3 +300,21 @@ FROM (
   FROM {commands_sql("event_create", "name", "event_date", "event_time", "venue")} c
 )
 """
+
+
+EVENT_EDITS_SQL = f"""
+WITH d AS (
+  SELECT c.cmd_id, c.ts, c.event_id, c.status, e.status AS stored,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN e.id IS NULL THEN 'event_not_found' END AS reason
+  FROM {commands_sql("event_update", "event_id", "status")} c
+  LEFT JOIN campus_events e ON e.id = c.event_id
+), after AS (
+  SELECT cmd_id, coalesce(last_value(status IGNORE NULLS) OVER (
+           PARTITION BY event_id ORDER BY ts, cmd_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), stored) AS status_after
+  FROM d WHERE reason IS NULL
+)
+SELECT d.cmd_id, d.reason IS NULL AS accepted, d.reason, d.event_id, a.status_after AS status
+FROM d LEFT JOIN after a USING (cmd_id)
+"""

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import registration_closed, start_timestamp
-from rollcall.operators.commands import (acting_student, body_schema, first_per_key,
-                                         first_reason, load_commands)
+from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, body_schema,
+                                         commands_sql, first_per_key, first_reason, load_commands,
+                                         new_id_sql)
 from rollcall.operators.publish import publish
 from rollcall.session import new_run_dir, shared_dir
 from rollcall.operators.ranking import rank_within
+from rollcall.plans.payloads import EVENT_STARTS_SQL
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
 
@@ -156,3 +158,67 @@ def event_registrations_job(spark: SparkSession, root: str) -> DataFrame:
     publish(spark, "event_registrations", {"event_participants": participants}, run)
     return outcomes
 
+
+
+def registrations_sql(time_col: str = "ts") -> str:
+    """DuckDB statement of registration outcomes applied in ``time_col``
+    order (ts, or received_at for arrival order)."""
+    return f"""
+WITH c AS {commands_sql("event_register", "event_id", "student_id")},
+r AS (
+  SELECT c.cmd_id, c.ts, c.received_at, c.ok, c.event_id, e.id AS found, e.status, e.event_date, e.starts_at,
+         e.max_participants,
+         coalesce(a.acting_student_id,
+                  CASE WHEN EXISTS (SELECT 1 FROM students s WHERE s.id = c.student_id)
+                       THEN c.student_id END) AS sid
+  FROM c
+  LEFT JOIN {EVENT_STARTS_SQL} e ON e.id = c.event_id
+  LEFT JOIN {ACTING_STUDENT_SQL} a ON a.user_id = c.user_id
+), x AS (
+  SELECT event_id, student_id, arg_min(status, id) AS st FROM event_participants GROUP BY ALL
+), s AS (
+  SELECT r.*,
+         CASE WHEN NOT r.ok THEN 'bad_body'
+              WHEN r.found IS NULL THEN 'event_not_found'
+              WHEN r.status = 'Cancelled' THEN 'cancelled'
+              WHEN coalesce(lower(trim(r.status)) IN ('completed', 'archived'), false)
+                   OR r.event_date < CAST(r.ts AS DATE)
+                   OR coalesce(r.event_date = CAST(r.ts AS DATE) AND r.starts_at <= r.ts, false)
+                THEN 'closed'
+              WHEN r.sid IS NULL THEN 'no_profile'
+              WHEN x.event_id IS NOT NULL AND x.st IN ('attended', 'late') THEN 'already_checked_in'
+              WHEN x.event_id IS NOT NULL AND x.st = 'absent' THEN 'concluded'
+              WHEN x.event_id IS NOT NULL THEN 'already_registered'
+         END AS static_reason
+  FROM r LEFT JOIN x ON x.event_id = r.event_id AND x.student_id = r.sid
+), lead AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, sid ORDER BY {time_col}, cmd_id) = 1 AS leader
+  FROM s WHERE static_reason IS NULL
+), seat AS (
+  SELECT l.*, row_number() OVER (PARTITION BY event_id ORDER BY {time_col}, cmd_id) AS seat_rank
+  FROM lead l WHERE leader
+), taken AS (
+  SELECT event_id, count(*) AS n FROM event_participants
+  WHERE status IN ('registered', 'attended', 'late') GROUP BY event_id
+), fate AS (
+  SELECT seat.event_id, seat.sid, seat.cmd_id,
+         NOT coalesce(seat.max_participants > 0, false)
+         OR seat.seat_rank <= greatest(0, seat.max_participants - coalesce(taken.n, 0)) AS admitted
+  FROM seat LEFT JOIN taken ON taken.event_id = seat.event_id
+), d AS (
+  SELECT s.cmd_id, s.event_id, s.static_reason, s.sid,
+         CASE WHEN s.static_reason IS NOT NULL THEN s.static_reason
+              WHEN f.cmd_id = s.cmd_id THEN CASE WHEN f.admitted THEN NULL ELSE 'full' END
+              WHEN f.admitted THEN 'already_registered'
+              ELSE 'full' END AS reason
+  FROM s LEFT JOIN fate f ON f.event_id = s.event_id AND f.sid = s.sid AND s.static_reason IS NULL
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason, event_id,
+       CASE WHEN coalesce(static_reason IN ('bad_body', 'event_not_found', 'cancelled', 'closed',
+                                            'no_profile'), false) THEN NULL ELSE sid END AS student_id,
+       CASE WHEN reason IS NULL THEN {new_id_sql("event_register", "cmd_id")} END AS participant_id
+FROM d
+"""
+
+
+EVENT_REGISTRATIONS_SQL = registrations_sql("ts")

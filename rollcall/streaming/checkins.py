@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.commands import load_commands, order_key
 from rollcall.operators.publish import publish
-from rollcall.plans.rules.scans import QR_BODY, QR_OUTCOME_COLUMNS, decide_qr_checkins, merge_scans
+from rollcall.plans.rules.scans import (QR_BODY, QR_CHECKINS_SQL, QR_OUTCOME_COLUMNS,
+                                        decide_qr_checkins, merge_scans)
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
 from rollcall.streaming.common import (latest_batch, read_batches, run_to_end, stream_table,
@@ -92,3 +93,7 @@ def stream_checkins(t: Tables, root: str, out_dir: str) -> DataFrame:
 
 def stream_checkins_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_checkins(Tables.from_path(spark, root), root, new_run_dir(spark, "stream_checkins"))
+
+
+# The stream's final outcomes equal the batch job's.
+STREAM_CHECKINS_SQL = QR_CHECKINS_SQL

@@ -56,3 +56,12 @@ def stream_daily_checkins(spark: SparkSession, root: str, out_dir: str,
 
 def stream_daily_checkins_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_daily_checkins(spark, root, new_run_dir(spark, "stream_daily_checkins"))
+
+
+# With a delay covering every lag, the per-day figures of the batch report
+# without its null-date row.
+STREAM_DAILY_CHECKINS_SQL = """
+SELECT CAST(timestamp AS DATE) AS date, count(DISTINCT student_id)::BIGINT AS unique_students,
+       count(*)::BIGINT AS total_checkins
+FROM attendance_logs WHERE timestamp IS NOT NULL GROUP BY CAST(timestamp AS DATE)
+"""

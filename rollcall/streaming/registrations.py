@@ -26,7 +26,7 @@ from rollcall.functions.common import new_id
 from rollcall.operators.commands import load_commands
 from rollcall.operators.publish import publish
 from rollcall.plans.rules.registrations import (OUTCOME_COLUMNS, REGISTER_BODY, SEAT_STATUSES,
-                                                registration_requests)
+                                                registration_requests, registrations_sql)
 from rollcall.schemas import SCHEMAS
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
@@ -118,3 +118,7 @@ def stream_registrations(t: Tables, root: str, out_dir: str, delay: str = DEFAUL
 def stream_registrations_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_registrations(Tables.from_path(spark, root), root,
                                 new_run_dir(spark, "stream_registrations"))
+
+
+# The stream's outcomes equal the batch rule applied in arrival order.
+STREAM_REGISTRATIONS_SQL = registrations_sql("received_at")
