@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import screen_reason
 from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
-                                         load_commands, order_key)
+                                         load_commands, new_id_sql, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, stored_name
 from rollcall.operators.publish import publish
 from rollcall.plans.defaults import DEFAULT_BASE_URL
@@ -410,3 +410,42 @@ FROM (
   FROM f
 )
 """
+
+
+# One command at a time: a recursive walk in (ts, cmd_id) order that carries
+# the emails and registration numbers in use.
+STUDENT_SIGNUPS_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT row_number() OVER (ORDER BY ts, cmd_id) AS i, cmd_id, ok,
+         coalesce(full_name, name) AS name, email, password_hash,
+         coalesce(phone_number, phone) AS phone, college, department, year,
+         coalesce(roll_number, registration_number) AS reg
+  FROM {commands_sql("student_signup", "full_name", "name", "email", "password_hash", "phone_number",
+                     "phone", "college", "department", "year", "roll_number", "registration_number")}
+), walk AS (
+  SELECT 0::BIGINT AS i, NULL::BIGINT AS cmd_id, NULL::VARCHAR AS reason,
+         (SELECT coalesce(list(email), []) FROM users WHERE email IS NOT NULL) AS emails,
+         (SELECT coalesce(list(registration_number), []) FROM students
+          WHERE registration_number IS NOT NULL) AS regs
+  UNION ALL
+  SELECT n.i, n.cmd_id, r.reason,
+         CASE WHEN r.reason IS NULL THEN list_append(w.emails, n.email) ELSE w.emails END,
+         CASE WHEN r.reason IS NULL THEN list_append(w.regs, n.reg) ELSE w.regs END
+  FROM walk w
+  JOIN c n ON n.i = w.i + 1
+  CROSS JOIN LATERAL (
+    SELECT CASE WHEN NOT n.ok THEN 'bad_body'
+                WHEN n.name IS NULL OR n.email IS NULL OR n.password_hash IS NULL OR n.reg IS NULL
+                  THEN 'missing_fields'
+                WHEN list_contains(w.emails, n.email) THEN 'email_taken'
+                WHEN n.phone IS NULL OR n.college IS NULL OR n.department IS NULL OR n.year IS NULL
+                  THEN 'not_null'
+                WHEN list_contains(w.regs, n.reg) THEN 'reg_taken'
+           END AS reason
+  ) r
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN {new_id_sql("signup_user", "cmd_id")} END AS user_id,
+       CASE WHEN reason IS NULL THEN {new_id_sql("signup_student", "cmd_id")} END AS student_id
+FROM walk WHERE i > 0
+"""
