@@ -63,3 +63,20 @@ def test_ordered_index_numbers_all_rows(spark):
     got = ordered_index(df, [F.col("user_id")], string_prefix_bucket("user_id", 2), "i").collect()
     ordered = sorted(r["user_id"] for r in got)
     assert {r["user_id"]: r["i"] for r in got} == {u: i for i, u in enumerate(ordered, 1)}
+
+
+def test_append_rows_fills_defaults(spark):
+    from rollcall.operators.appends import append_rows
+    from rollcall.schemas import SCHEMAS
+    stored = spark.createDataFrame([], SCHEMAS["campus_events"])
+    # made-up drafts for the test
+    drafts = spark.createDataFrame([(1, "Expo", "Hall", None), (2, "Fair", "Lawn", "Cancelled")],
+                                   "draft long, name string, venue string, status string")
+    new, table = append_rows(stored, drafts.drop("draft").withColumn("draft", F.col("name")),
+                             "campus_events", key="draft", as_of="2024-01-01 09:00:00")
+    got = {r["name"]: r for r in new.collect()}
+    assert got["Expo"]["status"] == "Active" and got["Fair"]["status"] == "Cancelled"
+    assert got["Expo"]["grace_period_minutes"] == 15
+    assert got["Expo"]["created_at"] == dt.datetime(2024, 1, 1, 9)
+    assert got["Expo"]["id"] != got["Fair"]["id"] and len(got["Expo"]["id"]) == 36
+    assert table.count() == 2
