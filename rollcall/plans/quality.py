@@ -334,3 +334,34 @@ SELECT user_id,
        'approved' AS status
 FROM hashed
 """
+
+
+
+def _audit_sql() -> str:
+    parts = []
+    for table, cols in NOT_NULL.items():
+        for col in cols:
+            parts.append(f"SELECT '{table}' AS table_name, id AS row_id, 'not_null' AS rule, "
+                         f"'{col}' AS column_name, NULL::VARCHAR AS value FROM {table} WHERE {col} IS NULL")
+        for col, allowed in ALLOWED_VALUES.get(table, {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{table}', id, 'allowed_value', '{col}', CAST({col} AS VARCHAR) "
+                         f"FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({values})")
+        for col, limit in MAX_LENGTH.get(table, {}).items():
+            parts.append(f"SELECT '{table}', id, 'max_length', '{col}', CAST(length({col}) AS VARCHAR) "
+                         f"FROM {table} WHERE length({col}) > {limit}")
+        for key in UNIQUE_KEYS.get(table, []):
+            cols_sql = ", ".join(key)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            value = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in key)
+            parts.append(f"SELECT '{table}', id, 'unique', '{','.join(key)}', {value} FROM {table} "
+                         f"WHERE {nn} AND ({cols_sql}) IN (SELECT ({cols_sql}) FROM {table} WHERE {nn} "
+                         f"GROUP BY {cols_sql} HAVING count(*) > 1)")
+    for table, col, parent, _ in FOREIGN_KEYS:
+        parts.append(f"SELECT '{table}', id, 'foreign_key', '{col}', CAST({col} AS VARCHAR) FROM {table} c "
+                     f"WHERE {col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{col})")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Every violation, rule by rule, as one DuckDB statement.
+CONSTRAINT_AUDIT_SQL = _audit_sql()

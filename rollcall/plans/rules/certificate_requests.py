@@ -223,7 +223,7 @@ def certificate_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
     after = carry_forward(
         acc.select("cmd_id", "ts", "certificate_id", "_new_status", "_stored_status"),
         ["certificate_id"], [F.col("ts"), F.col("cmd_id")], "_new_status",
-        F.date_trunc("hour", F.col("ts")), "_run",
+        F.date_trunc("minute", F.col("ts")), "_run",
     ).select("cmd_id", F.coalesce("_run", "_stored_status").alias("status_after"))
     last = order_key()
     pick = {f: f for f in KEPT_FIELDS}

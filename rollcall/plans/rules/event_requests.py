@@ -143,9 +143,9 @@ def close_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 def with_running_value(df: DataFrame, col: str, keys: list[str], name: str) -> DataFrame:
     """Adds ``name``: the last non-null ``col`` up to and including each
-    command, per key; keys are split by hour so a hot key is many tasks."""
+    command, per key; keys are split by minute so a hot key is many tasks."""
     return carry_forward(df, keys, [F.col("ts"), F.col("cmd_id")], col,
-                         F.date_trunc("hour", F.col("ts")), name)
+                         F.date_trunc("minute", F.col("ts")), name)
 
 
 def last_values(accepted: DataFrame, key: str, fields: list[str]) -> DataFrame:

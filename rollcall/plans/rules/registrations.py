@@ -10,7 +10,7 @@ requests are candidates.  The first candidate of each (event, student) pair
 leads it; later ones are "already registered" if the leader got a seat and
 "full" otherwise (seats only ever fill up within a batch).  Leaders of an
 event are numbered in (ts, cmd_id) order and the first ``free seats`` of
-them are admitted.  The numbering splits each event by hour, so the
+them are admitted.  The numbering splits each event by minute, so the
 festival event that draws a large share of requests is ranked by many
 tasks.
 """
@@ -101,7 +101,7 @@ def decide_registrations(t: Tables, cmds: DataFrame | None = None,
     )
     leaders = rank_within(
         c.where("_leader").select("cmd_id", "event_id", F.col(time_col).alias("_t")),
-        ["event_id"], [F.col("_t"), F.col("cmd_id")], F.date_trunc("hour", F.col("_t")), "_seat_rank",
+        ["event_id"], [F.col("_t"), F.col("cmd_id")], F.date_trunc("minute", F.col("_t")), "_seat_rank",
     ).select("cmd_id", "_seat_rank")
     c = c.join(leaders, "cmd_id", "left").join(taken, "event_id", "left")
     limited = F.coalesce(F.col("max_participants") > 0, F.lit(False))
