@@ -51,13 +51,14 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
                                F.col("status").alias("_profile_status"))
     emails = t.users.select(F.col("id").alias("user_id"), F.col("email").alias("_account_email"))
     c = (cmds.select("cmd_id", "ts", "user_id", "body_ok", "b.*")
+         .withColumnRenamed("reason", "leave_reason")
          .join(acting_student(t.students), "user_id", "left")
          .join(status, "acting_student_id", "left").join(emails, "user_id", "left"))
     start = _moment(F.col("start_date"), F.col("start_time"))
     end = _moment(F.col("end_date"), F.col("end_time"))
     missing = F.lit(False)
     for f in REQUEST_FIELDS:
-        missing = missing | F.col(f).isNull()
+        missing = missing | F.col("leave_reason" if f == "reason" else f).isNull()
     missing = missing | start.isNull() | end.isNull()
     c = c.withColumn("_pre", first_reason((~F.col("body_ok"), "bad_body"), (missing, "missing_fields")))
     c = first_per_key(c, ["user_id"], "created_profile",
@@ -92,7 +93,7 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
         F.col("start_date").try_cast("date").alias("start_date"),
         normalized_time(F.col("start_time")).alias("start_time"),
         F.col("end_date").try_cast("date").alias("end_date"),
-        normalized_time(F.col("end_time")).alias("end_time"), "reason",
+        normalized_time(F.col("end_time")).alias("end_time"), F.col("leave_reason").alias("reason"),
         F.col("_doc_url").alias("document_url"), F.lit("pending").alias("status"),
         F.lit(None).cast("string").alias("approved_by"),
         F.lit(None).cast("string").alias("rejection_reason"),

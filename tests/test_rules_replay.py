@@ -198,3 +198,26 @@ def test_signups_match_sequential_replay(t):
     outcomes, _, _ = account_requests.student_signups(t)
     got = {r["cmd_id"]: r["reason"] for r in outcomes.collect()}
     assert got == expected
+
+
+def test_rows_made_by_the_rules_pass_the_audit(spark):
+    """Every row the whole-log replay creates or touches keeps the declared
+    not-null, allowed-value, length, uniqueness and reference rules."""
+    import tempfile
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from rollcall.plans import quality, replay
+
+    t = Tables.from_path(spark, data_root("sf0.01"))
+    run = tempfile.mkdtemp(prefix="rollcall-replay-")
+    counts, _ = replay.replay_request_log(t, run)
+    assert counts.count() == len(replay.MUTABLE)
+    final = Tables.from_frames(spark, **{n: spark.read.parquet(f"{run}/final/{n}")
+                                          for n in replay.MUTABLE})
+    old = reduce(lambda a, b: a.unionByName(b), [
+        t.get(n).select(F.lit(n).alias("table_name"), F.col("id").alias("row_id"))
+        for n in replay.MUTABLE])
+    fresh = quality.constraint_audit(final).join(old, ["table_name", "row_id"], "left_anti")
+    assert fresh.count() == 0, fresh.limit(5).collect()
