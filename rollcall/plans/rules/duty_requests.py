@@ -62,18 +62,20 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
     missing = missing | start.isNull() | end.isNull()
     c = c.withColumn("_pre", first_reason((~F.col("body_ok"), "bad_body"), (missing, "missing_fields")))
     c = first_per_key(c, ["user_id"], "created_profile",
-                      where=F.col("_pre").isNull() & F.col("acting_student_id").isNull())
+                      where=F.col("_pre").isNull() & F.col("acting_student_id").isNull()
+                      & F.col("user_id").isNotNull())
     created_id = new_id(F.lit("duty_profile"), F.col("user_id"))
+    # a request without an acting account can get no profile, so no approval
+    creatable = F.col("acting_student_id").isNull() & F.col("user_id").isNotNull()
     c = c.withColumn("student_id", F.coalesce(F.col("acting_student_id"), created_id)).withColumn(
-        "_status", F.coalesce(F.col("_profile_status"), F.when(F.col("acting_student_id").isNull(),
-                                                               F.lit("approved"))))
+        "_status", F.coalesce(F.col("_profile_status"), F.when(creatable, F.lit("approved"))))
     doc_given = F.col("document_base64").isNotNull()
     doc = F.when(doc_given & F.col("document_base64").rlike(BASE64_PATTERN),
                  decoded_photo(F.col("document_base64")))
     bad_doc = doc_given & (~F.coalesce(F.col("document_type").isin(*DOCUMENT_TYPES), F.lit(False))
                            | doc.isNull() | (F.length(doc) > DOCUMENT_LIMIT))
     reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).otherwise(first_reason(
-        (F.col("_status") != "approved", "not_approved"),
+        (~F.coalesce(F.col("_status") == "approved", F.lit(False)), "not_approved"),
         (start < F.col("ts"), "start_in_past"),
         (end <= start, "bad_range"),
         (start > F.timestamp_add("MONTH", F.lit(12), F.col("ts")), "too_far"),
