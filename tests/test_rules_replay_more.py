@@ -207,3 +207,42 @@ def test_cascade_deletes_match_sequential_replay(t):
     outcomes, _ = deletes.cascade_deletes(t)
     got = {r["cmd_id"]: (r["reason"], r["rows_deleted"], r["rows_nulled"]) for r in outcomes.collect()}
     assert got == expected
+
+
+def test_duty_edits_match_sequential_replay(t):
+    owners = dict(zip(pdf(t.students)["id"], pdf(t.students)["user_id"]))
+    current = {r.id: r._asdict() for r in pdf(t.on_duty_requests).itertuples()}
+    expected = {}
+    for c in commands(t, "duty_update").itertuples():
+        b = body_of(c.body)
+        if b is None:
+            expected[c.cmd_id] = "bad_body"
+            continue
+        req = current.get(blank(b.get("id")))
+        patch = b.get("patch") if isinstance(b.get("patch"), dict) else {}
+        if req is None:
+            expected[c.cmd_id] = "not_found"
+            continue
+        if owners.get(req["student_id"]) != c.user_id or c.user_id is None:
+            expected[c.cmd_id] = "forbidden"
+            continue
+        if req["status"] != "pending":
+            expected[c.cmd_id] = "not_pending"
+            continue
+        reason = None
+        if "start_date" in patch and "end_date" in patch:
+            start = moment(patch["start_date"], patch.get("start_time", req["start_time"]))
+            end = moment(patch["end_date"], patch.get("end_time", req["end_time"]))
+            now = pd.Timestamp(c.ts).to_pydatetime()
+            if start is not None and start < now:
+                reason = "start_in_past"
+            elif start is not None and end is not None and end <= start:
+                reason = "bad_range"
+        if reason is None:
+            for k in ("college_name", "start_date", "start_time", "end_date", "end_time", "reason"):
+                if k in patch:
+                    req[k] = patch[k]
+        expected[c.cmd_id] = reason
+    outcomes, _ = duty_requests.duty_request_edits(t)
+    got = {r["cmd_id"]: r["reason"] for r in outcomes.collect()}
+    assert got == expected
