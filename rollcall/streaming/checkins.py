@@ -3,11 +3,12 @@
 The request log is read as a stream in file order.  Repeated cmd_ids are
 dropped by Spark's streaming de-duplication (checkpointed state).  Each
 micro-batch judges its scans against the static tables by their own ts,
-appends the outcomes under its batch id, and folds the accepted scans into
-the per-(event, student) check-in state.  The fold keeps, per field, the
-value of the scan with the greatest (ts, cmd_id), so an older scan that
-arrives late never overwrites a newer one and the final state equals the
-batch job's.  Every write is keyed by batch id and overwrites its own
+appends the outcomes under its batch id, and writes the accepted scans
+folded per (event, student).  The fold keeps, per field, the value of the
+scan with the greatest (ts, cmd_id); it is associative and commutative, so
+the current state is the fold of all batches' rows, a micro-batch writes
+only its own rows, an older scan that arrives late never overwrites a newer
+one, and the final state equals the batch job's.  Every write is keyed by batch id and overwrites its own
 folder, so a restarted query that replays a batch leaves the same result.
 """
 
@@ -22,8 +23,7 @@ from rollcall.plans.rules.scans import (QR_BODY, QR_CHECKINS_SQL, QR_OUTCOME_COL
                                         decide_qr_checkins, merge_scans)
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
-from rollcall.streaming.common import (latest_batch, read_batches, run_to_end, stream_table,
-                                       write_batch)
+from rollcall.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
 STATE_KEY = ["event_id", "student_id"]
 
@@ -51,6 +51,15 @@ def fold_changes(rows: DataFrame) -> DataFrame:
     )
 
 
+def current_state(spark: SparkSession, out_dir: str, outcomes: DataFrame) -> DataFrame:
+    """The check-in state after every micro-batch so far: the fold of all
+    batches' folded changes (the fold is associative and commutative)."""
+    changes = read_batches(spark, out_dir, "changes")
+    if changes is None:
+        return fold_changes(scan_changes(outcomes.where(F.lit(False))))
+    return fold_changes(changes.drop("batch_id"))
+
+
 def checkin_batch_writer(t: Tables, out_dir: str):
     """The foreachBatch function of the check-in stream."""
     spark = t.spark
@@ -61,11 +70,7 @@ def checkin_batch_writer(t: Tables, out_dir: str):
             *QR_OUTCOME_COLUMNS, "ts", "qr_data", "device_info")
         write_batch(decided, out_dir, "outcomes", batch_id)
         mine = spark.read.parquet(f"{out_dir}/outcomes").where(F.col("batch_id") == batch_id)
-        changes = scan_changes(mine.where("accepted"))
-        prev = latest_batch(spark, out_dir, "state", before=batch_id)
-        if prev is not None:
-            changes = changes.unionByName(prev)
-        write_batch(fold_changes(changes), out_dir, "state", batch_id)
+        write_batch(fold_changes(scan_changes(mine.where("accepted"))), out_dir, "changes", batch_id)
 
     return apply
 
@@ -82,10 +87,7 @@ def stream_checkins(t: Tables, root: str, out_dir: str) -> DataFrame:
     if outcomes is None:
         return spark.createDataFrame([], "cmd_id long, accepted boolean, reason string, "
                                          "event_id string, student_id string, status string")
-    state = latest_batch(spark, out_dir, "state")
-    if state is None:
-        state = fold_changes(scan_changes(outcomes.where(F.lit(False))))
-    participants, logs = merge_scans(t, state)
+    participants, logs = merge_scans(t, current_state(spark, out_dir, outcomes))
     publish(spark, "stream_checkins", {"event_participants": participants, "attendance_logs": logs},
             f"{out_dir}/snapshot")
     return outcomes.select(*QR_OUTCOME_COLUMNS)
