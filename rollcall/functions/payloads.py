@@ -47,12 +47,12 @@ def screen_reason(kind: Column, mime: Column, name: Column, size: Column) -> Col
         type_ok = F.coalesce(mime.isin(*types), F.lit(False))
         if exts is not None:
             type_ok = type_ok | F.coalesce(file_extension(name).isin(*exts), F.lit(False))
-        verdict = (
+        decision = (
             F.when(~type_ok, F.lit("bad_type"))
             .when(F.coalesce(size > limit, F.lit(False)), F.lit("too_large"))
             .otherwise(F.lit(None).cast("string"))
         )
-        reason = F.when(kind == k, verdict).otherwise(reason)
+        reason = F.when(kind == k, decision).otherwise(reason)
     return reason
 
 
