@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.session import new_run_dir
+from rollcall.session import new_run_dir, shared_dir
 
 
 def publish(spark: SparkSession, job: str, frames: dict[str, DataFrame],
@@ -25,6 +25,9 @@ def publish(spark: SparkSession, job: str, frames: dict[str, DataFrame],
     return out
 
 
-def materialize(spark: SparkSession, job: str, df: DataFrame, name: str = "result") -> DataFrame:
-    """Write one intermediate result and read it back, cutting its lineage."""
-    return publish(spark, job, {name: df})[name]
+def reuse(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that feeds several outputs, so it is computed once
+    (decoding uploaded bytes, say) and later steps read the saved rows.
+    The checkpoint lives in the shared folder the session names."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

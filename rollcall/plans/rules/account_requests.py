@@ -12,7 +12,7 @@ from rollcall.functions.payloads import screen_reason
 from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, new_id_sql, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, stored_name
-from rollcall.operators.publish import publish
+from rollcall.operators.publish import publish, reuse
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
 from rollcall.session import shared_dir
@@ -234,6 +234,7 @@ def student_profile_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
         "_photo_url", F.when(~is_update, file_url(base_url, "profile-photos", name))).withColumn(
         "_photo_name", F.when(~is_update, name)).withColumn(
         "_dob_set", is_update & dob_key.isNotNull()).withColumn("_dob", dob_text.try_cast("date"))
+    c = reuse(c)
     acc = c.where("accepted")
     last = order_key()
     aggs = [F.max_by(F.struct(_patched(f).alias("v")), F.when(is_update & _has(f), last)).alias(f"_{f}")

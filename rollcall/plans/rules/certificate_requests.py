@@ -11,7 +11,7 @@ from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, bod
                                          commands_sql, first_reason, load_commands, new_id_sql,
                                          order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url
-from rollcall.operators.publish import publish
+from rollcall.operators.publish import publish, reuse
 from rollcall.operators.ranking import carry_forward
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
@@ -61,6 +61,7 @@ def certificate_submissions(t: Tables, base_url: str = DEFAULT_BASE_URL):
     c = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
         "certificate_id", F.when(F.col("accepted"), new_id(F.lit("certificate_upload"), F.col("cmd_id")))
     ).withColumn("_name", name).withColumn("_url", certificate_file_url(base_url, F.col("_email"), name))
+    c = reuse(c)
     acc = c.where("accepted")
     rows = acc.select(
         F.col("certificate_id").alias("id"), F.col("acting_student_id").alias("student_id"),

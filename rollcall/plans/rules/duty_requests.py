@@ -17,7 +17,7 @@ from rollcall.functions.payloads import (BASE64_PATTERN, MIB, decoded_photo, nor
 from rollcall.operators.commands import (acting_student, body_schema, commands_sql, first_per_key,
                                          first_reason, load_commands, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url
-from rollcall.operators.publish import publish
+from rollcall.operators.publish import publish, reuse
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
@@ -85,10 +85,10 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
     for mime, e in DOCUMENT_TYPES.items():
         ext = F.when(F.col("document_type") == mime, F.lit(e)).otherwise(ext)
     doc_name = F.concat(new_id(F.lit("duty_document"), F.col("cmd_id")), ext)
-    c = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
+    c = reuse(c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
         "request_id", F.when(F.col("accepted"), new_id(F.lit("duty_request"), F.col("cmd_id")))
     ).withColumn("_doc", doc).withColumn("_doc_name", F.when(doc_given, doc_name)).withColumn(
-        "_doc_url", F.when(doc_given, file_url(base_url, "onduty-documents", doc_name)))
+        "_doc_url", F.when(doc_given, file_url(base_url, "onduty-documents", doc_name))))
     acc = c.where("accepted")
     rows = acc.select(
         F.col("request_id").alias("id"), "student_id", "college_name",
