@@ -1,8 +1,9 @@
 """Applying the whole request log to produce the next snapshot of every table.
 
-The rule jobs run as phases in dependency order (accounts, profiles, events,
-registrations, check-ins, certificates, on-duty requests, deletes), each
-phase reading the tables the previous one published.  Within a phase every
+The rule jobs run as phases in the order of an event's life (accounts and
+profiles, event creation, registrations, check-ins and photo proof,
+corrections, edits and closing, certificates, on-duty requests, deletes),
+each phase reading the tables the previous one published.  Within a phase every
 rule keeps its own (ts, cmd_id) order; across phases the order is the
 phase order, so a request that depends on a later phase's effect in ts
 order (a registration for an event created later in the same log, say) is
@@ -37,12 +38,12 @@ def _steps():
         ("student_reviews", account_requests.student_reviews, ["students"]),
         ("login_stamps", account_requests.login_stamps, ["users"]),
         ("event_creation", event_requests.event_creation, ["campus_events"]),
-        ("event_edits", event_requests.event_edits, ["campus_events", "event_participants", None]),
-        ("close_events", event_requests.close_events, ["campus_events", "event_participants", None]),
         ("event_registrations", registrations.event_registrations, ["event_participants"]),
-        ("participant_edits", event_requests.participant_edits, ["event_participants"]),
         ("qr_checkins", scans.qr_checkins, ["event_participants", "attendance_logs"]),
         ("photo_proofs", scans.photo_proofs, ["attendance_logs", "event_participants", None]),
+        ("participant_edits", event_requests.participant_edits, ["event_participants"]),
+        ("event_edits", event_requests.event_edits, ["campus_events", "event_participants", None]),
+        ("close_events", event_requests.close_events, ["campus_events", "event_participants", None]),
         ("certificate_submissions", certificate_requests.certificate_submissions, ["certificates", None]),
         ("certificate_awards", certificate_requests.certificate_awards, ["certificates"]),
         ("certificate_reviews", certificate_requests.certificate_reviews, ["certificates"]),

@@ -32,7 +32,7 @@ def _b(field: str) -> Column:
 
 
 def _signup_fields(cmds: DataFrame) -> DataFrame:
-    b = _b
+    b = _b  # short name for the body fields below
     return cmds.select(
         "cmd_id", "ts", "user_id", "body_ok",
         F.coalesce(b("full_name"), b("name")).alias("name"), b("email").alias("email"),
