@@ -62,7 +62,3 @@ def new_id(*parts: Column | str) -> Column:
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12),
     )
-
-
-def order_nulls_first_desc(col: str) -> Column:
-    return F.col(col).desc_nulls_first()

@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 from rollcall.functions.common import blank_to_null
 from rollcall.functions.payloads import is_json_object
 
-ORDER = ["ts", "cmd_id"]
-
-
 def order_key(time_col: str = "ts") -> Column:
     """The application order of a command as one comparable value: its
     time (``ts`` by default, ``received_at`` for arrival order), then id."""
@@ -84,10 +81,6 @@ def first_per_key(df: DataFrame, keys: list[str], flag: str = "_first",
     return out.withColumn(flag, hit).drop("_min_order")
 
 
-def outcome(accepted_reason: Column) -> list[Column]:
-    """accepted and reason columns from a reason (null means accepted)."""
-    return [accepted_reason.isNull().alias("accepted"), accepted_reason.alias("reason")]
-
 
 def acting_student(students: DataFrame) -> DataFrame:
     """Per account, the smallest id among its student profiles."""

@@ -23,9 +23,6 @@ from rollcall.schemas import (ALLOWED_VALUES, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL
                               SCHEMAS, UNIQUE_KEYS)
 from rollcall.sources.tables import Tables
 
-VIOLATION_COLUMNS = ["table_name", "row_id", "rule", "column_name", "value"]
-
-
 def _violation(table: str, rule: str, column: str, value: F.Column) -> F.Column:
     return F.struct(
         F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),

@@ -8,7 +8,6 @@ machine-local folder would not be visible to the executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,10 +41,6 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     return spark
 
 
-def apply_settings(spark: SparkSession) -> None:
-    """Pin the settings the jobs depend on in an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and published tables."""
@@ -69,12 +64,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never one that is being read."""
     base = shared_dir(spark)
     return f"{base}/rollcall-out/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python-side helpers can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
