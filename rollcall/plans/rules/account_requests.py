@@ -11,11 +11,11 @@ from rollcall.functions.common import new_id
 from rollcall.functions.payloads import screen_reason
 from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, new_id_sql, order_key)
-from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, stored_name
+from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, store_attachments, stored_name
 from rollcall.operators.publish import publish, reuse
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
-from rollcall.session import shared_dir
+from rollcall.session import new_run_dir, shared_dir
 from rollcall.sources.tables import Tables
 
 SIGNUP_BODY = body_schema(
@@ -266,8 +266,10 @@ def student_profile_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
 
 def student_profile_edits_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, students, photos = student_profile_edits(Tables.from_path(spark, root))
-    return publish(spark, "student_profile_edits",
-                   {"outcomes": outcomes, "students": students, "photos": photos})["outcomes"]
+    run = new_run_dir(spark, "student_profile_edits")
+    store_attachments(photos, f"{run}/attachments")
+    return publish(spark, "student_profile_edits", {"outcomes": outcomes, "students": students},
+                   run)["outcomes"]
 
 
 DECISION_BODY = body_schema("id", "status", "notes")

@@ -10,11 +10,12 @@ from rollcall.functions.payloads import file_extension, screen_reason
 from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, body_schema,
                                          commands_sql, first_reason, load_commands, new_id_sql,
                                          order_key)
-from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url
+from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url, store_attachments
 from rollcall.operators.publish import publish, reuse
 from rollcall.operators.ranking import carry_forward
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
+from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
 
 # White space that a JavaScript trim removes, as a Java regex class.
@@ -85,8 +86,10 @@ def certificate_submissions(t: Tables, base_url: str = DEFAULT_BASE_URL):
 
 def certificate_submissions_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, certs, files = certificate_submissions(Tables.from_path(spark, root))
-    return publish(spark, "certificate_submissions",
-                   {"outcomes": outcomes, "certificates": certs, "files": files})["outcomes"]
+    run = new_run_dir(spark, "certificate_submissions")
+    store_attachments(files, f"{run}/attachments")
+    return publish(spark, "certificate_submissions", {"outcomes": outcomes, "certificates": certs},
+                   run)["outcomes"]
 
 
 AWARD_BODY = body_schema("student_id", "event_id", "title", "certificate_type", "issued_by",
@@ -250,8 +253,10 @@ def certificate_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
 
 def certificate_edits_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, certs, files = certificate_edits(Tables.from_path(spark, root))
-    return publish(spark, "certificate_edits",
-                   {"outcomes": outcomes, "certificates": certs, "files": files})["outcomes"]
+    run = new_run_dir(spark, "certificate_edits")
+    store_attachments(files, f"{run}/attachments")
+    return publish(spark, "certificate_edits", {"outcomes": outcomes, "certificates": certs},
+                   run)["outcomes"]
 
 
 CERTIFICATE_REVIEWS_SQL = f"""

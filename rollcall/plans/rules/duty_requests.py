@@ -16,10 +16,11 @@ from rollcall.functions.payloads import (BASE64_PATTERN, MIB, decoded_photo, nor
                                          start_timestamp)
 from rollcall.operators.commands import (acting_student, body_schema, commands_sql, first_per_key,
                                          first_reason, load_commands, order_key)
-from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url
+from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, store_attachments
 from rollcall.operators.publish import publish, reuse
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
+from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
 
 # The per-request replay runs in Python workers; ship this module's code with
@@ -123,9 +124,11 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
 
 def duty_request_intake_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, students, requests, docs = duty_request_intake(Tables.from_path(spark, root))
+    run = new_run_dir(spark, "duty_request_intake")
+    store_attachments(docs, f"{run}/attachments")
     return publish(spark, "duty_request_intake",
-                   {"outcomes": outcomes, "students": students, "on_duty_requests": requests,
-                    "documents": docs})["outcomes"]
+                   {"outcomes": outcomes, "students": students, "on_duty_requests": requests},
+                   run)["outcomes"]
 
 
 REVIEW_BODY = body_schema("id", "status", "notes")
