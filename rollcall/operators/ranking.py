@@ -39,6 +39,18 @@ def ordered_index(df: DataFrame, order: list[Column], bucket: Column,
     )
 
 
+def _join_on_keys(rows: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins per-key values back to the rows; null keys match each other, so
+    rows with a null key are kept and numbered within their own group."""
+    right = per_key.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                           *[c for c in per_key.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(right[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return rows.join(right, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+
+
 def string_prefix_bucket(col: str, width: int = 3) -> Column:
     """A prefix of a string key: non-decreasing along the key's binary order."""
     return F.substring(F.col(col), 1, width)
@@ -67,7 +79,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
     local = b.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
     return (
-        local.join(offsets, [*keys, "_bucket"])
+        _join_on_keys(local, offsets, [*keys, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop("_bucket", "_offset", "_pos")
     )
@@ -97,8 +109,7 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[Column], value: st
         Window.partitionBy(*keys, "_bucket").orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0))
     return (
-        b.withColumn("_within", within)
-        .join(before, [*keys, "_bucket"])
+        _join_on_keys(b.withColumn("_within", within), before, [*keys, "_bucket"])
         .withColumn(name, F.coalesce(F.col("_within"), F.col("_carried")))
         .drop("_bucket", "_within", "_carried")
     )

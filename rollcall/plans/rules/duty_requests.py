@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,15 +13,12 @@ from rollcall.operators.commands import (acting_student, body_schema, commands_s
                                          first_reason, load_commands, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, store_attachments
 from rollcall.operators.publish import publish, reuse
+from rollcall.operators.ranking import carry_forward
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
-from rollcall.session import new_run_dir
+from rollcall.session import new_run_dir, shared_dir
 from rollcall.sources.tables import Tables
 
-# The per-request replay runs in Python workers; ship this module's code with
-# it so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 REQUEST_FIELDS = ["college_name", "start_date", "start_time", "end_date", "end_time", "reason"]
 INTAKE_BODY = body_schema(*REQUEST_FIELDS, "document_base64", "document_type")
 # Document types accepted with a base64 document, and the extension each is stored with.
@@ -184,72 +176,35 @@ def _own_request(t: Tables) -> DataFrame:
         "_req_student", "left")
 
 
-def _text_date(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    try:
-        return dt.date.fromisoformat(str(v)[:10])
-    except ValueError:
-        return None
-
-
-def _text_time(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    parts = str(v).split(":")
-    try:
-        if len(parts) == 2:
-            return dt.time(int(parts[0]), int(parts[1]))
-        if len(parts) == 3:
-            return dt.time(int(parts[0]), int(parts[1]), int(parts[2]))
-    except ValueError:
-        return None
-    return None
-
-
-def _fold_date_edits(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Applies one request's edits in order; only edits naming both dates
-    are checked, against times that earlier accepted edits may have set."""
-    pdf = pdf.sort_values(["ts", "cmd_id"])
-    cur = {"start_time": None, "end_time": None}
-    out = []
-    first = True
-    for row in pdf.itertuples(index=False):
-        if first:
-            cur["start_time"] = row.cur_start_time
-            cur["end_time"] = row.cur_end_time
-            first = False
-        reason = row.static_reason
-        if reason is None or (isinstance(reason, float) and pd.isna(reason)):
-            reason = None
-            if row.has_start_date and row.has_end_date:
-                st = row.p_start_time if row.has_start_time else cur["start_time"]
-                et = row.p_end_time if row.has_end_time else cur["end_time"]
-                sd, ed = _text_date(row.p_start_date), _text_date(row.p_end_date)
-                stt, ett = _text_time(st), _text_time(et)
-                start = dt.datetime.combine(sd, stt) if sd and stt else None
-                end = dt.datetime.combine(ed, ett) if ed and ett else None
-                ts = pd.Timestamp(row.ts).to_pydatetime()
-                if start is not None and start < ts:
-                    reason = "start_in_past"
-                elif start is not None and end is not None and end <= start:
-                    reason = "bad_range"
-            if reason is None:
-                if row.has_start_time:
-                    cur["start_time"] = row.p_start_time
-                if row.has_end_time:
-                    cur["end_time"] = row.p_end_time
-        out.append((row.cmd_id, reason))
-    return pd.DataFrame(out, columns=["cmd_id", "reason"])
+def _decide_date_edits(c: DataFrame, guess: DataFrame) -> DataFrame:
+    """One round: decide every edit given a guess of which earlier edits were
+    accepted.  Times an edit does not name come from the latest accepted
+    earlier edit that named them (carried forward per request, split by
+    minute), else from the stored request."""
+    g = c.join(guess, "cmd_id")
+    bucket = F.date_trunc("minute", F.col("ts"))
+    order = [F.col("ts"), F.col("cmd_id")]
+    for f in ("start_time", "end_time"):
+        g = g.withColumn(f"_v_{f}", F.when(F.col("_accepted") & F.col(f"has_{f}"), F.col(f"p_{f}")))
+        g = carry_forward(g, ["request_id"], order, f"_v_{f}", bucket, f"_carried_{f}")
+        g = g.withColumn(f"_eff_{f}", F.when(F.col(f"has_{f}"), F.col(f"p_{f}")).otherwise(
+            F.coalesce(F.col(f"_carried_{f}"), F.col(f"_cur_{f}"))))
+    start = _moment(F.col("p_start_date"), F.col("_eff_start_time"))
+    end = _moment(F.col("p_end_date"), F.col("_eff_end_time"))
+    both = F.col("has_start_date") & F.col("has_end_date")
+    reason = F.when(F.col("static_reason").isNotNull(), F.col("static_reason")).otherwise(first_reason(
+        (both & (start < F.col("ts")), "start_in_past"),
+        (both & (end <= start), "bad_range"),
+    ))
+    return g.select("cmd_id", reason.alias("reason"))
 
 
 def duty_request_edits(t: Tables):
     """Returns (outcomes, on_duty_requests).
 
     Students edit their own pending requests.  Dates are rechecked only when
-    both are in the patch, with the stored times (as earlier edits left
-    them) filling in missing ones.  Requests whose edits never name both
-    dates need no ordered replay; the others are replayed per request.
+    both are in the patch, with the stored times (as earlier accepted edits
+    left them) filling in missing ones.
     """
     cmds = load_commands(t.request_log, "duty_update", PATCH_BODY)
     c = cmds.select("cmd_id", "ts", "user_id", "body_ok", F.col("b.id").alias("request_id"),
@@ -263,18 +218,22 @@ def duty_request_edits(t: Tables):
         (~F.coalesce(F.col("_owner") == F.col("user_id"), F.lit(False)), "forbidden"),
         (F.col("_req_status") != "pending", "not_pending"),
     ))
-    both = F.col("has_start_date") & F.col("has_end_date") & F.col("static_reason").isNull()
-    dated = c.where(both).select("request_id").distinct()
-    replay_cols = ["cmd_id", "ts", "request_id", "static_reason",
-                   F.col("_cur_start_time").alias("cur_start_time"),
-                   F.col("_cur_end_time").alias("cur_end_time"),
-                   *[f"has_{f}" for f in REQUEST_FIELDS], *[f"p_{f}" for f in REQUEST_FIELDS]]
-    replayed = (
-        c.join(dated, "request_id", "left_semi").select(*replay_cols)
-        .groupBy("request_id").applyInPandas(_fold_date_edits, "cmd_id long, reason string")
-    )
-    plain = c.join(dated, "request_id", "left_anti").select("cmd_id", F.col("static_reason").alias("reason"))
-    decided = c.drop("reason").join(replayed.unionByName(plain), "cmd_id", "left").withColumn(
+    # Decisions depend only on earlier edits, so recomputing all of them from
+    # the previous round's decisions fixes at least one more edit of every
+    # chain per round; when a round changes nothing, they equal applying the
+    # edits one at a time.  Each round is checkpointed.
+    shared_dir(t.spark)
+    c = c.checkpoint()
+    guess = c.select("cmd_id", F.col("static_reason").isNull().alias("_accepted"))
+    while True:
+        decided_now = _decide_date_edits(c, guess).checkpoint()
+        new_guess = decided_now.select("cmd_id", F.col("reason").isNull().alias("_accepted"))
+        changed = new_guess.join(guess.withColumnRenamed("_accepted", "_before"), "cmd_id").where(
+            F.col("_accepted") != F.col("_before")).count()
+        guess = new_guess
+        if changed == 0:
+            break
+    decided = c.drop("reason").join(decided_now, "cmd_id", "left").withColumn(
         "accepted", F.col("reason").isNull())
     last = order_key()
     changes = decided.where("accepted").groupBy("request_id").agg(

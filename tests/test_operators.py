@@ -80,3 +80,14 @@ def test_append_rows_fills_defaults(spark):
     assert got["Expo"]["created_at"] == dt.datetime(2024, 1, 1, 9)
     assert got["Expo"]["id"] != got["Fair"]["id"] and len(got["Expo"]["id"]) == 36
     assert table.count() == 2
+
+
+def test_null_keys_keep_their_rows(spark):
+    df = spark.createDataFrame([(None, START, 1, "a"), (None, START, 2, None), ("k", START, 3, None)],
+                               "key string, ts timestamp_ntz, cmd_id long, value string")
+    order = [F.col("ts"), F.col("cmd_id")]
+    bucket = F.date_trunc("hour", F.col("ts"))
+    ranked = {r["cmd_id"]: r["rank"] for r in rank_within(df, ["key"], order, bucket).collect()}
+    assert ranked == {1: 1, 2: 2, 3: 1}
+    carried = {r["cmd_id"]: r["last"] for r in carry_forward(df, ["key"], order, "value", bucket, "last").collect()}
+    assert carried == {1: "a", 2: "a", 3: None}
