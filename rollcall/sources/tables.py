@@ -74,6 +74,9 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: dict[str, DataFrame] | None = None):
+        # Stored times carry no zone and are read as UTC wall clock; day
+        # windows and epoch arithmetic assume the session agrees.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
