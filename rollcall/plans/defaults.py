@@ -5,7 +5,7 @@ Every job takes these as keyword arguments; the defaults make a plain
 """
 
 # The reporting moment used when a job is not given ``as_of``.
-DEFAULT_AS_OF = "2025-03-15 12:00:00"
+DEFAULT_AS_OF = "2025-05-15 12:00:00"
 
 # Public base URL that repaired file URLs point at.
 DEFAULT_BASE_URL = "https://attend.campus.example.test"
