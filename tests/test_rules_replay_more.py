@@ -246,3 +246,32 @@ def test_duty_edits_match_sequential_replay(t):
     outcomes, _ = duty_requests.duty_request_edits(t)
     got = {r["cmd_id"]: r["reason"] for r in outcomes.collect()}
     assert got == expected
+
+
+def test_profile_edits_final_values_match_sequential_replay(t):
+    from rollcall.plans.rules import account_requests
+
+    fields = ["name", "phone", "college", "department", "year", "address"]
+    current = {r.id: {f: getattr(r, f) for f in fields + ["date_of_birth"]}
+               for r in pdf(t.students).itertuples()}
+    for r in current.values():
+        if pd.isna(r["date_of_birth"]):
+            r["date_of_birth"] = None
+    outcomes, students, _ = account_requests.student_profile_edits(t)
+    reasons = {r["cmd_id"]: r["reason"] for r in outcomes.collect()}
+    log = pd.concat([commands(t, "student_update"), commands(t, "profile_photo")]).sort_values(["ts", "cmd_id"])
+    for c in log.itertuples():
+        if reasons[c.cmd_id] is not None or c.kind != "student_update":
+            continue
+        b = body_of(c.body)
+        patch = b.get("patch") or {}
+        row = current[b["id"]]
+        for f in fields:
+            if f in patch:
+                row[f] = blank(patch[f])
+        key = "date_of_birth" if "date_of_birth" in patch else "dateOfBirth" if "dateOfBirth" in patch else None
+        if key is not None:
+            v = blank(patch[key])
+            row["date_of_birth"] = dt.date.fromisoformat(v) if v else None
+    got = {r["id"]: {f: r[f] for f in fields + ["date_of_birth"]} for r in students.collect()}
+    assert got == current
