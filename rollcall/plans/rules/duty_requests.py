@@ -340,3 +340,66 @@ FROM (
   FROM c LEFT JOIN win w ON w.request_id = c.request_id
 ) c
 """
+
+
+# Each request's edits walked one at a time in (ts, cmd_id) order, carrying
+# the start and end times that accepted edits leave behind.
+DUTY_REQUEST_EDITS_SQL = """
+WITH RECURSIVE p AS (
+  SELECT DISTINCT ON (cmd_id) cmd_id, ts, user_id,
+         coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok,
+         CASE WHEN json_valid(body) THEN body END AS jbody
+  FROM request_log WHERE kind = 'duty_update'
+), f AS (
+  SELECT p.*, nullif(json_extract_string(jbody, '$.id'), '') AS request_id,
+         coalesce(json_keys(json_extract(jbody, '$.patch')), []) AS keys,
+         json_extract_string(jbody, '$.patch.start_date') AS p_sd,
+         json_extract_string(jbody, '$.patch.start_time') AS p_st,
+         json_extract_string(jbody, '$.patch.end_date') AS p_ed,
+         json_extract_string(jbody, '$.patch.end_time') AS p_et
+  FROM p
+), s AS (
+  SELECT f.*, r.start_time AS cur_st, r.end_time AS cur_et,
+         CASE WHEN NOT f.ok THEN 'bad_body'
+              WHEN r.id IS NULL THEN 'not_found'
+              WHEN o.user_id IS NULL OR o.user_id <> f.user_id OR f.user_id IS NULL THEN 'forbidden'
+              WHEN r.status IS NULL OR r.status <> 'pending' THEN 'not_pending'
+         END AS static_reason
+  FROM f
+  LEFT JOIN on_duty_requests r ON r.id = f.request_id
+  LEFT JOIN students o ON o.id = r.student_id
+), c AS (
+  SELECT s.*, row_number() OVER (PARTITION BY request_id ORDER BY ts, cmd_id) AS k
+  FROM s WHERE static_reason IS NULL
+), walk AS (
+  SELECT request_id, 0::BIGINT AS k, NULL::BIGINT AS cmd_id, NULL::VARCHAR AS reason,
+         any_value(cur_st) AS st, any_value(cur_et) AS et
+  FROM c GROUP BY request_id
+  UNION ALL
+  SELECT n.request_id, n.k, n.cmd_id, r.reason,
+         CASE WHEN r.reason IS NULL AND list_contains(n.keys, 'start_time') THEN n.p_st ELSE w.st END,
+         CASE WHEN r.reason IS NULL AND list_contains(n.keys, 'end_time') THEN n.p_et ELSE w.et END
+  FROM walk w
+  JOIN c n ON n.request_id = w.request_id AND n.k = w.k + 1
+  CROSS JOIN LATERAL (
+    SELECT CASE WHEN NOT (list_contains(n.keys, 'start_date') AND list_contains(n.keys, 'end_date'))
+                  THEN NULL
+                WHEN x.start_at < n.ts THEN 'start_in_past'
+                WHEN x.end_at <= x.start_at THEN 'bad_range'
+           END AS reason
+    FROM (SELECT
+            try_strptime(n.p_sd || ' ' || CASE WHEN list_contains(n.keys, 'start_time') THEN n.p_st
+                                               ELSE w.st END, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
+              AS start_at,
+            try_strptime(n.p_ed || ' ' || CASE WHEN list_contains(n.keys, 'end_time') THEN n.p_et
+                                               ELSE w.et END, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
+              AS end_at) x
+  ) r
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason, request_id
+FROM (
+  SELECT cmd_id, static_reason AS reason, request_id FROM s WHERE static_reason IS NOT NULL
+  UNION ALL
+  SELECT cmd_id, reason, request_id FROM walk WHERE k > 0
+)
+"""
