@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.plans.events import event_statistics
+from rollcall.plans.events import EVENT_STATISTICS_SQL, STATISTICS_COUNTS, event_statistics
 from rollcall.schemas import SCHEMAS
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
@@ -85,3 +85,12 @@ def schema_conform(spark: SparkSession, frames: dict[str, DataFrame], out_dir: s
                 F.lit(table).alias("table_name"), "row_count",
                 F.array(*[F.lit(a) for a in added]).cast("array<string>").alias("added_columns")))
     return reduce(DataFrame.unionByName, rows)
+
+
+# The exported lines as DuckDB writes the same rows: one compact JSON object
+# per event, keys in column order, dates as text.
+EXPORT_REPORTS_JSON_SQL = f"""
+SELECT event_id, CAST(to_json(struct_pack(event_id, name, event_date, status,
+                                          {", ".join(STATISTICS_COUNTS)})) AS VARCHAR) AS json
+FROM ({EVENT_STATISTICS_SQL}) s
+"""
