@@ -113,3 +113,14 @@ def new_id_sql(tag: str, key_sql: str) -> str:
 ACTING_STUDENT_SQL = """(
   SELECT user_id, min(id) AS acting_student_id FROM students WHERE user_id IS NOT NULL GROUP BY user_id
 )"""
+
+
+def base64_size_sql(col: str) -> str:
+    """DuckDB text of the decoded size of base64 text as Spark decodes it:
+    n characters before the padding give 3n/4 bytes; a lone trailing
+    character, or padding that does not complete a quantum, cannot be
+    decoded (null)."""
+    n = f"length(rtrim({col}, '='))"
+    p = f"(length({col}) - length(rtrim({col}, '=')))"
+    return (f"CASE WHEN {col} <> '' AND regexp_full_match({col}, '[A-Za-z0-9+/]*={{0,2}}') "
+            f"AND {n} % 4 <> 1 AND ({p} = 0 OR ({n} + {p}) % 4 = 0) THEN ({n} * 3) // 4 END")

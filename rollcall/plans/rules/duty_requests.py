@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import (BASE64_PATTERN, MIB, decoded_photo, normalized_time,
                                          start_timestamp)
-from rollcall.operators.commands import (acting_student, body_schema, commands_sql, first_per_key,
-                                         first_reason, load_commands, order_key)
+from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, base64_size_sql,
+                                         body_schema, commands_sql, first_per_key, first_reason,
+                                         load_commands, new_id_sql, order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, store_attachments
 from rollcall.operators.publish import publish, reuse
 from rollcall.operators.ranking import carry_forward
@@ -403,3 +404,51 @@ FROM (
   SELECT cmd_id, reason, request_id FROM walk WHERE k > 0
 )
 """
+
+
+DUTY_REQUEST_INTAKE_SQL = f"""
+WITH c AS (
+  SELECT c.* EXCLUDE (reason), c.reason AS leave_reason,
+         try_strptime(c.start_date || ' ' || c.start_time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS s_at,
+         try_strptime(c.end_date || ' ' || c.end_time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS e_at
+  FROM {commands_sql("duty_request", "college_name", "start_date", "start_time", "end_date", "end_time",
+                     "reason", "document_base64", "document_type")} c
+), pre AS (
+  SELECT c.*, a.acting_student_id, s.status AS profile_status,
+         CASE WHEN NOT c.ok THEN 'bad_body'
+              WHEN c.college_name IS NULL OR c.start_date IS NULL OR c.start_time IS NULL
+                   OR c.end_date IS NULL OR c.end_time IS NULL OR c.leave_reason IS NULL
+                   OR c.s_at IS NULL OR c.e_at IS NULL THEN 'missing_fields'
+         END AS pre_reason
+  FROM c
+  LEFT JOIN {ACTING_STUDENT_SQL} a ON a.user_id = c.user_id
+  LEFT JOIN students s ON s.id = a.acting_student_id
+), creators AS (
+  SELECT user_id, arg_min(cmd_id, (ts, cmd_id)) AS creator FROM pre
+  WHERE pre_reason IS NULL AND acting_student_id IS NULL AND user_id IS NOT NULL GROUP BY user_id
+), d AS (
+  SELECT pre.*, coalesce(pre.cmd_id = cr.creator, false) AS created_profile,
+         coalesce(pre.profile_status,
+                  CASE WHEN pre.acting_student_id IS NULL AND pre.user_id IS NOT NULL THEN 'approved' END)
+           AS status,
+         {base64_size_sql("pre.document_base64")} AS doc_bytes
+  FROM pre LEFT JOIN creators cr ON cr.user_id = pre.user_id
+), r AS (
+  SELECT d.*,
+         CASE WHEN pre_reason IS NOT NULL THEN pre_reason
+              WHEN status IS NULL OR status <> 'approved' THEN 'not_approved'
+              WHEN s_at < ts THEN 'start_in_past'
+              WHEN e_at <= s_at THEN 'bad_range'
+              WHEN s_at > ts + INTERVAL 12 MONTH THEN 'too_far'
+              WHEN document_base64 IS NOT NULL AND (
+                     document_type IS NULL
+                     OR document_type NOT IN ('application/pdf', 'image/jpeg', 'image/jpg', 'image/png')
+                     OR doc_bytes IS NULL OR doc_bytes > 50 * 1048576) THEN 'bad_document'
+         END AS reason
+  FROM d
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN {new_id_sql("duty_request", "cmd_id")} END AS request_id,
+       created_profile
+FROM r
+"""
