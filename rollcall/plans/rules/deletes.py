@@ -138,3 +138,90 @@ def cascade_deletes(t: Tables):
 def cascade_deletes_job(spark: SparkSession, root: str) -> DataFrame:
     outcomes, tables = cascade_deletes(Tables.from_path(spark, root))
     return publish(spark, "cascade_deletes", {"outcomes": outcomes, **tables})["outcomes"]
+
+
+# Every delete walked one at a time in (ts, cmd_id) order, carrying the ids
+# of deleted events, accounts and certificates; each step counts the rows it
+# removes that no earlier step removed.
+CASCADE_DELETES_SQL = """
+WITH RECURSIVE c AS (
+  SELECT row_number() OVER (ORDER BY ts, cmd_id) AS i, cmd_id, kind, user_id, ok,
+         nullif(json_extract_string(jbody, '$.id'), '') AS target
+  FROM (SELECT DISTINCT ON (cmd_id) cmd_id, ts, kind, user_id,
+               coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok,
+               CASE WHEN json_valid(body) THEN body END AS jbody
+        FROM request_log WHERE kind IN ('event_delete', 'student_delete', 'certificate_delete'))
+), st AS (
+  SELECT id, user_id FROM students
+), ep AS (
+  SELECT p.event_id, s.user_id AS u FROM event_participants p LEFT JOIN st s ON s.id = p.student_id
+), lg AS (
+  SELECT l.event_id, s.user_id AS u FROM attendance_logs l LEFT JOIN st s ON s.id = l.student_id
+), ce AS (
+  SELECT x.id, x.event_id, s.user_id AS u FROM certificates x LEFT JOIN st s ON s.id = x.student_id
+), rq AS (
+  SELECT q.id, s.user_id AS u FROM on_duty_requests q LEFT JOIN st s ON s.id = q.student_id
+), da AS (
+  SELECT s.user_id AS u_own, r.u AS u_req FROM on_duty_attendance d
+  LEFT JOIN st s ON s.id = d.student_id LEFT JOIN rq r ON r.id = d.on_duty_request_id
+), walk AS (
+  SELECT 0::BIGINT AS i, NULL::BIGINT AS cmd_id, NULL::VARCHAR AS reason, 0::BIGINT AS deleted,
+         0::BIGINT AS nulled, []::VARCHAR[] AS ev, []::VARCHAR[] AS us, []::VARCHAR[] AS cs
+  UNION ALL
+  SELECT n.i, n.cmd_id, r.reason,
+         CASE WHEN r.reason IS NULL THEN r.deleted ELSE 0 END,
+         CASE WHEN r.reason IS NULL THEN r.nulled ELSE 0 END,
+         CASE WHEN r.reason IS NULL AND n.kind = 'event_delete' THEN list_append(w.ev, n.target) ELSE w.ev END,
+         CASE WHEN r.reason IS NULL AND n.kind = 'student_delete' THEN list_append(w.us, r.unit) ELSE w.us END,
+         CASE WHEN r.reason IS NULL AND n.kind = 'certificate_delete' THEN list_append(w.cs, n.target)
+              ELSE w.cs END
+  FROM walk w
+  JOIN c n ON n.i = w.i + 1
+  CROSS JOIN LATERAL (
+    SELECT
+      CASE WHEN NOT n.ok THEN 'bad_body'
+           WHEN n.kind = 'event_delete' AND (NOT EXISTS (SELECT 1 FROM campus_events e WHERE e.id = n.target)
+                                             OR list_contains(w.ev, n.target)) THEN 'not_found'
+           WHEN n.kind = 'student_delete' AND (unit_row.unit_found IS NULL
+                                               OR coalesce(list_contains(w.us, unit_row.unit), false))
+             THEN 'not_found'
+           WHEN n.kind = 'certificate_delete' AND (cert_row.cid IS NULL OR list_contains(w.cs, n.target)
+                                                   OR coalesce(list_contains(w.us, cert_row.owner), false))
+             THEN 'not_found'
+           WHEN n.kind = 'certificate_delete'
+                AND coalesce((SELECT role FROM users WHERE id = n.user_id), '') <> 'admin'
+                AND coalesce(cert_row.owner <> n.user_id OR n.user_id IS NULL OR cert_row.owner IS NULL, true)
+             THEN 'forbidden'
+      END AS reason,
+      unit_row.unit AS unit,
+      CASE n.kind
+        WHEN 'event_delete' THEN 1
+          + (SELECT count(*) FROM ep WHERE ep.event_id = n.target
+             AND NOT coalesce(list_contains(w.us, ep.u), false))
+          + (SELECT count(*) FROM lg WHERE lg.event_id = n.target
+             AND NOT coalesce(list_contains(w.us, lg.u), false))
+        WHEN 'student_delete' THEN
+          (SELECT count(*) FROM users WHERE id = unit_row.unit)
+          + (SELECT count(*) FROM st WHERE st.user_id = unit_row.unit)
+          + (SELECT count(*) FROM ep WHERE ep.u = unit_row.unit AND NOT list_contains(w.ev, ep.event_id))
+          + (SELECT count(*) FROM lg WHERE lg.u = unit_row.unit AND NOT list_contains(w.ev, lg.event_id))
+          + (SELECT count(*) FROM ce WHERE ce.u = unit_row.unit AND NOT list_contains(w.cs, ce.id))
+          + (SELECT count(*) FROM rq WHERE rq.u = unit_row.unit)
+          + (SELECT count(*) FROM da WHERE (da.u_own = unit_row.unit OR da.u_req = unit_row.unit)
+             AND NOT coalesce(list_contains(w.us, da.u_own), false)
+             AND NOT coalesce(list_contains(w.us, da.u_req), false))
+        ELSE 1 END AS deleted,
+      CASE WHEN n.kind = 'event_delete' THEN
+        (SELECT count(*) FROM ce WHERE ce.event_id = n.target AND NOT list_contains(w.cs, ce.id)
+         AND NOT coalesce(list_contains(w.us, ce.u), false)) ELSE 0 END AS nulled
+    FROM (SELECT max(user_id) AS unit, count(*) AS unit_found FROM st WHERE st.id = n.target
+          HAVING count(*) > 0) unit_row
+    FULL JOIN (SELECT max(x.id) AS cid, max(s.user_id) AS owner FROM certificates x
+               LEFT JOIN st s ON s.id = x.student_id WHERE x.id = n.target HAVING count(*) > 0) cert_row
+      ON true
+    RIGHT JOIN (SELECT 1) one ON true
+  ) r
+)
+SELECT cmd_id, reason IS NULL AS accepted, reason, deleted AS rows_deleted, nulled AS rows_nulled
+FROM walk WHERE i > 0
+"""
