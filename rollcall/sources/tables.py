@@ -54,12 +54,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Stored tables already checked in a session.  Table versions are written once
+# into fresh folders and never changed in place, so a path checked once stays
+# valid for the life of the session.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Typed scan of one stored table under ``root``."""
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path).schema
-    check_schema(name, stored, declared)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        stored = spark.read.parquet(path).schema
+        check_schema(name, stored, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
