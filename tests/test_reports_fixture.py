@@ -143,3 +143,20 @@ def test_log_dedupe_drops_only_the_repeat(campus):
     removed, remaining = quality.log_dedupe(campus)
     assert [(r["log_id"], r["kept_id"]) for r in removed.collect()] == [("l2", "l1")]
     assert remaining.count() == 3
+
+
+def test_no_shows_are_registered_or_absent_without_a_check_in(campus):
+    rows = checkins.event_no_shows(campus, as_of=AS_OF).collect()
+    assert sorted((r["student_id"], r["status"]) for r in rows) == [("s3", "absent"), ("s4", "registered")]
+    assert checkins.event_no_shows(campus, as_of="2024-01-10 08:00:00").count() == 0
+
+
+def test_college_participation_groups_by_college(spark):
+    t = tables(spark,
+               students=[{"id": "a", "college": "North", "status": "approved"},
+                         {"id": "b", "college": "North", "status": "approved"},
+                         {"id": "c", "college": None, "status": "approved"}],
+               event_participants=[{"id": "p", "event_id": "e", "student_id": "a", "status": "late"}])
+    got = {r["college"]: (r["total_students"], r["participating_students"], r["participation_rate"])
+           for r in profiles.college_participation(t).collect()}
+    assert got == {"North": (2, 1, 50.0), None: (1, 0, 0.0)}
