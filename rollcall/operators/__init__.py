@@ -1,0 +1 @@
+"""Reusable DataFrame steps: commands and their order, ordered numbering, inserts, files, publishing."""
