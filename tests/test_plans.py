@@ -63,3 +63,19 @@ def test_distinct_counts_pre_aggregate_by_pair(t):
     plan = plan_of(events.event_statistics(t))
     assert "Expand" not in plan
     assert len(re.findall(r"HashAggregate\(keys=\[event_id#\d+, student_id#\d+\]", plan)) >= 2
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_no_single_partition_step_in_reports(t, name):
+    assert "SinglePartition" not in plan_of(REPORTS[name](t))
+
+
+@pytest.mark.parametrize("job", [profiles.top_students, profiles.participation_leaderboard,
+                                 events.top_events_by_certificates, checkins.recent_activity,
+                                 urls.latest_file_urls])
+def test_ranked_top_k_numbers_only_the_kept_rows(t, job):
+    plan = plan_of(job(t))
+    assert "TakeOrderedAndProject" in plan
+    # the one-partition window that numbers the ranks sits above the top-k
+    for part in plan.split("Window [")[1:]:
+        assert "TakeOrderedAndProject" in part
