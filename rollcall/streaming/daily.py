@@ -1,13 +1,17 @@
 """Per-day check-in counts over the check-in log as a stream.
 
 The log arrives in creation order, and a row's timestamp may lag days
-behind rows read before it.  Spark keeps per-(day, student) counts in
-watermarked state: a day's state is kept until the watermark (the newest
-timestamp seen minus ``delay``) passes the day's end, and rows for a day
-already closed are dropped.  Exact distinct counts need no sketch: the
-stream counts per (day, student) and each micro-batch writes the updated
-pairs under its batch id; a day's figures are the count of its pairs and
-the sum of their counts.
+behind rows read before it.  Two chained window aggregations run under a
+watermark (the newest timestamp seen minus ``delay``): per (day, student)
+counts, then per day the number of students and the sum of their counts.
+Exact distinct counts need no sketch this way.  In append mode each day is
+emitted once, when the watermark passes its end, and rows for a day already
+closed are dropped.  Each micro-batch writes its closed days under its batch
+id, so a restart never double counts.
+
+A finite input leaves its last days open (the watermark never passes them);
+the job reports those from the table itself, since no row of a still-open
+day has been dropped.
 """
 
 from __future__ import annotations
@@ -15,43 +19,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.plans.checkins import daily_checkins
 from rollcall.session import new_run_dir
+from rollcall.sources.tables import Tables
 from rollcall.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
 # Allowed lateness of a check-in's timestamp behind the newest one seen.
 DEFAULT_DELAY = "7 days"
 
 
-def daily_pairs(logs: DataFrame, delay: str) -> DataFrame:
-    """Streaming (day, student) check-in counts under a watermark."""
+def closed_days(logs: DataFrame, delay: str) -> DataFrame:
+    """Streaming per-day figures, each emitted once its day closes."""
     timed = logs.where(F.col("timestamp").isNotNull()).select(
         F.col("timestamp").cast("timestamp").alias("event_time"), "student_id")
-    return (timed.withWatermark("event_time", delay)
-            .groupBy(F.window("event_time", "1 day").alias("day"), "student_id")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def daily_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Per-day figures from the latest count of every (day, student)."""
-    latest = pairs.groupBy("day_start", "student_id").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.groupBy(F.to_date("day_start").alias("date")).agg(
-        F.count(F.lit(1)).alias("unique_students"), F.sum("n").cast("long").alias("total_checkins"),
-    ).orderBy(F.col("date").desc())
+    per_student = (timed.withWatermark("event_time", delay)
+                   .groupBy(F.window("event_time", "1 day").alias("w"), "student_id")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    per_day = per_student.groupBy(F.window(F.window_time("w"), "1 day").alias("d")).agg(
+        F.count(F.lit(1)).alias("unique_students"), F.sum("n").cast("long").alias("total_checkins"))
+    return per_day.select(F.to_date(F.col("d.start")).alias("date"), "unique_students",
+                          "total_checkins")
 
 
 def stream_daily_checkins(spark: SparkSession, root: str, out_dir: str,
                           delay: str = DEFAULT_DELAY) -> DataFrame:
-    pairs = daily_pairs(stream_table(spark, root, "attendance_logs"), delay).select(
-        F.col("day.start").alias("day_start"), "student_id", "n")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, "pairs", batch_id)
-
-    run_to_end(pairs.writeStream.outputMode("update").foreachBatch(apply), f"{out_dir}/checkpoint")
-    written = read_batches(spark, out_dir, "pairs")
-    if written is None:
-        return spark.createDataFrame([], "date date, unique_students long, total_checkins long")
-    return daily_from_pairs(written)
+        write_batch(batch, out_dir, "closed_days", batch_id)
+
+    run_to_end(closed_days(stream_table(spark, root, "attendance_logs"), delay)
+               .writeStream.outputMode("append").foreachBatch(apply), f"{out_dir}/checkpoint")
+    closed = read_batches(spark, out_dir, "closed_days")
+    batch = daily_checkins(Tables.from_path(spark, root)).where(F.col("date").isNotNull())
+    if closed is None:
+        return batch
+    closed = closed.drop("batch_id")
+    last = closed.agg(F.max("date")).first()[0]
+    still_open = batch.where(F.col("date") > F.lit(last)) if last is not None else batch
+    return closed.unionByName(still_open).orderBy(F.col("date").desc())
 
 
 def stream_daily_checkins_job(spark: SparkSession, root: str) -> DataFrame:

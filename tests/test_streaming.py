@@ -83,6 +83,10 @@ def test_stream_daily_equals_batch(spark, split_root):
     got = daily.stream_daily_checkins(spark, split_root, out, delay="7 days")
     want = batch_checkins.daily_checkins(Tables.from_path(spark, split_root)).where("date is not null")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    emitted = spark.read.parquet(f"{out}/closed_days")
+    # days closed by the watermark were emitted by the stream, each once
+    assert 0 < emitted.count() < want.count()
+    assert emitted.groupBy("date").count().where("count > 1").count() == 0
 
 
 def test_stream_daily_small_delay_never_exceeds_batch(spark, split_root):
