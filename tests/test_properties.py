@@ -76,3 +76,47 @@ def test_admissions_respect_seats_and_order(spark, world):
         if e["max_participants"]:
             assert taken.get(e["id"], 0) <= max(e["max_participants"],
                                                sum(1 for p in parts if p["event_id"] == e["id"]))
+
+
+@st.composite
+def signups(draw):
+    n = draw(st.integers(1, 14))
+    taken_emails = draw(st.lists(st.sampled_from(["a", "b", "c", "d"]), max_size=2, unique=True))
+    taken_regs = draw(st.lists(st.sampled_from(["R1", "R2", "R3", "R4"]), max_size=2, unique=True))
+    cmds = []
+    for i in range(n):
+        body = {"full_name": f"N{i}", "email": draw(st.sampled_from(["a", "b", "c", "d", "e"])) + "@x.test",
+                "password_hash": "h", "phone": draw(st.sampled_from(["1", ""])), "college": "C",
+                "department": "D", "year": "1st",
+                "roll_number": draw(st.sampled_from(["R1", "R2", "R3", "R4", "R5"]))}
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=draw(st.integers(0, 30)))
+        cmds.append(command(i + 1, "student_signup", at.isoformat(sep=" "), None, body))
+    users = [{"id": f"u-{e}", "email": f"{e}@x.test", "role": "student"} for e in taken_emails]
+    students = [{"id": f"s-{r}", "user_id": "u", "registration_number": r} for r in taken_regs]
+    return cmds, users, students
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(signups())
+def test_signups_equal_one_at_a_time(spark, world):
+    from rollcall.plans.rules import account_requests
+
+    cmds, users, students = world
+    emails = {u["email"] for u in users}
+    regs = {s["registration_number"] for s in students}
+    want = {}
+    for c in sorted(cmds, key=lambda c: (c["ts"], c["cmd_id"])):
+        b = json.loads(c["body"])
+        if b["email"] in emails:
+            want[c["cmd_id"]] = "email_taken"
+        elif not b["phone"]:
+            want[c["cmd_id"]] = "not_null"
+        elif b["roll_number"] in regs:
+            want[c["cmd_id"]] = "reg_taken"
+        else:
+            want[c["cmd_id"]] = None
+            emails.add(b["email"])
+            regs.add(b["roll_number"])
+    t = tables(spark, request_log=cmds, users=users, students=students)
+    outcomes, _, _ = account_requests.student_signups(t)
+    assert {r["cmd_id"]: r["reason"] for r in outcomes.collect()} == want
