@@ -79,3 +79,10 @@ def test_ranked_top_k_numbers_only_the_kept_rows(t, job):
     # the one-partition window that numbers the ranks sits above the top-k
     for part in plan.split("Window [")[1:]:
         assert "TakeOrderedAndProject" in part
+
+
+def test_seat_ranking_splits_each_event(t):
+    from rollcall.plans.rules import registrations
+
+    plan = plan_of(registrations.decide_registrations(t))
+    assert re.search(r"windowspecdefinition\(event_id#\d+, _bucket#\d+", plan)
