@@ -138,3 +138,43 @@ FROM on_duty_attendance d
 JOIN students s ON s.id = d.student_id
 JOIN on_duty_requests r ON r.id = d.on_duty_request_id
 """
+
+
+def duty_compliance(t: Tables) -> DataFrame:
+    """Per approved on-duty request: the days it covers, the days with a duty
+    check-in by the request's check-ins, and the days without one."""
+    r = t.on_duty_requests.where(F.col("status") == "approved").select(
+        F.col("id").alias("request_id"), "student_id", "start_date", "end_date",
+        F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)).cast("long")
+        .alias("days_requested"))
+    days = t.on_duty_attendance.where(F.col("check_in_time").isNotNull()).select(
+        F.col("on_duty_request_id").alias("request_id"), F.to_date("check_in_time").alias("day")
+    ).distinct()
+    covered = days.join(r.select("request_id", "start_date", "end_date"), "request_id").where(
+        F.col("day").between(F.col("start_date"), F.col("end_date"))
+    ).groupBy("request_id").agg(F.count(F.lit(1)).alias("days_checked_in"))
+    return r.join(covered, "request_id", "left").select(
+        "request_id", "student_id", "start_date", "end_date", "days_requested",
+        F.coalesce("days_checked_in", F.lit(0)).cast("long").alias("days_checked_in"),
+        (F.col("days_requested") - F.coalesce("days_checked_in", F.lit(0))).cast("long")
+        .alias("days_missing"),
+    ).orderBy(F.col("days_missing").desc(), "request_id")
+
+
+def duty_compliance_job(spark: SparkSession, root: str) -> DataFrame:
+    return duty_compliance(Tables.from_path(spark, root))
+
+
+DUTY_COMPLIANCE_SQL = """
+SELECT r.id AS request_id, r.student_id, r.start_date, r.end_date,
+       greatest(r.end_date - r.start_date + 1, 0)::BIGINT AS days_requested,
+       count(DISTINCT CAST(d.check_in_time AS DATE))::BIGINT AS days_checked_in,
+       (greatest(r.end_date - r.start_date + 1, 0)
+        - count(DISTINCT CAST(d.check_in_time AS DATE)))::BIGINT AS days_missing
+FROM on_duty_requests r
+LEFT JOIN on_duty_attendance d
+  ON d.on_duty_request_id = r.id AND d.check_in_time IS NOT NULL
+ AND CAST(d.check_in_time AS DATE) BETWEEN r.start_date AND r.end_date
+WHERE r.status = 'approved'
+GROUP BY r.id, r.student_id, r.start_date, r.end_date
+"""

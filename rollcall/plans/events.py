@@ -544,3 +544,54 @@ UNION ALL SELECT 'students', count(*)::BIGINT FROM students
 UNION ALL SELECT 'events', count(*)::BIGINT FROM campus_events
 UNION ALL SELECT 'active_users', count(*) FILTER (WHERE is_active)::BIGINT FROM users
 """
+
+
+def attendance_funnel(t: Tables) -> DataFrame:
+    """Per event, its registered students narrowing down: registered, of them
+    checked in, with a photo on a check-in, and with full proof on one
+    check-in; each step also as a share of the registered, rounded half up."""
+    reg = t.event_participants.select("event_id", "student_id").distinct()
+    steps = reg.join(log_pairs(t.attendance_logs), ["event_id", "student_id"], "left").groupBy(
+        "event_id").agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count("has_photo").alias("checked_in"),
+        F.sum(F.coalesce("has_photo", F.lit(0))).cast("long").alias("with_photo"),
+        F.sum(F.coalesce("has_complete", F.lit(0))).cast("long").alias("with_full_proof"),
+    )
+    ev = t.campus_events.select(F.col("id").alias("event_id"), "name", "event_date")
+    out = ev.join(steps, "event_id", "left").select(
+        "event_id", "name", "event_date",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("registered", "checked_in", "with_photo", "with_full_proof")])
+    return out.select(
+        "*",
+        pct_half_up("checked_in", "registered").alias("checked_in_percent"),
+        pct_half_up("with_full_proof", "registered").alias("full_proof_percent"),
+    ).orderBy(F.col("event_date").desc_nulls_last(), "event_id")
+
+
+def attendance_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    return attendance_funnel(Tables.from_path(spark, root))
+
+
+ATTENDANCE_FUNNEL_SQL = """
+SELECT event_id, name, event_date, registered, checked_in, with_photo, with_full_proof,
+       CASE WHEN registered = 0 THEN NULL
+            ELSE floor((20000 * checked_in + registered) / (2 * registered))::DOUBLE / 100 END
+         AS checked_in_percent,
+       CASE WHEN registered = 0 THEN NULL
+            ELSE floor((20000 * with_full_proof + registered) / (2 * registered))::DOUBLE / 100 END
+         AS full_proof_percent
+FROM (
+  SELECT e.id AS event_id, e.name, e.event_date,
+         count(DISTINCT p.student_id)::BIGINT AS registered,
+         count(DISTINCT CASE WHEN l.id IS NOT NULL THEN p.student_id END)::BIGINT AS checked_in,
+         count(DISTINCT CASE WHEN l.proof_photo_url IS NOT NULL THEN p.student_id END)::BIGINT AS with_photo,
+         count(DISTINCT CASE WHEN l.proof_photo_url IS NOT NULL AND l.latitude IS NOT NULL
+                              AND l.longitude IS NOT NULL THEN p.student_id END)::BIGINT AS with_full_proof
+  FROM campus_events e
+  LEFT JOIN event_participants p ON p.event_id = e.id
+  LEFT JOIN attendance_logs l ON l.event_id = p.event_id AND l.student_id = p.student_id
+  GROUP BY e.id, e.name, e.event_date
+)
+"""
