@@ -95,3 +95,44 @@ def test_role_selects_the_profile(spark):
     assert rows == [("u1", "s1"), ("u1", "s1b"), ("u2", "a2"), ("u3", None), ("u4", None)]
     pairs = sorted((r["user_id"], r["certificate_id"]) for r in profiles.owned_rows(t).collect())
     assert pairs == [("u1", "c1"), ("u2", "c1"), ("u2", "c2")]
+
+
+def test_duty_compliance_counts_covered_days(spark):
+    from rollcall.plans import duty
+
+    reqs = [{"id": "r1", "student_id": "s", "start_date": day("2024-01-10"), "end_date": day("2024-01-12"),
+             "status": "approved"},
+            {"id": "r2", "student_id": "s", "start_date": day("2024-01-12"), "end_date": day("2024-01-11"),
+             "status": "approved"},
+            {"id": "r3", "student_id": "s", "start_date": day("2024-01-10"), "end_date": day("2024-01-10"),
+             "status": "pending"}]
+    marks = [{"id": "a1", "on_duty_request_id": "r1", "student_id": "s", "check_in_time": ts("2024-01-10 09:00:00")},
+             {"id": "a2", "on_duty_request_id": "r1", "student_id": "s", "check_in_time": ts("2024-01-10 18:00:00")},
+             {"id": "a3", "on_duty_request_id": "r1", "student_id": "s", "check_in_time": ts("2024-01-13 09:00:00")},
+             {"id": "a4", "on_duty_request_id": "r1", "student_id": "s", "check_in_time": None}]
+    got = by_key(duty.duty_compliance(tables(spark, on_duty_requests=reqs, on_duty_attendance=marks)),
+                 "request_id")
+    assert set(got) == {"r1", "r2"}
+    assert (got["r1"]["days_requested"], got["r1"]["days_checked_in"], got["r1"]["days_missing"]) == (3, 1, 2)
+    assert (got["r2"]["days_requested"], got["r2"]["days_missing"]) == (0, 0)
+
+
+def test_attendance_funnel_narrows(spark):
+    from decimal import Decimal
+
+    from rollcall.plans import events
+
+    evs = [{"id": "e1", "name": "Expo", "event_date": day("2024-01-10")},
+           {"id": "e2", "name": "Fair", "event_date": day("2024-01-11")}]
+    parts = [{"id": f"p{i}", "event_id": "e1", "student_id": f"s{i}", "status": "registered"} for i in range(3)]
+    logs = [{"id": "l1", "event_id": "e1", "student_id": "s0", "proof_photo_url": "x.jpg",
+             "latitude": Decimal("1"), "longitude": Decimal("2")},
+            {"id": "l2", "event_id": "e1", "student_id": "s0"},
+            {"id": "l3", "event_id": "e1", "student_id": "s1", "proof_photo_url": "y.jpg"},
+            {"id": "l4", "event_id": "e1", "student_id": "stranger"}]
+    got = by_key(events.attendance_funnel(tables(spark, campus_events=evs, event_participants=parts,
+                                                 attendance_logs=logs)), "event_id")
+    e1 = got["e1"]
+    assert (e1["registered"], e1["checked_in"], e1["with_photo"], e1["with_full_proof"]) == (3, 2, 2, 1)
+    assert (e1["checked_in_percent"], e1["full_proof_percent"]) == (66.67, 33.33)
+    assert got["e2"]["registered"] == 0 and got["e2"]["checked_in_percent"] is None
