@@ -51,9 +51,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or drops documents so that the domains' tokens meet their targets."""
+    """Repeats or drops documents so that toxic text is 1% of the tokens; junk has
+    gone before."""
     known = mixing.quality_domains(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return mixing.repeat_by_rate(docs, mixing.mix_documents(docs, known, mixing.TARGETS))
+    return mixing.repeat_by_rate(docs, mixing.mix_documents(docs, known, {"clean": 0.99, "toxic": 0.01}))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

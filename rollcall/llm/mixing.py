@@ -20,8 +20,11 @@ from rollcall.llm.common import labelled_sample, share, small_side, staged
 PER_DOMAIN, FEATURES = 3000, 20_000
 #: How far the evidence of a text's words sharpens its probabilities.
 SHARPNESS = 4.0
-#: Steps at most, and relative miss of the targets at which they end.
+#: Steps at most, and the relative miss of the targets, or gain by a step, at
+#: which they end.
 STEPS, CLOSE = 40, 1e-4
+#: Highest rate: more repeats of a document teach a model little.
+MOST = 4.0
 #: Target share of tokens by domain.
 TARGETS = {"clean": 0.97, "junk": 0.02, "toxic": 0.01}
 
@@ -35,16 +38,16 @@ def word_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
     """(word, w0, w1, ...): log probabilities of a word in each domain, centred.
 
     ``labelled`` has ``text`` and ``domain``.  Of the words that occur in at
-    least three sampled texts, the FEATURES most telling are kept.
+    least five sampled texts, the FEATURES most telling are kept.
     """
     sample = staged(labelled_sample(labelled.select("text", "domain"), "domain", PER_DOMAIN), "domain-sample")
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     words = sample.select("domain", F.explode(F.array_distinct(_words("text"))).alias("word"))
     counts = words.groupBy("word").agg(
         F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
-    logs = [F.log((F.col(f"n{i}") + 0.1) / (sizes.get(d, 0) + 0.2)) for i, d in enumerate(domains)]
+    logs = [F.log((F.col(f"n{i}") + 1.0) / (sizes.get(d, 0) + 2.0)) for i, d in enumerate(domains)]
     middle = sum(logs[1:], logs[0]) / len(logs)
-    centred = counts.where("n >= 3").select(
+    centred = counts.where("n >= 5").select(
         "word", "n", *((x - middle).alias(f"w{i}") for i, x in enumerate(logs)))
     telling = F.greatest(*(F.abs(f"w{i}") for i in range(len(domains))), F.lit(0.0)) * F.sqrt("n")
     return centred.orderBy(F.desc(telling), "word").limit(FEATURES).drop("n")
@@ -80,9 +83,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
 def fit_rates(texts: DataFrame, targets: list[float]) -> Column:
     """The rate of a row of ``texts`` (``n_tokens``, ``copies``, ``p``) as a column.
 
-    The corpus shrinks to the most tokens at which no domain needs repeats on
-    average.  Each step moves every rate against its domains' misses, scaled by
-    the domains' overlap, and cuts it off at zero.
+    The domain with the largest target keeps its tokens, and the others are fitted
+    to it.  Each step moves every rate against its domains' misses, scaled by the
+    domains' overlap, and cuts it off at zero and at MOST.  A domain that is too
+    rare even so stays below its target.
     """
     size = range(len(targets))
     tokens = F.col("n_tokens").cast("double") * F.col("copies")
@@ -95,8 +99,8 @@ def fit_rates(texts: DataFrame, targets: list[float]) -> Column:
     overlap = sums([tokens * p[i] * p[j] for i in size for j in size]).reshape(len(targets), -1)
     now = overlap.sum(axis=1)
     wanted = np.array(targets) / max(sum(targets), 1e-12)
-    possible = [have / want for have, want in zip(now, wanted) if want > 0 and have > 0]
-    goal = wanted * min(possible, default=0.0)
+    largest = int(wanted.argmax())
+    goal = wanted * now[largest] / max(wanted[largest], 1e-12)
     scale = np.linalg.pinv(overlap)
     steps: list[list[float]] = []
 
@@ -104,16 +108,15 @@ def fit_rates(texts: DataFrame, targets: list[float]) -> Column:
         value = F.lit(1.0)
         if steps:
             moves = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-            value = F.aggregate(moves, F.lit(1.0), lambda r, move: F.greatest(
-                F.lit(0.0), r - sum((F.get("p", F.lit(i)) * F.get(move, F.lit(i)) for i in size), F.lit(0.0))))
+            value = F.aggregate(moves, F.lit(1.0), lambda r, move: F.least(F.lit(MOST), F.greatest(
+                F.lit(0.0), r - sum((F.get("p", F.lit(i)) * F.get(move, F.lit(i)) for i in size), F.lit(0.0)))))
         return value
 
-    while len(steps) < STEPS:
-        miss = now - goal
-        if np.abs(miss).sum() <= CLOSE * max(goal.sum(), 1.0):
-            break
+    miss, before = now - goal, np.inf
+    near = CLOSE * max(goal.sum(), 1.0)
+    while len(steps) < STEPS and np.abs(miss).sum() > near and np.abs(miss - before).sum() > near:
         steps.append([float(x) for x in scale @ miss])
-        now = sums([tokens * rate() * x for x in p])
+        miss, before = sums([tokens * rate() * x for x in p]) - goal, miss
     return rate()
 
 
@@ -126,6 +129,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     text has no tokens, no membership and rate 0.
     """
     domains = list(targets)
+    labelled = labelled.where(F.col("domain").isin(domains))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").isNull().alias("none"))
     texts = staged(domain_posteriors(docs, labelled, domains), "memberships")
     rated = texts.withColumn("rate", fit_rates(texts, list(targets.values())))
