@@ -13,11 +13,11 @@ is made k - 1 longer.  The join uses this twice:
    combinations of two of its frequent shingles, so that a passage that many
    documents share doesn't bring them all together.
 
-Sets under one index key are verified exactly against one centre at a time,
-and linked ones merge into components.  Keys whose sets are all in one
-component are done, so a large group of near copies costs a few passes over
-its members and never its number of pairs.  Equal sets count as one from the
-start.
+Sets that meet under an index key belong to one family, directly or over
+others; partners always do.  Families are cut into chunks of bounded size, every
+two chunks of a family are compared exactly, and each comparison returns a few
+links that connect what is linked, never all pairs.  Equal sets count as one
+from the start.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.common import rows_of, small_side, staged
@@ -35,6 +36,9 @@ from rollcall.llm.components import merge_labels
 
 #: Occurrences from which a shingle counts as frequent.
 FREQUENT = 128
+#: Sets of a family that one task compares with as many others, and shingles
+#: that it counts at a time.
+CHUNK, WIDTH = 1024, 4096
 #: Bytes of a text that are cut into words at a time.
 BLOCK_BYTES = 1 << 22
 
@@ -111,14 +115,14 @@ def _shared(tokens: DataFrame) -> DataFrame:
 
 def _survivors(sets: DataFrame, percent: int) -> DataFrame:
     """Sets with enough sampled shingles that occur in other sets too."""
-    tokens = sets.select("node", "n_shingles", F.explode("head").alias("token"))
+    tokens = sets.select("node", "row", "n_shingles", F.explode("head").alias("token"))
     shared = staged(_shared(tokens).select("token"), "shared-shingles")
     least = F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20) + 1
     return (
         tokens.join(small_side(shared), "token")
-        .groupBy("node", "n_shingles").agg(F.count("*").alias("found"))
+        .groupBy("node", "row", "n_shingles").agg(F.count("*").alias("found"))
         .where(F.col("found") >= least)
-        .select("node")
+        .select("node", "row")
     )
 
 
@@ -162,62 +166,57 @@ def _index(members: DataFrame, percent: int) -> DataFrame:
     return single.unionByName(pairs)
 
 
-def _linked(members: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """Component labels (``node``, ``label``) of the sets in ``members``.
-
-    Each pass takes some sets under every index key as centres (twice as many
-    as in the pass before), compares them with all sets of the key that are in
-    other components, merges the linked ones and retires the centres.  It ends
-    when no key has sets of two components left, so no link is lost.
-    """
-    sets = staged(members.select(
-        "node", "n_shingles", F.transform("shared", lambda t: t["token"]).alias("tokens")), "sets")
-    labels = sets.select("node", F.col("node").alias("label"))
-    tested = None
-    centres = 1
+def _connected(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first set that it can reach over links among ``sets``."""
+    tokens, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    met = times[place] > 1
+    column = (np.cumsum(times > 1) - 1)[place[met]]
+    owner = owner[met]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((times > 1).sum()), WIDTH):
+        low, high = np.searchsorted(column, [start, start + WIDTH])
+        has = np.zeros((len(sets), min(WIDTH, int(column[high - 1]) - start + 1)), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        common += has @ has.T
+    linked = common * 100 >= (sizes[:, None] + sizes[None, :] - common) * percent
+    np.fill_diagonal(linked, True)
+    reach = np.arange(len(sets))
     while True:
-        spots = index.join(labels, "node")
-        mixed = spots.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        index = staged(spots.join(mixed.where("low <> high").select("key"), "key"), "index")
-        if index.isEmpty():
-            return labels
-        order = Window.partitionBy("key").orderBy("node")
-        chosen = index.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-        chosen = staged(chosen.select(
-            "key", F.col("node").alias("centre"), F.col("label").alias("centre_label"),
-            F.col("n_shingles").alias("centre_size")), "centres")
-        pairs = (
-            index.join(chosen, "key")
-            .where("label <> centre_label")
-            .where(F.least("n_shingles", "centre_size") * 100
-                   >= F.greatest("n_shingles", "centre_size") * percent)
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-            .distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        one = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"),
-                          F.col("tokens").alias("tokens_a"))
-        two = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"),
-                          F.col("tokens").alias("tokens_b"))
-        common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        results = staged(
-            pairs.join(one, "a").join(two, "b")
-            .select("a", "b", "size_a", "size_b", common.alias("common"))
-            .select("a", "b", (F.col("common") * 100
-                               >= (F.col("size_a") + F.col("size_b") - F.col("common")) * percent)
-                    .alias("linked")), "pairs")
-        done = results.select("a", "b")
-        tested = done if tested is None else tested.unionByName(done)
-        ends = labels.withColumnsRenamed({"node": "b", "label": "label_b"})
-        links = (
-            results.where("linked").join(labels.withColumnRenamed("node", "a"), "a").join(ends, "b")
-            .select(F.col("label").alias("a"), F.col("label_b").alias("b"))
-        )
-        labels = merge_labels(labels, links)
-        retired = chosen.select("key", F.col("centre").alias("node"))
-        index = index.select("key", "node", "n_shingles").join(retired, ["key", "node"], "left_anti")
-        centres *= 2
+        nearer = np.where(linked, reach[None, :], len(sets)).min(axis=1)
+        if (nearer == reach).all():
+            return reach
+        reach = nearer
+
+
+def _linked(members: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Component labels (``node``, ``label``) of the sets in ``members``."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        reach = _connected(group["n_shingles"].to_numpy(np.float32), list(group["tokens"]), percent)
+        apart = reach != np.arange(len(reach))
+        nodes = group["node"].to_numpy()
+        return pd.DataFrame({"a": nodes[apart], "b": nodes[reach[apart]]})
+
+    alone = members.select("node", F.col("node").alias("label"))
+    first = index.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last"))
+    meetings = index.join(first.where("b <> last").select("key", "b"), "key")
+    families = merge_labels(alone, meetings.select(F.col("node").alias("a"), "b"))
+    sizes = families.groupBy("label").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"), F.count("*").alias("n"))
+    sizes = staged(sizes.where("n > 1").drop("n"), "families")
+    own = F.pmod(F.xxhash64("node"), F.col("chunks"))
+    placed = families.join(sizes, "label").select("node", "label", "chunks", own.alias("own"))
+    both = placed.select(
+        "node", "label", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+    sets = members.select("node", "n_shingles", F.transform("shared", lambda t: t["token"]).alias("tokens"))
+    links = (
+        both.join(sets, "node")
+        .groupBy("label", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+        .applyInPandas(compare, "a binary, b binary")
+    )
+    return merge_labels(alone, links)
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -232,14 +231,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     rows = staged(_signatures(docs, words, percent), "shingle-signatures")
     texts = rows.where("n_shingles > 0")
-    sets = texts.groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("head").alias("head"))
-    kept = staged(_survivors(sets, percent), "shingle-survivors")
-    chosen = staged(
-        texts.join(small_side(kept), "node").groupBy("node").agg(F.min("row").alias("row")),
-        "shingle-chosen")
-    full = _full_sets(docs, small_side(chosen), words)
-    full = staged(full.dropDuplicates(["node"]), "shingle-sets")
+    first = texts.groupBy("node").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = texts.select("node", "row").join(first, "node").where("row <> first").select("row").distinct()
+    sets = texts.join(small_side(staged(copies, "shingle-copies")), "row", "left_anti")
+    chosen = staged(_survivors(sets, percent), "shingle-survivors")
+    full = staged(_full_sets(docs, small_side(chosen), words), "shingle-sets")
+    if full.count() > chosen.count():  # rows that are repeated as a whole
+        full = staged(full.dropDuplicates(["node"]), "shingle-sets")
     each = full.select(
         "node", F.size("tokens").cast("long").alias("n_shingles"), F.explode("tokens").alias("token"))
     members = staged(
