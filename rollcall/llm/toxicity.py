@@ -25,6 +25,8 @@ from rollcall.llm.common import labelled_sample, rows_of, small_side, staged
 FEATURES, FOLDS = 1 << 18, 3
 #: Distinct labelled texts to learn from, for each combination of categories.
 PER_LABEL = 3000
+#: Standard errors by which a word's texts must lean to one side to count.
+CERTAIN = 4.0
 BLOCK_CHARS = 1 << 20
 
 _WORD = regex.compile(r"[^\W\d_]+")
@@ -68,7 +70,9 @@ def _fit(texts: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, steps:
     yes, no = (np.bincount(found[truth[row] == side], minlength=FEATURES) for side in (1, 0))
     n_yes, n_no = max((truth == 1).sum(), 1), max((truth == 0).sum(), 1)
     ratio = np.log(((yes + 0.1) / (n_yes + 0.2)) / ((no + 0.1) / (n_no + 0.2)))
-    ratio[yes + no < 3] = 0  # words of one or two texts say nothing of others
+    expected = (yes + no) * n_yes / (n_yes + n_no)
+    error = np.sqrt(expected * n_no / (n_yes + n_no)) + 1e-9
+    ratio[np.abs(yes - expected) < CERTAIN * error] = 0  # could be chance
     used = ratio[found] != 0
     found, row = found[used], row[used]
     value = ratio[found] / np.sqrt(np.maximum(sizes, 1))[row]
