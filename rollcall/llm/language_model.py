@@ -70,13 +70,13 @@ def count_grams(texts: DataFrame) -> DataFrame:
     """(gram, n) over every whole text; each task sums before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS ** ORDER, np.int64)
+        counts = np.zeros(SYMBOLS ** ORDER, np.int32)
         for rows in rows_of(batches):
             for r in rows:
                 for codes in gram_codes(r["text"] or ""):
                     np.add.at(counts, codes, 1)
         grams = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[grams])], ["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[grams].astype(np.int64))], ["gram", "n"])
 
     return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
@@ -126,7 +126,7 @@ def train(trusted: DataFrame) -> np.ndarray:
         table = np.tile(table, SYMBOLS)
         table *= np.repeat(rest, SYMBOLS)
         table[found.column("gram").to_numpy()] = found.column("p").to_numpy()
-    return -np.log2(table)
+    return (-np.log2(table)).astype(np.float16)
 
 
 def score_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
