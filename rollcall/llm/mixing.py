@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from rollcall.llm.common import labelled_sample, share, small_side, staged
 
 #: Labelled texts to learn from in each domain, and words that the model keeps.
-PER_DOMAIN, FEATURES = 3000, 20_000
+PER_DOMAIN, FEATURES = 3000, 300
+#: Standard errors, and log odds, from which a word speaks for or against a domain.
+CERTAIN, STRONG = 6.0, 2.5
 #: How far the evidence of a text's words sharpens its probabilities.
 SHARPNESS = 4.0
 #: Steps at most, and the relative miss of the targets, or gain by a step, at
@@ -35,31 +37,47 @@ def _words(text: str | Column) -> Column:
 
 
 def word_weights(labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """(word, w0, w1, ...): log probabilities of a word in each domain, centred.
-
-    ``labelled`` has ``text`` and ``domain``.  Of the words that occur in at
-    least five sampled texts, the FEATURES most telling are kept.
+    """(word, w0, m0, w1, m1, ...): log odds of a word in each domain against the
+    others, and what a text without it loses in the domains that it speaks for.
+
+    ``labelled`` has ``text`` and ``domain``.  A weight is zero unless the word's
+    sampled texts lean to or from the domain by CERTAIN standard errors and by
+    log odds of STRONG; slight leanings of common words would add up over long texts.
+    Of the words with a weight the FEATURES surest are kept: others
+    mostly come from families of similar texts in the sample.
     """
     sample = staged(labelled_sample(labelled.select("text", "domain"), "domain", PER_DOMAIN), "domain-sample")
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    whole = max(sum(sizes.values()), 1)
     words = sample.select("domain", F.explode(F.array_distinct(_words("text"))).alias("word"))
     counts = words.groupBy("word").agg(
         F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
-    logs = [F.log((F.col(f"n{i}") + 1.0) / (sizes.get(d, 0) + 2.0)) for i, d in enumerate(domains)]
-    middle = sum(logs[1:], logs[0]) / len(logs)
-    centred = counts.where("n >= 5").select(
-        "word", "n", *((x - middle).alias(f"w{i}") for i, x in enumerate(logs)))
-    telling = F.greatest(*(F.abs(f"w{i}") for i in range(len(domains))), F.lit(0.0)) * F.sqrt("n")
-    return centred.orderBy(F.desc(telling), "word").limit(FEATURES).drop("n")
+    weights, errors = [], []
+    for i, d in enumerate(domains):
+        inside, size = F.col(f"n{i}"), sizes.get(d, 0)
+        share_in = size / whole
+        odds = F.log((inside + 0.5) / (size + 1.0)) - F.log((F.col("n") - inside + 0.5) / (whole - size + 1.0))
+        spread = F.sqrt(F.col("n") * share_in * (1 - share_in))
+        off = F.coalesce(F.try_divide(F.abs(inside - F.col("n") * share_in), spread), F.lit(0.0))
+        counted = (off >= CERTAIN) & (F.abs(odds) >= STRONG)
+        weights.append(F.when(counted, odds).otherwise(0.0).alias(f"w{i}"))
+        errors.append(F.when(counted, off).otherwise(0.0))
+        missing = F.log(1 - inside / (size + 1.0))
+        weights.append(F.when(counted & (odds > 0), missing).otherwise(0.0).alias(f"m{i}"))
+    chosen = counts.select("word", F.greatest(*errors, F.lit(0.0)).alias("off"), *weights)
+    return chosen.where("off > 0").orderBy(F.desc("off"), "word").limit(FEATURES).drop("off")
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """(text_key, n_tokens, copies, p): each distinct text's words, its rows in
     ``docs`` and its domain probabilities.
 
-    A text without known words has equal probabilities.
+    A text without telling words has the domains' shares of such labelled texts.
     """
+    known = {r["domain"]: r["n"] for r in labelled.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     weights = staged(word_weights(labelled, domains), "word-weights")
+    missing = weights.agg(*(F.sum(f"m{i}") for i in range(len(domains)))).first()
+    priors = [float(np.log(known.get(d, 0) + 1) + (m or 0.0)) for d, m in zip(domains, missing)]
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
     spots = texts.select("text_key", F.size("words").alias("n_tokens"), F.explode_outer("words").alias("word"))
     # At most FEATURES words: the one join side that is always small.
@@ -69,11 +87,13 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
         .agg((F.count("*") / F.greatest("n_tokens", F.lit(1))).alias("copies"), F.count("w0").alias("known"),
              *(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(len(domains))))
     )
-    # The copies' words were summed together; evidence counts by its square root,
-    # as neighbouring words aren't independent.
-    scale = F.lit(SHARPNESS) / F.sqrt(F.greatest("known", F.lit(1)) * F.col("copies"))
-    highest = F.greatest(*(f"s{i}" for i in range(len(domains))), F.lit(float("-inf")))
-    odds = F.array(*(F.exp((F.col(f"s{i}") - highest) * scale) for i in range(len(domains))))
+    # The copies' words were summed together; beyond a few telling words, evidence
+    # grows by their square root, as the words of a text aren't independent.
+    words = F.greatest(F.col("known") / F.col("copies"), F.lit(1.0))
+    scale = F.least(F.lit(1.0), F.lit(SHARPNESS) / F.sqrt(words)) / F.col("copies")
+    scores = [F.col(f"s{i}") * scale + prior for i, prior in enumerate(priors)]
+    highest = F.greatest(*scores, F.lit(float("-inf")))
+    odds = F.array(*(F.exp(score - highest) for score in scores))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
     return sums.select("text_key", F.col("n_tokens").cast("long"), F.round("copies").cast("long").alias("copies"),
                        odds.alias("odds")).select(
