@@ -28,9 +28,11 @@ from rollcall.llm.common import rows_of
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of a text that are split at a time, and remembered pieces.
+#: Characters of a text that are split at a time.
 BLOCK_CHARS = 1 << 20
-MEMO_PIECES = 400_000
+#: Pieces, and pairs of tokens, that a worker remembers.  Frequent ones come
+#: early, so a full memory stays as it is.
+MEMO_PIECES, MEMO_PAIRS = 250_000, 400_000
 
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 
@@ -80,34 +82,35 @@ class ByteBpe:
         if known is None:
             both = [right] if left < 0 else [left, right]
             known = self.merged(b"".join(self.tokens[t] for t in both)) == both
-            if len(self.fits) >= 4 * MEMO_PIECES:
-                self.fits.clear()
-            self.fits[key] = known
+            if len(self.fits) < MEMO_PAIRS:
+                self.fits[key] = known
         return known
 
     def encode_piece(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         if data in self.ranks:
             return [self.ranks[data]]
-        size, shorter = self.size, self.shorter
+        size, shorter, fits = self.size, self.shorter, self.fits.get
         longest: list[int | None] = [None] * len(data)
         for end, token in self.automaton.iter(data.decode("latin-1")):
             longest[end + 1 - size[token]] = token  # ends grow: the last is the longest
         failed = bytearray(len(data) + 1)
         out = [-1]
-        at, token = 0, longest[0]
+        last, at, token = -1, 0, longest[0]
         while at < len(data):
-            while token is not None and (
-                failed[at + size[token]] or not self.compatible(out[-1], token)
-            ):
+            while token is not None:
+                fit = fits(last << 32 | token)
+                if (self.compatible(last, token) if fit is None else fit) and not failed[at + size[token]]:
+                    break
                 token = shorter[token]
             if token is None:
                 failed[at] = 1
-                back = out.pop()
-                at -= size[back]
-                token = shorter[back]
+                out.pop()
+                at -= size[last]
+                token, last = shorter[last], out[-1]
             else:
                 out.append(token)
+                last = token
                 at += size[token]
                 token = longest[at] if at < len(data) else None
         return out[1:]
@@ -127,9 +130,7 @@ class ByteBpe:
         found = self.memo.get(piece)
         if found is None:
             found = tuple(self.encode_piece(piece.encode()))
-            if len(piece) <= 40:
-                if len(self.memo) >= MEMO_PIECES:
-                    self.memo.clear()
+            if len(piece) <= 40 and len(self.memo) < MEMO_PIECES:
                 self.memo[piece] = found
         return found
 

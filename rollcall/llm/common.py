@@ -44,7 +44,7 @@ def labelled_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
     return chosen.groupBy(label, F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
 
 
-def rows_of(batches: Iterator[pa.RecordBatch], step: int = 256) -> Iterator[list[dict]]:
+def rows_of(batches: Iterator[pa.RecordBatch], step: int = 128) -> Iterator[list[dict]]:
     """Arrow batches as short lists of rows, to bound the memory of long texts."""
     for batch in batches:
         for start in range(0, batch.num_rows, step):
