@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import rows_of
+from rollcall.llm.common import rows_of, with_library
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
@@ -180,7 +180,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+    return rows.transform(with_library).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -201,7 +201,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
                     [*part.schema.names, "decoded"])
 
     rows = encoded.select("doc_id", "ids")
-    return rows.mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+    return rows.transform(with_library).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,6 +16,17 @@ from rollcall.operators.publish import publish
 BROADCAST_ROWS = 2_000_000
 
 
+def with_library(df: DataFrame) -> DataFrame:
+    """``df``, with this library's folder on the import path of Python workers
+    that are started from here on; a cluster may also have it installed."""
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    environment = df.sparkSession.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if folder not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, folder])
+    return df
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back, so that
     later steps and retries start from the written rows."""

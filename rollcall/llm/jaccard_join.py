@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import rows_of, small_side, staged
+from rollcall.llm.common import rows_of, small_side, staged, with_library
 from rollcall.llm.components import merge_labels
 
 #: Occurrences from which a shingle counts as frequent.
@@ -104,7 +104,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ["doc_id", "row", "n_shingles", "node", "head"])
 
     rows = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
-    return rows.mapInArrow(
+    return rows.transform(with_library).mapInArrow(
         run, "doc_id long, row long, n_shingles long, node binary, head array<long>")
 
 
@@ -140,7 +140,7 @@ def _full_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                 ["node", "tokens"])
 
     rows = docs.select(_row_key(), "text").join(chosen, "row").select("node", "text")
-    return rows.mapInArrow(run, "node binary, tokens array<long>")
+    return rows.transform(with_library).mapInArrow(run, "node binary, tokens array<long>")
 
 
 def _index(members: DataFrame, percent: int) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import labelled_sample, rows_of
+from rollcall.llm.common import labelled_sample, rows_of, with_library
 
 UNKNOWN = "und"
 #: Hashed n-gram features; n-grams of one to three characters.
@@ -95,7 +95,7 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
                 [pa.array([k[0] for k in kept], pa.string()), pa.array([k[1] for k in kept], pa.binary())],
                 ["lang", "shares"])
 
-    rows = sample.select("lang", "text").mapInArrow(run, "lang string, shares binary").toArrow()
+    rows = sample.select("lang", "text").transform(with_library).mapInArrow(run, "lang string, shares binary").toArrow()
     names = rows.column("lang").to_pylist()
     languages = sorted(set(names))
     if not languages:
@@ -154,7 +154,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 ["doc_id", "lang_pred", "score", "ambiguous"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    return rows.transform(with_library).mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
 def held_out() -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import rows_of, small_side, staged
+from rollcall.llm.common import rows_of, small_side, staged, with_library
 
 #: Longest n-gram, and size of the folded alphabet.
 ORDER, SYMBOLS = 4, 64
@@ -78,7 +78,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
         grams = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[grams].astype(np.int64))], ["gram", "n"])
 
-    return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(
+    return texts.select("text").transform(with_library).mapInArrow(run, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
 
 
@@ -147,7 +147,7 @@ def score_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 ["doc_id", "lang", "n_chars", "bits"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "lang", "text")
-    return rows.mapInArrow(run, "doc_id long, lang string, n_chars long, bits double")
+    return rows.transform(with_library).mapInArrow(run, "doc_id long, lang string, n_chars long, bits double")
 
 
 def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:

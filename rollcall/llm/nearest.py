@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import share, staged
+from rollcall.llm.common import share, staged, with_library
 
 TREES, LEAF_ROWS, DEPTHS = 10, 400, (5, 10)
 #: Vectors that the trees are learned from, and how many rows the opened leaves
@@ -156,12 +156,12 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     def block(n: int) -> Column:
         return F.pmod(F.col("key"), F.lit(n)).cast("int")
 
-    placed = distinct.select("key", "vector", "low").mapInArrow(
+    placed = distinct.select("key", "vector", "low").transform(with_library).mapInArrow(
         place, "key long, vector array<double>, low long, leaves array<int>")
     targets = placed.select(
         "*", block(row_blocks).alias("row_block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
-    asking_rows = distinct.where("asks").select("key", "vector").mapInArrow(
+    asking_rows = distinct.where("asks").select("key", "vector").transform(with_library).mapInArrow(
         ask, "key long, vector array<double>, opened binary")
     queries = asking_rows.select(
         "key", "vector", "opened", block(query_blocks).alias("query_block"),

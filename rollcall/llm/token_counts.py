@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.byte_bpe import PATTERN, blocks
-from rollcall.llm.common import rows_of, staged
+from rollcall.llm.common import rows_of, staged, with_library
 
 KEYS = ["source", "lang", "tokenizer"]
 STORED = "batch string, attempt string, parts long, source string, lang string, tokenizer string, docs long, tokens long"
@@ -53,7 +53,7 @@ def signed_sums(changes: DataFrame, tokenizer: str, rank_file: bytes) -> DataFra
                  pa.array([v[1] for v in sums.values()], pa.int64())],
                 ["source", "lang", "docs", "tokens"])
 
-    parts = changes.select("source", "lang", F.col("sign").cast("int"), "text").mapInArrow(
+    parts = changes.select("source", "lang", F.col("sign").cast("int"), "text").transform(with_library).mapInArrow(
         run, "source string, lang string, docs long, tokens long")
     return parts.groupBy("source", "lang", F.lit(tokenizer).alias("tokenizer")).agg(
         F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))

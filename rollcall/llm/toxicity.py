@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from rollcall.llm.common import labelled_sample, rows_of, small_side, staged
+from rollcall.llm.common import labelled_sample, rows_of, small_side, staged, with_library
 
 #: Hashed word features, and folds for out-of-fold probabilities.
 FEATURES, FOLDS = 1 << 18, 3
@@ -103,7 +103,7 @@ def train_chain(labelled: DataFrame, categories: list[str], per_label: int = PER
                  pa.array([word_features(r["text"]).tobytes() for r in rows], pa.binary())],
                 ["label", "key", "words"])
 
-    rows = sample.mapInArrow(run, "label string, key long, words binary").toArrow().sort_by("key")
+    rows = sample.transform(with_library).mapInArrow(run, "label string, key long, words binary").toArrow().sort_by("key")
     texts = [np.frombuffer(w, np.int32) for w in rows.column("words").to_pylist()]
     truth = np.array([[int(x) for x in label] for label in rows.column("label").to_pylist()])
     truth = truth.reshape(-1, len(categories))
@@ -143,7 +143,7 @@ def score_chain(docs: DataFrame, chain: list[Link], categories: list[str]) -> Da
                 ["doc_id", *categories])
 
     schema = StructType([StructField("doc_id", LongType()), *(StructField(c, DoubleType()) for c in categories)])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(with_library).mapInArrow(run, schema)
 
 
 def toxic_documents_job(spark: SparkSession, root: str) -> DataFrame:
