@@ -20,13 +20,13 @@ def blank_to_null(col: Column | str) -> Column:
 def contains_pattern(col: Column | str, text: str) -> Column:
     """Case-insensitive containment where % and _ in ``text`` are wildcards."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.ilike(F.lit(f"%{text}%"))
+    return c.ilike(f"%{text}%")
 
 
 def lower_contains_pattern(col: Column | str, text: str) -> Column:
     """lower(col) LIKE lower('%text%'), with % and _ as wildcards."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(c).like(F.lower(F.lit(f"%{text}%")))
+    return F.like(F.lower(c), F.lower(F.lit(f"%{text}%")))
 
 
 def pct_half_up(numerator: str, denominator: str) -> Column:

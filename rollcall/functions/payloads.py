@@ -123,9 +123,18 @@ QR_SCHEMA = T.StructType([
 ])
 
 
+def is_json(text: Column) -> Column:
+    """True when the whole text is one JSON value.  Spark's parser stops after
+    the first value, so the text is also tried inside an array and an object,
+    where anything after the value is an error."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(alone & (F.size(inside) == 1), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object."""
+    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)) & is_json(text)
 
 
 def parse_json_object(text: Column, schema: T.StructType) -> Column:

@@ -1,118 +1,59 @@
-"""Event registrations as a stream, with the admitted students of each event
-kept as Spark state.
+"""Event registrations as a stream.
 
 Requests are applied in arrival order: within a micro-batch by
-(received_at, cmd_id), across micro-batches as they come.  Every check that
-earlier requests cannot change is a stream-static join (see the batch
-rule); the seat check runs in ``applyInPandasWithState`` grouped by event,
-whose state is the list of students admitted so far.  Seats already taken
-come from the stored registrations, so admissions never exceed free seats.
-An event's state times out once the watermark passes its start: later
-requests are closed anyway.
+(received_at, cmd_id), across micro-batches as they come.  Each micro-batch is
+decided by the batch rule against the stored registrations and those that
+earlier micro-batches admitted, so no request is dropped for being late and a
+popular event is handled by the rule's own set operations.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rollcall.functions.common import new_id
 from rollcall.operators.commands import load_commands
-from rollcall.operators.publish import publish
-from rollcall.plans.rules.registrations import (OUTCOME_COLUMNS, REGISTER_BODY, SEAT_STATUSES,
-                                                registration_requests, registrations_sql)
+from rollcall.operators.publish import publish, reuse
+from rollcall.plans.rules.registrations import (OUTCOME_COLUMNS, REGISTER_BODY, decide_registrations,
+                                                registrations_sql)
 from rollcall.schemas import SCHEMAS
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
 from rollcall.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
-# The seat check runs in Python workers; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_DELAY = "1 day"
-EARLY_REASONS = ["bad_body", "event_not_found", "cancelled", "closed", "no_profile"]
-DECISION_SCHEMA = "cmd_id long, reason string"
-STATE_SCHEMA = "admitted array<string>"
 
-
-def admit_in_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Seat check for one event's requests of a micro-batch, in arrival order."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    admitted = list(state.get[0]) if state.exists else []
-    chosen = set(admitted)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "cmd_id"])
-    out = []
-    starts = None
-    for row in pdf.itertuples(index=False):
-        reason = row.static_reason
-        if reason is None or (isinstance(reason, float) and pd.isna(reason)):
-            limited = row.max_participants is not None and not pd.isna(row.max_participants) \
-                and row.max_participants > 0
-            taken = 0 if pd.isna(row.taken) else int(row.taken)
-            if row.student_id in chosen:
-                reason = "already_registered"
-            elif limited and taken + len(admitted) >= row.max_participants:
-                reason = "full"
-            else:
-                reason = None
-                admitted.append(row.student_id)
-                chosen.add(row.student_id)
-        out.append((int(row.cmd_id), reason))
-        if row.starts_at is not None and not pd.isna(row.starts_at):
-            starts = pd.Timestamp(row.starts_at)
-    state.update((admitted,))
-    if starts is not None:
-        deadline = int(starts.tz_localize(None).value // 1_000_000)
-        if deadline > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(deadline)
-    yield pd.DataFrame(out, columns=["cmd_id", "reason"])
+def admitted_rows(outcomes: DataFrame) -> DataFrame:
+    """The event_participants rows that accepted requests add."""
+    return outcomes.where("accepted").select(
+        F.col("participant_id").alias("id"), "event_id", "student_id", F.lit("registered").alias("status"),
+        F.lit(None).cast("timestamp_ntz").alias("check_in_time"), F.lit(None).cast("string").alias("notes"),
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
+    ).select(*SCHEMAS["event_participants"].names)
 
 
-def stream_registrations(t: Tables, root: str, out_dir: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+def stream_registrations(t: Tables, root: str, out_dir: str, max_files: int = 1) -> DataFrame:
+    """Runs the stream over everything available, ``max_files`` files at a time,
+    and returns one outcome per request."""
     spark = t.spark
-    log = stream_table(spark, root, "request_log").where(F.col("kind") == "event_register")
-    checked = registration_requests(t, load_commands(log, "event_register", REGISTER_BODY))
-    taken = (t.event_participants.where(F.col("status").isin(*SEAT_STATUSES))
-             .groupBy("event_id").agg(F.count(F.lit(1)).alias("taken")))
-    rows = checked.join(taken, "event_id", "left").select(
-        "cmd_id", "received_at", "ts", "event_id", "student_id", "static_reason", "max_participants",
-        "taken", F.col("starts_at").cast("timestamp").alias("starts_at"),
-        F.col("ts").cast("timestamp").alias("event_time"))
-    decided = (rows.withWatermark("event_time", delay).groupBy("event_id")
-               .applyInPandasWithState(admit_in_order, DECISION_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
+    log = stream_table(spark, root, "request_log", max_files).where(F.col("kind") == "event_register")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, "decisions", batch_id)
-
-    run_to_end(decided.writeStream.outputMode("append").foreachBatch(apply), f"{out_dir}/checkpoint")
+        now, requests = t, batch
+        earlier = read_batches(spark, out_dir, "decisions", before=batch_id)
+        if earlier is not None:
+            requests = batch.join(earlier.select("cmd_id"), "cmd_id", "left_anti").select(*batch.columns)
+            now = t.replace(event_participants=t.event_participants.unionByName(admitted_rows(earlier)))
+        commands = reuse(load_commands(requests, "event_register", REGISTER_BODY))
+        write_batch(decide_registrations(now, commands, time_col="received_at"), out_dir, "decisions", batch_id)
+
+    run_to_end(log.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     decisions = read_batches(spark, out_dir, "decisions")
-    cmds = load_commands(t.request_log, "event_register", REGISTER_BODY)
-    base = registration_requests(t, cmds).select("cmd_id", "event_id", "student_id", "static_reason", "ts")
     if decisions is None:
-        decisions = spark.createDataFrame([], DECISION_SCHEMA)
-    out = base.join(decisions.select("cmd_id", "reason"), "cmd_id", "inner")
-    resolved = ~F.coalesce(F.col("static_reason").isin(*EARLY_REASONS), F.lit(False))
-    outcomes = out.select(
-        "cmd_id", F.col("reason").isNull().alias("accepted"), "reason", "event_id",
-        F.when(resolved, F.col("student_id")).alias("student_id"),
-        F.when(F.col("reason").isNull(), new_id(F.lit("event_register"), F.col("cmd_id")))
-        .alias("participant_id"), "ts")
-    admitted = outcomes.where("accepted").select(
-        F.col("participant_id").alias("id"), "event_id", "student_id", F.lit("registered").alias("status"),
-        F.lit(None).cast("timestamp_ntz").alias("check_in_time"), F.lit(None).cast("string").alias("notes"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    publish(spark, "stream_registrations", {"event_participants": t.event_participants.unionByName(
-        admitted.select(*SCHEMAS["event_participants"].names))}, f"{out_dir}/snapshot")
-    return outcomes.select(*OUTCOME_COLUMNS)
+        empty = load_commands(t.request_log.limit(0), "event_register", REGISTER_BODY)
+        decisions = decide_registrations(t, empty)
+    publish(spark, "stream_registrations", {
+        "event_participants": t.event_participants.unionByName(admitted_rows(decisions))}, f"{out_dir}/snapshot")
+    return decisions.select(*OUTCOME_COLUMNS)
 
 
 def stream_registrations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,11 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
 
 
+def data_root(sf: str) -> str:
+    """The folder of stored tables at one size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
 def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 

@@ -1,16 +1,11 @@
-import os
 import tempfile
 
 import pytest
 
+from builders import data_root
 from rollcall.session import build_session
 
 
-def data_root(sf: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="rollcall-tests")

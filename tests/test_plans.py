@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from builders import data_root
 from rollcall.plans import certificates, checkins, duty, events, profiles, quality, urls
 from rollcall.plans.rules import scans
 from rollcall.sources.tables import Tables

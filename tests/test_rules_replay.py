@@ -12,7 +12,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from builders import data_root
 from rollcall.plans.rules import account_requests, registrations, scans
 from rollcall.sources.tables import Tables
 

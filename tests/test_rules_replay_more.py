@@ -9,7 +9,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from builders import data_root
 from rollcall.plans.rules import deletes, duty_requests, scans
 from rollcall.sources.tables import Tables
 from test_rules_replay import blank, body_of, commands, pdf, smallest_profile

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import tables
-from conftest import data_root
+from builders import data_root
 from rollcall.plans import events, quality, urls
 from rollcall.schemas import SCHEMAS
 from rollcall.sources import copy_text, exports

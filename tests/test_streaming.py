@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from builders import data_root
 from rollcall.plans import checkins as batch_checkins
 from rollcall.plans.rules import registrations, scans
 from rollcall.sources.tables import Tables, table_path
