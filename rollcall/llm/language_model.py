@@ -168,7 +168,7 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     highest = F.percentile_approx("bits", QUANTILE)
     by_lang = staged(known.groupBy(F.col("lang").alias("of_lang")).agg(highest.alias("own")), "bit-limits")
     overall = known.agg(highest).first()[0]
-    limit = F.coalesce("own", F.lit(overall), F.lit(float("inf"))) + F.lit(ROOM) / F.sqrt("n_chars")
+    limit = F.coalesce("own", F.lit(overall), F.lit(float("inf"))) + F.lit(ROOM) / F.sqrt(F.greatest("n_chars", F.lit(1)))
     return scores.join(small_side(by_lang), F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
         "doc_id", "lang", F.pow(F.lit(2.0), "bits").alias("perplexity"),
         F.pow(F.lit(2.0), limit).alias("limit"),
