@@ -59,8 +59,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with a digest of the bytes they decode to."""
-    ranks = byte_bpe.read_ranks()
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).select(
+    return byte_bpe.round_trip(docs, byte_bpe.read_ranks()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

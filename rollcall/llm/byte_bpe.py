@@ -204,10 +204,28 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     return rows.transform(with_library).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
+def round_trip(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``: encode_texts and decode_ids in one
+    pass, so that a task needs one Python worker and not two."""
+    held = docs.sparkSession.sparkContext.broadcast(rank_file)
+
+    def run(batches):
+        codec = _codec(held.value)
+        for rows in rows_of(batches):
+            ids = [codec.encode(r["text"] or "") for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["doc_id"] for r in rows], pa.int64()), pa.array(ids, pa.list_(pa.int32())),
+                 pa.array(map(codec.decode, ids), pa.binary())],
+                ["doc_id", "ids", "decoded"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.transform(with_library).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+
+
 def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens`` and SHA-256 digests of the ids (in
     decimal, joined by one space) and of the text decoded from them."""
-    return decode_ids(encode_texts(docs, rank_file), rank_file).select(
+    return round_trip(docs, rank_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

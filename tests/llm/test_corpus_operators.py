@@ -44,6 +44,8 @@ def test_bpe_equals_tiktoken_and_round_trips(spark):
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == known.encode_ordinary(text)
         assert bytes(r["decoded"]) == text.encode()
+    both = byte_bpe.round_trip(df, ranks).collect()
+    assert sorted(both) == sorted(got)
     long = "word " * 500_000
     assert "".join(byte_bpe.blocks(long)) == long
     assert codec.encode(long) == known.encode_ordinary(long)
