@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,33 +36,33 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
     """Returns (outcomes, students with created profiles, on_duty_requests,
     stored documents).
 
-    A requester without a student profile gets one, approved and named after
+    A requester with an account but no student profile gets one, approved and named after
     the local part of the account email, by their first well-formed request;
     it stays even if that request then fails a later check.
     """
     cmds = load_commands(t.request_log, "duty_request", INTAKE_BODY)
     status = t.students.select(F.col("id").alias("acting_student_id"),
                                F.col("status").alias("_profile_status"))
-    emails = t.users.select(F.col("id").alias("user_id"), F.col("email").alias("_account_email"))
+    accounts = t.users.groupBy(F.col("id").alias("user_id")).agg(
+        F.min("email").alias("_account_email"), F.lit(True).alias("_has_account"))
     c = (cmds.select("cmd_id", "ts", "user_id", "body_ok", "b.*")
          .withColumnRenamed("reason", "leave_reason")
          .join(acting_student(t.students), "user_id", "left")
-         .join(status, "acting_student_id", "left").join(emails, "user_id", "left"))
+         .join(status, "acting_student_id", "left").join(accounts, "user_id", "left"))
     start = _moment(F.col("start_date"), F.col("start_time"))
     end = _moment(F.col("end_date"), F.col("end_time"))
     missing = F.lit(False)
     for f in REQUEST_FIELDS:
         missing = missing | F.col("leave_reason" if f == "reason" else f).isNull()
     missing = missing | start.isNull() | end.isNull()
-    c = c.withColumn("_pre", first_reason((~F.col("body_ok"), "bad_body"), (missing, "missing_fields")))
+    unknown = F.col("acting_student_id").isNull() & F.col("_has_account").isNull()
+    c = c.withColumn("_pre", first_reason(
+        (~F.col("body_ok"), "bad_body"), (missing, "missing_fields"), (unknown, "user_not_found")))
     c = first_per_key(c, ["user_id"], "created_profile",
-                      where=F.col("_pre").isNull() & F.col("acting_student_id").isNull()
-                      & F.col("user_id").isNotNull())
+                      where=F.col("_pre").isNull() & F.col("acting_student_id").isNull())
     created_id = new_id(F.lit("duty_profile"), F.col("user_id"))
-    # a request without an acting account can get no profile, so no approval
-    creatable = F.col("acting_student_id").isNull() & F.col("user_id").isNotNull()
     c = c.withColumn("student_id", F.coalesce(F.col("acting_student_id"), created_id)).withColumn(
-        "_status", F.coalesce(F.col("_profile_status"), F.when(creatable, F.lit("approved"))))
+        "_status", F.coalesce(F.col("_profile_status"), F.when(F.col("acting_student_id").isNull(), F.lit("approved"))))
     doc_given = F.col("document_base64").isNotNull()
     doc = F.when(doc_given & F.col("document_base64").rlike(BASE64_PATTERN),
                  decoded_photo(F.col("document_base64")))
@@ -200,19 +200,30 @@ def _decide_date_edits(c: DataFrame, guess: DataFrame) -> DataFrame:
     return g.select("cmd_id", reason.alias("reason"))
 
 
+def _usable(field: str, value: Column) -> Column:
+    """Whether a patch value can be stored in ``field``."""
+    if field.endswith("_date"):
+        return value.try_cast("date").isNotNull()
+    if field.endswith("_time"):
+        return _moment(F.lit("2000-01-01"), value).isNotNull()
+    return value.isNotNull()
+
+
 def duty_request_edits(t: Tables):
     """Returns (outcomes, on_duty_requests).
 
     Students edit their own pending requests.  Dates are rechecked only when
     both are in the patch, with the stored times (as earlier accepted edits
-    left them) filling in missing ones.
+    left them) filling in missing ones.  A null, or a date or time that does not
+    parse, counts as missing from the patch.
     """
     cmds = load_commands(t.request_log, "duty_update", PATCH_BODY)
     c = cmds.select("cmd_id", "ts", "user_id", "body_ok", F.col("b.id").alias("request_id"),
                     F.col("b.patch").alias("patch")).join(_own_request(t), "request_id", "left")
     for f in REQUEST_FIELDS:
-        c = c.withColumn(f"has_{f}", F.coalesce(F.map_contains_key("patch", F.lit(f)), F.lit(False)))
-        c = c.withColumn(f"p_{f}", F.col("patch")[f])
+        value = F.col("patch")[f]
+        c = c.withColumn(f"p_{f}", F.when(_usable(f, value), value))
+        c = c.withColumn(f"has_{f}", F.col(f"p_{f}").isNotNull())
     c = c.withColumn("static_reason", first_reason(
         (~F.col("body_ok"), "bad_body"),
         (F.col("_found").isNull(), "not_found"),
@@ -353,11 +364,14 @@ WITH RECURSIVE p AS (
   FROM request_log WHERE kind = 'duty_update'
 ), f AS (
   SELECT p.*, nullif(json_extract_string(jbody, '$.id'), '') AS request_id,
-         coalesce(json_keys(json_extract(jbody, '$.patch')), []) AS keys,
-         json_extract_string(jbody, '$.patch.start_date') AS p_sd,
-         json_extract_string(jbody, '$.patch.start_time') AS p_st,
-         json_extract_string(jbody, '$.patch.end_date') AS p_ed,
-         json_extract_string(jbody, '$.patch.end_time') AS p_et
+         json_extract_string(jbody, '$.patch.start_date') AS sd,
+         json_extract_string(jbody, '$.patch.start_time') AS st,
+         json_extract_string(jbody, '$.patch.end_date') AS ed,
+         json_extract_string(jbody, '$.patch.end_time') AS et,
+         CASE WHEN try_strptime(sd, '%Y-%m-%d') IS NOT NULL THEN sd END AS p_sd,
+         CASE WHEN try_strptime(st, ['%H:%M:%S', '%H:%M']) IS NOT NULL THEN st END AS p_st,
+         CASE WHEN try_strptime(ed, '%Y-%m-%d') IS NOT NULL THEN ed END AS p_ed,
+         CASE WHEN try_strptime(et, ['%H:%M:%S', '%H:%M']) IS NOT NULL THEN et END AS p_et
   FROM p
 ), s AS (
   SELECT f.*, r.start_time AS cur_st, r.end_time AS cur_et,
@@ -378,22 +392,19 @@ WITH RECURSIVE p AS (
   FROM c GROUP BY request_id
   UNION ALL
   SELECT n.request_id, n.k, n.cmd_id, r.reason,
-         CASE WHEN r.reason IS NULL AND list_contains(n.keys, 'start_time') THEN n.p_st ELSE w.st END,
-         CASE WHEN r.reason IS NULL AND list_contains(n.keys, 'end_time') THEN n.p_et ELSE w.et END
+         CASE WHEN r.reason IS NULL THEN coalesce(n.p_st, w.st) ELSE w.st END,
+         CASE WHEN r.reason IS NULL THEN coalesce(n.p_et, w.et) ELSE w.et END
   FROM walk w
   JOIN c n ON n.request_id = w.request_id AND n.k = w.k + 1
   CROSS JOIN LATERAL (
-    SELECT CASE WHEN NOT (list_contains(n.keys, 'start_date') AND list_contains(n.keys, 'end_date'))
-                  THEN NULL
+    SELECT CASE WHEN n.p_sd IS NULL OR n.p_ed IS NULL THEN NULL
                 WHEN x.start_at < n.ts THEN 'start_in_past'
                 WHEN x.end_at <= x.start_at THEN 'bad_range'
            END AS reason
     FROM (SELECT
-            try_strptime(n.p_sd || ' ' || CASE WHEN list_contains(n.keys, 'start_time') THEN n.p_st
-                                               ELSE w.st END, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
+            try_strptime(n.p_sd || ' ' || coalesce(n.p_st, w.st), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
               AS start_at,
-            try_strptime(n.p_ed || ' ' || CASE WHEN list_contains(n.keys, 'end_time') THEN n.p_et
-                                               ELSE w.et END, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
+            try_strptime(n.p_ed || ' ' || coalesce(n.p_et, w.et), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M'])
               AS end_at) x
   ) r
 )
@@ -419,17 +430,19 @@ WITH c AS (
               WHEN c.college_name IS NULL OR c.start_date IS NULL OR c.start_time IS NULL
                    OR c.end_date IS NULL OR c.end_time IS NULL OR c.leave_reason IS NULL
                    OR c.s_at IS NULL OR c.e_at IS NULL THEN 'missing_fields'
+              WHEN a.acting_student_id IS NULL
+                   AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = c.user_id) THEN 'user_not_found'
          END AS pre_reason
   FROM c
   LEFT JOIN {ACTING_STUDENT_SQL} a ON a.user_id = c.user_id
   LEFT JOIN students s ON s.id = a.acting_student_id
 ), creators AS (
   SELECT user_id, arg_min(cmd_id, (ts, cmd_id)) AS creator FROM pre
-  WHERE pre_reason IS NULL AND acting_student_id IS NULL AND user_id IS NOT NULL GROUP BY user_id
+  WHERE pre_reason IS NULL AND acting_student_id IS NULL GROUP BY user_id
 ), d AS (
   SELECT pre.*, coalesce(pre.cmd_id = cr.creator, false) AS created_profile,
          coalesce(pre.profile_status,
-                  CASE WHEN pre.acting_student_id IS NULL AND pre.user_id IS NOT NULL THEN 'approved' END)
+                  CASE WHEN pre.acting_student_id IS NULL THEN 'approved' END)
            AS status,
          {base64_size_sql("pre.document_base64")} AS doc_bytes
   FROM pre LEFT JOIN creators cr ON cr.user_id = pre.user_id

@@ -1,14 +1,13 @@
 """QR check-in intake as a stream.
 
-The request log is read as a stream in file order.  Repeated cmd_ids are
-dropped by Spark's streaming de-duplication (checkpointed state).  Each
+The request log is read as a stream in file order, without any stream state.  Each
 micro-batch judges its scans against the static tables by their own ts,
 appends the outcomes under its batch id, and writes the accepted scans
 folded per (event, student).  The fold keeps, per field, the value of the
 scan with the greatest (ts, cmd_id); it is associative and commutative, so
 the current state is the fold of all batches' rows, a micro-batch writes
 only its own rows, an older scan that arrives late never overwrites a newer
-one, and the final state equals the batch job's.  Every write is keyed by batch id and overwrites its own
+one, a repeated command changes nothing, and the final state equals the batch job's.  Every write is keyed by batch id and overwrites its own
 folder, so a restarted query that replays a batch leaves the same result.
 """
 
@@ -23,7 +22,8 @@ from rollcall.plans.rules.scans import (QR_BODY, QR_CHECKINS_SQL, QR_OUTCOME_COL
                                         decide_qr_checkins, merge_scans)
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
-from rollcall.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from rollcall.streaming.common import (MAX_FILES, read_batches, run_to_end, snapshot_dir, stream_table,
+                                       write_batch)
 
 STATE_KEY = ["event_id", "student_id"]
 
@@ -75,22 +75,21 @@ def checkin_batch_writer(t: Tables, out_dir: str):
     return apply
 
 
-def stream_checkins(t: Tables, root: str, out_dir: str) -> DataFrame:
+def stream_checkins(t: Tables, root: str, out_dir: str, max_files: int = MAX_FILES) -> DataFrame:
     """Runs the check-in stream over everything available and returns the
     outcome rows; the final participants and logs are published beside."""
     spark = t.spark
-    scans = stream_table(spark, root, "request_log").where(F.col("kind") == "qr_checkin")
-    deduped = scans.dropDuplicates(["cmd_id"])
-    run_to_end(deduped.writeStream.foreachBatch(checkin_batch_writer(t, out_dir)),
+    scans = stream_table(spark, root, "request_log", max_files).where(F.col("kind") == "qr_checkin")
+    run_to_end(scans.writeStream.foreachBatch(checkin_batch_writer(t, out_dir)),
                f"{out_dir}/checkpoint")
     outcomes = read_batches(spark, out_dir, "outcomes")
     if outcomes is None:
         return spark.createDataFrame([], "cmd_id long, accepted boolean, reason string, "
                                          "event_id string, student_id string, status string")
     participants, logs = merge_scans(t, current_state(spark, out_dir, outcomes))
-    publish(spark, "stream_checkins", {"event_participants": participants, "attendance_logs": logs},
-            f"{out_dir}/snapshot")
-    return outcomes.select(*QR_OUTCOME_COLUMNS)
+    return publish(spark, "stream_checkins", {
+        "outcomes": outcomes.select(*QR_OUTCOME_COLUMNS).dropDuplicates(["cmd_id"]),
+        "event_participants": participants, "attendance_logs": logs}, snapshot_dir(out_dir))["outcomes"]
 
 
 def stream_checkins_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,11 @@
 """Per-day check-in counts over the check-in log as a stream.
 
-The log arrives in creation order, and a row's timestamp may lag days
-behind rows read before it.  Two chained window aggregations run under a
-watermark (the newest timestamp seen minus ``delay``): per (day, student)
-counts, then per day the number of students and the sum of their counts.
-Exact distinct counts need no sketch this way.  In append mode each day is
-emitted once, when the watermark passes its end, and rows for a day already
-closed are dropped.  Each micro-batch writes its closed days under its batch
-id, so a restart never double counts.
-
-A finite input leaves its last days open (the watermark never passes them);
-the job reports those from the table itself, since no row of a still-open
-day has been dropped.
+The log arrives in creation order, and a row's timestamp may lag days behind
+rows read before it.  Each micro-batch writes its check-ins counted by day and
+student.  Such counts add up, so the figures of every day, the still-open last
+ones included, are the sums over all batches: exact distinct students without a
+sketch, and no row is left out for being late.  Counts are written under their
+batch id, so a restart never counts twice.
 """
 
 from __future__ import annotations
@@ -19,51 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.plans.checkins import daily_checkins
 from rollcall.session import new_run_dir
-from rollcall.sources.tables import Tables
-from rollcall.streaming.common import read_batches, run_to_end, stream_table, write_batch
-
-# Allowed lateness of a check-in's timestamp behind the newest one seen.
-DEFAULT_DELAY = "7 days"
-
-
-def closed_days(logs: DataFrame, delay: str) -> DataFrame:
-    """Streaming per-day figures, each emitted once its day closes."""
-    timed = logs.where(F.col("timestamp").isNotNull()).select(
-        F.col("timestamp").cast("timestamp").alias("event_time"), "student_id")
-    per_student = (timed.withWatermark("event_time", delay)
-                   .groupBy(F.window("event_time", "1 day").alias("w"), "student_id")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    per_day = per_student.groupBy(F.window(F.window_time("w"), "1 day").alias("d")).agg(
-        F.count(F.lit(1)).alias("unique_students"), F.sum("n").cast("long").alias("total_checkins"))
-    return per_day.select(F.to_date(F.col("d.start")).alias("date"), "unique_students",
-                          "total_checkins")
+from rollcall.streaming.common import MAX_FILES, read_batches, run_to_end, stream_table, write_batch
 
 
-def stream_daily_checkins(spark: SparkSession, root: str, out_dir: str,
-                          delay: str = DEFAULT_DELAY) -> DataFrame:
+def stream_daily_checkins(spark: SparkSession, root: str, out_dir: str, max_files: int = MAX_FILES) -> DataFrame:
+    """Runs the stream over everything available and returns the days' figures."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, "closed_days", batch_id)
+        counts = batch.groupBy(F.to_date("timestamp").alias("date"), "student_id").agg(
+            F.count(F.lit(1)).alias("n"))
+        write_batch(counts, out_dir, "day_counts", batch_id)
 
-    run_to_end(closed_days(stream_table(spark, root, "attendance_logs"), delay)
-               .writeStream.outputMode("append").foreachBatch(apply), f"{out_dir}/checkpoint")
-    closed = read_batches(spark, out_dir, "closed_days")
-    batch = daily_checkins(Tables.from_path(spark, root)).where(F.col("date").isNotNull())
-    if closed is None:
-        return batch
-    closed = closed.drop("batch_id")
-    last = closed.agg(F.max("date")).first()[0]
-    still_open = batch.where(F.col("date") > F.lit(last)) if last is not None else batch
-    return closed.unionByName(still_open).orderBy(F.col("date").desc())
+    logs = stream_table(spark, root, "attendance_logs", max_files).where(F.col("timestamp").isNotNull())
+    run_to_end(logs.select("timestamp", "student_id").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+    counts = read_batches(spark, out_dir, "day_counts")
+    if counts is None:
+        return spark.createDataFrame([], "date date, unique_students long, total_checkins long")
+    return (counts.groupBy("date", "student_id").agg(F.sum("n").alias("n"))
+            .groupBy("date").agg(F.count("student_id").alias("unique_students"),
+                                 F.sum("n").alias("total_checkins"))
+            .orderBy(F.col("date").desc()))
 
 
 def stream_daily_checkins_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_daily_checkins(spark, root, new_run_dir(spark, "stream_daily_checkins"))
 
 
-# With a delay covering every lag, the per-day figures of the batch report
-# without its null-date row.
+# The per-day figures of the batch report without its null-date row.
 STREAM_DAILY_CHECKINS_SQL = """
 SELECT CAST(timestamp AS DATE) AS date, count(DISTINCT student_id)::BIGINT AS unique_students,
        count(*)::BIGINT AS total_checkins

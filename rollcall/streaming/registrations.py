@@ -19,7 +19,8 @@ from rollcall.plans.rules.registrations import (OUTCOME_COLUMNS, REGISTER_BODY,
 from rollcall.schemas import SCHEMAS
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
-from rollcall.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from rollcall.streaming.common import (MAX_FILES, read_batches, run_to_end, snapshot_dir, stream_table,
+                                       write_batch)
 
 
 def admitted_rows(outcomes: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def admitted_rows(outcomes: DataFrame) -> DataFrame:
     ).select(*SCHEMAS["event_participants"].names)
 
 
-def stream_registrations(t: Tables, root: str, out_dir: str, max_files: int = 1) -> DataFrame:
+def stream_registrations(t: Tables, root: str, out_dir: str, max_files: int = MAX_FILES) -> DataFrame:
     """Runs the stream over everything available, ``max_files`` files at a time,
     and returns one outcome per request."""
     spark = t.spark
@@ -52,7 +53,7 @@ def stream_registrations(t: Tables, root: str, out_dir: str, max_files: int = 1)
         empty = load_commands(t.request_log.limit(0), "event_register", REGISTER_BODY)
         decisions = decide_registrations(t, empty)
     publish(spark, "stream_registrations", {
-        "event_participants": t.event_participants.unionByName(admitted_rows(decisions))}, f"{out_dir}/snapshot")
+        "event_participants": t.event_participants.unionByName(admitted_rows(decisions))}, snapshot_dir(out_dir))
     return decisions.select(*OUTCOME_COLUMNS)
 
 

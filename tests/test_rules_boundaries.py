@@ -9,7 +9,7 @@ from builders import by_key, command, day, tables, ts, upload
 from rollcall.functions.payloads import screen_reason
 from rollcall.operators.files import email_folder
 from rollcall.plans import checkins, quality, urls
-from rollcall.plans.rules import account_requests, deletes, registrations, scans
+from rollcall.plans.rules import account_requests, deletes, duty_requests, registrations, scans
 from pyspark.sql import functions as F
 
 EVENT = {"id": "e1", "name": "Expo", "event_date": day("2024-01-10"), "event_time": "10:00",
@@ -183,3 +183,36 @@ def test_photo_payload_and_upload_policy(spark):
     assert doc.first()[0] is None and cert.first()[0] == "bad_type"
     folder = spark.createDataFrame([("a.b@example.test",)], "e string").select(email_folder(F.col("e")))
     assert folder.first()[0] == "a_b_at_example_test"
+
+
+DUTY = {"id": "r1", "student_id": "s1", "college_name": "Far", "start_date": day("2024-03-10"),
+        "start_time": "09:00:00", "end_date": day("2024-03-11"), "end_time": "17:00:00",
+        "reason": "x", "status": "pending"}
+
+
+def test_duty_edits_never_store_nulls(spark):
+    patches = [{"start_date": "soon", "college_name": None}, {"end_time": "late", "reason": "y"},
+               {"start_date": "2024-03-09", "end_date": "2024-03-12", "start_time": None}]
+    cmds = [command(i, "duty_update", f"2024-01-10 10:0{i}:00", "u1", {"id": "r1", "patch": p})
+            for i, p in enumerate(patches, 1)]
+    t = tables(spark, request_log=cmds, on_duty_requests=[DUTY], students=[STUDENT])
+    outcomes, requests = duty_requests.duty_request_edits(t)
+    assert outcomes.where("accepted").count() == 3
+    row = requests.first()
+    assert (row["college_name"], row["reason"]) == ("Far", "y")
+    assert (row["start_date"], row["end_date"]) == (day("2024-03-09"), day("2024-03-12"))
+    assert (row["start_time"], row["end_time"]) == ("09:00:00", "17:00:00")
+
+
+def test_duty_request_of_an_unknown_account(spark):
+    body = {"college_name": "Far", "start_date": "2024-03-10", "start_time": "09:00", "end_date": "2024-03-11",
+            "end_time": "17:00", "reason": "x"}
+    cmds = [command(i, "duty_request", f"2024-01-10 10:0{i}:00", user, body)
+            for i, user in enumerate([None, "nobody", "u2", "u1"], 1)]
+    t = tables(spark, request_log=cmds, on_duty_requests=[], students=[STUDENT],
+               users=[{"id": "u2", "email": "ben@x.test", "role": "student"}])
+    outcomes, students, _, _ = duty_requests.duty_request_intake(t)
+    got = by_key(outcomes, "cmd_id")
+    assert [got[i]["reason"] for i in (1, 2, 3, 4)] == ["user_not_found", "user_not_found", None, None]
+    assert [got[i]["created_profile"] for i in (1, 2, 3, 4)] == [False, False, True, False]
+    assert sorted(r["name"] for r in students.collect()) == ["Asha", "ben"]

@@ -1,6 +1,7 @@
 """Streams against their batch twins, with the input split into several
 files read one per micro-batch, and with a stop and restart half way."""
 
+import glob
 import os
 import tempfile
 import time
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from builders import data_root
+from builders import command, data_root, day, tables, ts
 from rollcall.plans import checkins as batch_checkins
 from rollcall.plans.rules import registrations, scans
 from rollcall.sources.tables import Tables, table_path
@@ -54,7 +55,7 @@ def test_split_copy_reads_like_the_original(spark, split_root):
 def test_stream_checkins_equals_batch(spark, split_root):
     t = Tables.from_path(spark, split_root)
     out = tempfile.mkdtemp(prefix="rollcall-out-")
-    got = checkins.stream_checkins(t, split_root, out)
+    got = checkins.stream_checkins(t, split_root, out, max_files=1)
     want = scans.qr_checkins(t)[0]
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -64,7 +65,7 @@ def test_stream_checkins_survives_restart(spark, split_root):
     out = tempfile.mkdtemp(prefix="rollcall-out-")
     stream = (spark.readStream.schema(t.request_log.schema).option("maxFilesPerTrigger", 1)
               .parquet(table_path(split_root, "request_log"))
-              .where(F.col("kind") == "qr_checkin").dropDuplicates(["cmd_id"]))
+              .where(F.col("kind") == "qr_checkin"))
     writer = stream.writeStream.foreachBatch(checkins.checkin_batch_writer(t, out)).option(
         "checkpointLocation", f"{out}/checkpoint")
     first = writer.trigger(processingTime="1 second").start()
@@ -73,44 +74,57 @@ def test_stream_checkins_survives_restart(spark, split_root):
         time.sleep(0.2)
     first.stop()
     assert first.recentProgress, "the first run processed no batch"
-    got = checkins.stream_checkins(t, split_root, out)
+    got = checkins.stream_checkins(t, split_root, out, max_files=1)
     want = scans.qr_checkins(t)[0]
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_stream_daily_equals_batch(spark, split_root):
     out = tempfile.mkdtemp(prefix="rollcall-out-")
-    got = daily.stream_daily_checkins(spark, split_root, out, delay="7 days")
+    got = daily.stream_daily_checkins(spark, split_root, out, max_files=1)
     want = batch_checkins.daily_checkins(Tables.from_path(spark, split_root)).where("date is not null")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    emitted = spark.read.parquet(f"{out}/closed_days")
-    # days closed by the watermark were emitted by the stream, each once
-    assert 0 < emitted.count() < want.count()
-    assert emitted.groupBy("date").count().where("count > 1").count() == 0
-
-
-def test_stream_daily_small_delay_never_exceeds_batch(spark, split_root):
-    out = tempfile.mkdtemp(prefix="rollcall-out-")
-    got = daily.stream_daily_checkins(spark, split_root, out, delay="1 minute")
-    want = batch_checkins.daily_checkins(Tables.from_path(spark, split_root)).where("date is not null")
-    joined = got.alias("s").join(want.alias("b"), "date").where(
-        (F.col("s.unique_students") > F.col("b.unique_students"))
-        | (F.col("s.total_checkins") > F.col("b.total_checkins")))
-    assert joined.count() == 0
+    assert spark.read.parquet(f"{out}/day_counts").select("batch_id").distinct().count() == PARTS
+    again = daily.stream_daily_checkins(spark, split_root, out, max_files=1)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
 def test_stream_duty_equals_batch(spark, split_root):
     t = Tables.from_path(spark, split_root)
     out = tempfile.mkdtemp(prefix="rollcall-out-")
-    got = duty.stream_duty_checkins(t, split_root, out)
-    want = scans.duty_checkins(t)[0]
+    got = duty.stream_duty_checkins(t, split_root, out, max_files=1)
+    want, _, selfies = scans.duty_checkins(t)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    stored = spark.read.parquet(*glob.glob(f"{out}/snapshot-*/attachments")).select("cmd_id", "name", "content")
+    selfies = selfies.select("cmd_id", "name", "content")
+    assert stored.count() > 0
+    assert stored.exceptAll(selfies).count() == 0 and selfies.exceptAll(stored).count() == 0
 
 
 def test_stream_registrations_equals_arrival_order_batch(spark, split_root):
     t = Tables.from_path(spark, split_root)
     out = tempfile.mkdtemp(prefix="rollcall-out-")
-    got = stream_reg.stream_registrations(t, split_root, out)
+    got = stream_reg.stream_registrations(t, split_root, out, max_files=1)
     want = registrations.decide_registrations(t, time_col="received_at").select(
         *registrations.OUTCOME_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_registrations_that_arrive_days_late_are_decided(spark):
+    """Five files; the requests of the last two were made days before the others."""
+    made = ["2024-01-08", "2024-01-08", "2024-01-09", "2024-01-05", "2024-01-05"]
+    log = [dict(command(i, "event_register", f"{at} 09:0{i}:00", f"u{i}", {"event_id": "e1"}),
+                received_at=ts(f"2024-01-10 09:0{i}:00")) for i, at in enumerate(made, 1)]
+    t = tables(spark, request_log=log, event_participants=[],
+               campus_events=[{"id": "e1", "name": "Expo", "event_date": day("2024-02-01"), "event_time": "10:00",
+                               "status": "Active", "max_participants": 4}],
+               students=[{"id": f"s{i}", "user_id": f"u{i}", "status": "approved"} for i in range(1, 6)])
+    root, out = tempfile.mkdtemp(prefix="rollcall-late-"), tempfile.mkdtemp(prefix="rollcall-out-")
+    for i in range(1, 6):
+        t.request_log.where(F.col("cmd_id") == i).coalesce(1).write.mode("append").parquet(
+            table_path(root, "request_log"))
+        if i in (3, 5):  # the second run goes on from the first one's checkpoint
+            got = stream_reg.stream_registrations(t, root, out, max_files=1)
+    want = registrations.decide_registrations(t, time_col="received_at").select(*registrations.OUTCOME_COLUMNS)
+    assert got.count() == 5 and got.where("accepted").count() == 4
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
