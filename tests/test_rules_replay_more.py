@@ -54,6 +54,7 @@ def test_duty_intake_matches_sequential_replay(t):
     students = pdf(t.students)
     by_user = smallest_profile(students)
     status = dict(zip(students["id"], students["status"]))
+    accounts = set(pdf(t.users)["id"])
     fields = ["college_name", "start_date", "start_time", "end_date", "end_time", "reason"]
     expected = {}
     for c in commands(t, "duty_request").itertuples():
@@ -68,8 +69,8 @@ def test_duty_intake_matches_sequential_replay(t):
             expected[c.cmd_id] = ("missing_fields", False)
             continue
         created = False
-        if c.user_id is None:
-            expected[c.cmd_id] = ("not_approved", False)
+        if c.user_id not in by_user and c.user_id not in accounts:
+            expected[c.cmd_id] = ("user_not_found", False)
             continue
         if c.user_id not in by_user:
             by_user[c.user_id] = f"new-{c.user_id}"
