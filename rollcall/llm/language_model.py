@@ -1,84 +1,87 @@
 """Text quality by perplexity under a Kneser-Ney model of trusted text.
 
-All trusted text is counted into character n-grams, which the cluster holds
-sharded by n-gram.  Joins of each order with the order below (on the n-gram's
-suffix) and with its contexts (on its prefix) give interpolated modified
-Kneser-Ney probabilities.  As characters are folded into a small alphabet, the
-finished model has a fixed greatest size and every task gets a copy, so that
-scoring a text needs no shuffle of its n-grams.  A text is kept if its
-perplexity is within the usual range of trusted text in its language.
+All trusted text is counted into n-grams of its characters as they are, so that
+scripts, capitals, digits and signs stay apart and n-grams run on from word to
+word.  Counts and probabilities grow with the text and stay sharded by n-gram.
+Joins of each order with the order below (on the n-gram's suffix) and with its
+contexts (on its prefix) give interpolated modified Kneser-Ney probabilities of
+all n-grams in the documents.  Documents meet them in blocks: a block asks once
+for each n-gram that its texts hold, and so receives those only.  A text is kept
+if its perplexity is within the usual range of trusted text in its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.common import rows_of, small_side, staged, with_library
 
-#: Longest n-gram, and size of the folded alphabet.
-ORDER, SYMBOLS = 4, 64
+#: Characters of the longest n-gram, and what stands before a text's start.
+ORDER, START = 5, "\0"
 #: Quantile of trusted texts' bits in a language that a text may reach, and the
 #: room above it: so many bits over the square root of its characters, as the
 #: mean of a short text varies more.
 QUANTILE, ROOM = 0.99, 6.0
-BLOCK_CHARS = 1 << 20
-
-_PLAIN = "abcdefghijklmnopqrstuvwxyz .,\n"
-
-
-@cache
-def _alphabet() -> np.ndarray:
-    """Code point -> symbol: plain characters have their own, other letters
-    share 24 by code point, and capitals, digits, spaces and signs one each."""
-    table = np.zeros(0x110000, np.uint8)
-    for code in range(0x110000):
-        char = chr(code)
-        if char.isupper():
-            table[code] = 61
-        elif char.isalpha():
-            table[code] = 32 + code % 24
-        elif char.isdigit():
-            table[code] = 62
-        else:
-            table[code] = 63 if char.isspace() else 60
-    for i, char in enumerate(_PLAIN):
-        table[ord(char)] = 1 + i
-    return table
-
-
-def gram_codes(text: str) -> Iterator[np.ndarray]:
-    """The text's n-grams of ORDER symbols as numbers, by blocks; the first
-    symbols have the text's start (symbol 0) before them."""
-    before = np.zeros(ORDER - 1, np.uint8)
-    for start in range(0, len(text), BLOCK_CHARS):
-        block = text[start:start + BLOCK_CHARS].encode("utf-32-le")
-        symbols = np.concatenate([before, _alphabet()[np.frombuffer(block, np.uint32)]])
-        codes = np.zeros(len(symbols) - ORDER + 1, np.int32)
-        for i in range(ORDER):
-            codes = codes * SYMBOLS + symbols[i:len(codes) + i]
-        yield codes
-        before = symbols[len(symbols) - ORDER + 1:]
+#: Characters that are worked on at once, and about as many as a block has.
+PIECE_CHARS, BLOCK_CHARS = 1 << 20, 1 << 25
+
+
+def pieces(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """Lists of (position in ``texts``, piece) with a bounded number of characters.
+    A piece begins with the ORDER - 1 characters before it."""
+    held, size = [], 0
+    for row, text in enumerate(texts):
+        padded = START * (ORDER - 1) + (text or "")
+        for at in range(0, len(padded) - ORDER + 1, PIECE_CHARS):
+            held.append((row, padded[at:at + PIECE_CHARS + ORDER - 1]))
+            size += len(held[-1][1])
+            if size >= PIECE_CHARS:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def piece_grams(held: list[tuple[int, str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct n-grams of some pieces; then for every character which of
+    them ends there, and the position of its text."""
+    joined = "".join(piece for _, piece in held)
+    symbols, alphabet = pd.factorize(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+    symbols = symbols.astype(np.int64)
+    last, base = len(symbols) - ORDER + 1, len(alphabet)
+    codes, bound = symbols[:last], base
+    for i in range(1, ORDER):
+        if bound * base >= 1 << 63:  # a large alphabet: number the codes anew
+            codes, found = pd.factorize(codes)
+            bound = len(found)
+        codes, bound = codes * base + symbols[i:last + i], bound * base
+    sizes = np.array([len(piece) for _, piece in held])
+    inside = np.ones(last, bool)  # n-grams that don't run into the next piece
+    for i in range(1, ORDER):
+        inside[np.cumsum(sizes)[:-1] - i] = False
+    places = np.flatnonzero(inside)
+    ids, found = pd.factorize(codes[places])
+    at = np.zeros(len(found), np.int64)
+    at[ids] = places
+    return [joined[i:i + ORDER] for i in at.tolist()], ids, np.repeat([row for row, _ in held], sizes - ORDER + 1)
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over every whole text; each task sums before the shuffle."""
+    """(gram, n) over every whole text, summed in each task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS ** ORDER, np.int32)
-        for rows in rows_of(batches):
-            for r in rows:
-                for codes in gram_codes(r["text"] or ""):
-                    np.add.at(counts, codes, 1)
-        grams = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[grams].astype(np.int64))], ["gram", "n"])
-
-    return texts.select("text").transform(with_library).mapInArrow(run, "gram long, n long").groupBy("gram").agg(
+        for batch in batches:
+            for held in pieces(batch.column("text").to_pylist()):
+                grams, ids, _ = piece_grams(held)
+                yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(np.bincount(ids))], ["gram", "n"])
+
+    return texts.select("text").transform(with_library).mapInArrow(run, "gram string, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
 
 
@@ -96,58 +99,87 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), i - 0.05) for i, d in zip((1, 2, 3), raw)]
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Bits of every possible n-gram's last symbol, given those before it."""
-    counts = {ORDER: staged(count_grams(trusted), "gram-counts")}
-    for size in range(ORDER - 1, 0, -1):  # lower orders count the symbols seen before
-        counts[size] = staged(
-            counts[size + 1].groupBy((F.col("gram") % SYMBOLS ** size).alias("gram"))
-            .agg(F.count("*").alias("n")), "gram-counts")
-    table = np.full(1, 1 / SYMBOLS, np.float32)
-    lower = None
+def gram_bits(trusted: DataFrame, asked: DataFrame) -> DataFrame:
+    """(gram, bits) of every n-gram in ``asked`` (``gram``, distinct): the bits of
+    its last character after those before it, by the texts of ``trusted``."""
+    counts, wanted = {ORDER: staged(count_grams(trusted), "gram-counts")}, {ORDER: asked}
+    for size in range(ORDER - 1, 0, -1):  # lower orders count the characters seen before
+        suffix = F.substring("gram", 2, size).alias("gram")
+        counts[size] = staged(counts[size + 1].groupBy(suffix).agg(F.count("*").alias("n")), "gram-counts")
+        wanted[size] = staged(wanted[size + 1].select(suffix).distinct(), "grams-asked")
+    # Below the single characters, all that occur are equally likely.
+    lower = F.lit(1.0 / max(wanted[1].count(), 1))
+    found = None
     for size in range(1, ORDER + 1):
         steps = _discounts(counts[size])
-        grams = counts[size].withColumn("context", F.expr(f"gram div {SYMBOLS}"))
-        contexts = grams.groupBy("context").agg(
+        context = F.substring("gram", 1, size - 1).alias("context")
+        contexts = counts[size].groupBy(context).agg(
             F.sum("n").alias("total"), (F.sum(_discount(F.col("n"), steps)) / F.sum("n")).alias("rest"))
-        seen = grams.join(contexts, "context")
-        own = (F.col("n") - _discount(F.col("n"), steps)) / F.col("total")
-        if lower is None:
-            seen = seen.withColumn("p", own + F.col("rest") / SYMBOLS)
-        else:
-            seen = seen.withColumn("suffix", F.col("gram") % SYMBOLS ** (size - 1)).join(
-                lower, "suffix").withColumn("p", own + F.col("rest") * F.col("p_lower"))
-        seen = staged(seen.select("gram", "context", "rest", "p"), "gram-probabilities")
-        lower = seen.select(F.col("gram").alias("suffix"), F.col("p").alias("p_lower"))
-        # Unseen n-grams have their context's rest of the order below.
-        found = seen.toArrow()
-        rest = np.ones(SYMBOLS ** (size - 1), np.float32)
-        rest[found.column("context").to_numpy()] = found.column("rest").to_numpy()
-        table = np.tile(table, SYMBOLS)
-        table *= np.repeat(rest, SYMBOLS)
-        table[found.column("gram").to_numpy()] = found.column("p").to_numpy()
-    return (-np.log2(table)).astype(np.float16)
-
-
-def score_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_chars`` and mean ``bits`` a character of every
-    row's whole text (null for a text without characters)."""
-    held = docs.sparkSession.sparkContext.broadcast(bits)
+        rows = wanted[size].select("gram", context, F.substring("gram", 2, size - 1).alias("suffix"))
+        rows = rows.join(counts[size], "gram", "left").join(contexts, "context", "left")
+        if found is not None:
+            rows, lower = rows.join(found.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix"), F.col("lower")
+        own = F.coalesce((F.col("n") - _discount(F.col("n"), steps)) / F.col("total"), F.lit(0.0))
+        found = staged(rows.select("gram", (own + F.coalesce("rest", F.lit(1.0)) * lower).alias("p")), "gram-probabilities")
+    return found.select("gram", (-F.log2("p")).alias("bits"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in rows_of(batches):
-            sums = [sum(float(held.value[codes].sum(dtype=np.float64)) for codes in gram_codes(r["text"] or ""))
-                    for r in rows]
-            sizes = [len(r["text"] or "") for r in rows]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r["doc_id"] for r in rows], pa.int64()),
-                 pa.array([r["lang"] for r in rows], pa.string()),
-                 pa.array(sizes, pa.int64()),
-                 pa.array([s / n if n else None for s, n in zip(sums, sizes)], pa.float64())],
-                ["doc_id", "lang", "n_chars", "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "lang", "text")
-    return rows.transform(with_library).mapInArrow(run, "doc_id long, lang string, n_chars long, bits double")
+def _blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``text`` and ``block``: rows read together share a few
+    blocks, so that a task meets few of them."""
+    part = F.xxhash64(F.input_file_name(), F.input_file_block_start())
+    rows = docs.select(F.col("doc_id").cast("long"), "lang", "text", part.alias("part"))
+    largest = rows.groupBy("part").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n")).first()[0] or 0
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-largest // BLOCK_CHARS) or 1))
+    return rows.select("doc_id", "lang", "text", F.xxhash64("part", turn).alias("block"))
+
+
+def _asked(texts: DataFrame) -> DataFrame:
+    """(block, gram): the n-grams in each block's texts, once from each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, set[str]] = {}
+        for batch in batches:
+            of_block: dict[int, list[str | None]] = {}
+            for rows in rows_of([batch]):
+                for r in rows:
+                    of_block.setdefault(r["block"], []).append(r["text"])
+            for block, texts in of_block.items():
+                for held in pieces(texts):
+                    new = set(piece_grams(held)[0]) - known.setdefault(block, set())
+                    known[block] |= new
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block] * len(new), pa.int64()), pa.array(list(new), pa.string())], ["block", "gram"])
+
+    return texts.select("block", "text").transform(with_library).mapInArrow(run, "block long, gram string")
+
+
+def score_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_chars`` and mean ``bits`` a character of every
+    row's whole text (null for a text without characters), by the texts of
+    ``trusted``."""
+    texts = _blocks(docs)
+    asked = staged(_asked(texts), "block-grams")
+    bits = gram_bits(trusted, staged(asked.select("gram").distinct(), "grams-asked"))
+
+    def run(rows: pa.Table, values: pa.Table) -> pa.Table:
+        known = dict(zip(values.column("gram").to_pylist(), values.column("bits").to_pylist()))
+        sums, sizes = [], []
+        for batch in rows.to_batches(max_chunksize=512):
+            texts = batch.column("text").to_pylist()
+            total = np.zeros(len(texts))
+            for held in pieces(texts):
+                grams, ids, at = piece_grams(held)
+                total += np.bincount(at, np.array([known[g] for g in grams])[ids], len(texts))
+            sums.extend(total.tolist())
+            sizes.extend(len(t or "") for t in texts)
+        return pa.table({
+            "doc_id": rows.column("doc_id"), "lang": rows.column("lang"), "n_chars": pa.array(sizes, pa.int64()),
+            "bits": pa.array([s / n if n else None for s, n in zip(sums, sizes)], pa.float64())})
+
+    values = asked.join(bits, "gram").select("block", "gram", "bits")
+    return texts.transform(with_library).groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
+        run, "doc_id long, lang string, n_chars long, bits double")
 
 
 def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,7 +195,7 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = staged(
         labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct(), "trusted")
     good = docs.select("doc_id", "text").join(small_side(trusted), "doc_id")
-    scores = staged(score_texts(docs, train(good)), "text-bits")
+    scores = staged(score_texts(docs, good), "text-bits")
     known = scores.join(small_side(trusted), "doc_id").where("bits IS NOT NULL")
     highest = F.percentile_approx("bits", QUANTILE)
     by_lang = staged(known.groupBy(F.col("lang").alias("of_lang")).agg(highest.alias("own")), "bit-limits")

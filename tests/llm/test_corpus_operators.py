@@ -135,6 +135,19 @@ def test_perplexity_tells_junk(spark, docs):
     assert all(kept[i] for i in range(80)) and not kept[200] and not kept[100] and not kept[101]
 
 
+def test_perplexity_tells_scripts_and_word_order(spark):
+    # Texts made up for this test: 201 has its letters moved to another script, 202 its words in random order.
+    greek = "το σπιτι στο ποταμι ηταν παλιο και οι ανθρωποι ελεγαν ιστοριες για τη βροχη "
+    moved = "".join(chr(ord(c) + 960) if c.isalpha() else c for c in greek)
+    line = "we go to an old inn by the sea if it is hot or we sit in on a day so wet "
+    turned = " ".join(random.Random(4).sample(line.split() * 20, 20 * len(line.split())))
+    rows = [(i, greek * 20 if i % 2 else line * 20, "xx") for i in range(40)] + [(201, moved * 20, "xx"), (202, turned, "xx")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = df.where("doc_id < 40").select("doc_id", F.lit(1).alias("quality"))
+    kept = {r["doc_id"]: r["kept"] for r in language_model.judge_texts(df, labels).collect()}
+    assert all(kept[i] for i in range(40)) and not kept[201] and not kept[202]
+
+
 def test_toxic_chain_on_unseen_texts(spark):
     rows = [(i, prose(EN, 40, i) + (" grumbleworth snarkle" if i % 3 == 0 else ""), i % 2, int(i % 3 == 0))
             for i in range(300)]
