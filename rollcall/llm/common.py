@@ -47,11 +47,11 @@ def labelled_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` distinct texts of each label (all, if fewer).
 
     ``df`` has the columns ``text`` and ``label``.  Texts are chosen by a hash
-    of their content at a rate set by the label's row count, and copies count
-    once, so the sample stays bounded however often a text is repeated.
+    of their content at a rate set by the label's distinct texts, so copies
+    neither swell the sample nor crowd their label out of it.
     """
     known = df.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    rates = known.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias("rate"))
+    rates = known.groupBy(label).agg((F.lit(float(per_label)) / F.count_distinct(F.xxhash64("text"))).alias("rate"))
     chosen = known.join(F.broadcast(rates), label).where(share("text") < F.col("rate"))
     return chosen.groupBy(label, F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
 
