@@ -88,10 +88,18 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _limit(sketch: str, least: float) -> Column:
-    """Highest usual value by a sketch: some quartile ranges above the upper one."""
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    return high + F.greatest(F.lit(FENCE) * (high - low), F.lit(least))
+def _limit(sketch: str, whole: str, least: float) -> Column:
+    """Highest usual value by a sketch: some quartile ranges above the upper one.
+
+    Where over a quarter of a group is junk, its upper quartile is junk too.  So
+    the limit is at most the group's median and as much as the lower half of the
+    whole language (sketch ``whole``) allows: neither moves much until half is junk.
+    """
+    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+    whole_low, whole_middle = (F.kll_sketch_get_quantile_double(whole, F.lit(q)) for q in (0.25, 0.5))
+    # As far from the median as the fence, if the halves are alike.
+    room = F.greatest(F.lit(2 * FENCE + 1) * (whole_middle - whole_low), F.lit(least))
+    return F.least(high + F.greatest(F.lit(FENCE) * (high - low), F.lit(least)), middle + room)
 
 
 def group_limits(measures: DataFrame) -> DataFrame:
@@ -103,7 +111,8 @@ def group_limits(measures: DataFrame) -> DataFrame:
         *(F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in MEASURES))
     return groups.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        *(F.when(F.col("n") >= GROUP_ROWS, _limit(m, least)).otherwise(_limit(f"whole_{m}", least))
+        *(F.when(F.col("n") >= GROUP_ROWS, _limit(m, f"whole_{m}", least))
+            .otherwise(_limit(f"whole_{m}", f"whole_{m}", least))
           .alias(f"{m}_limit") for m, least in MEASURES.items()))
 
 
