@@ -25,8 +25,6 @@ SHARPNESS = 4.0
 #: Steps at most, and the relative miss of the targets, or gain by a step, at
 #: which they end.
 STEPS, CLOSE = 40, 1e-4
-#: Highest rate: more repeats of a document teach a model little.
-MOST = 4.0
 #: Target share of tokens by domain.
 TARGETS = {"clean": 0.97, "junk": 0.02, "toxic": 0.01}
 
@@ -105,8 +103,8 @@ def fit_rates(texts: DataFrame, targets: list[float]) -> Column:
 
     The domain with the largest target keeps its tokens, and the others are fitted
     to it.  Each step moves every rate against its domains' misses, scaled by the
-    domains' overlap, and cuts it off at zero and at MOST.  A domain that is too
-    rare even so stays below its target.
+    domains' overlap, and cuts it off at zero.  Rates have no upper bound, so that
+    the documents of a rare domain are repeated until it meets its target.
     """
     size = range(len(targets))
     tokens = F.col("n_tokens").cast("double") * F.col("copies")
@@ -128,8 +126,8 @@ def fit_rates(texts: DataFrame, targets: list[float]) -> Column:
         value = F.lit(1.0)
         if steps:
             moves = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-            value = F.aggregate(moves, F.lit(1.0), lambda r, move: F.least(F.lit(MOST), F.greatest(
-                F.lit(0.0), r - sum((F.get("p", F.lit(i)) * F.get(move, F.lit(i)) for i in size), F.lit(0.0)))))
+            value = F.aggregate(moves, F.lit(1.0), lambda r, move: F.greatest(
+                F.lit(0.0), r - sum((F.get("p", F.lit(i)) * F.get(move, F.lit(i)) for i in size), F.lit(0.0))))
         return value
 
     miss, before = now - goal, np.inf
