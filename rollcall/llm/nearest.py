@@ -49,18 +49,20 @@ class Forest:
             out[:, t] = at - nodes
         return out
 
-    def opened(self, query: np.ndarray, amount: float) -> np.ndarray:
+    def opened(self, query: np.ndarray, amount: float, enough: float = 0.0) -> np.ndarray:
         """Which leaves (tree, leaf) the query opens, nearest branches first,
-        until they hold ``amount`` times the number of vectors."""
+        until they hold ``amount`` times the number of vectors, and those of one
+        tree, which are distinct, the share ``enough`` of all vectors."""
         trees, nodes, _ = self.planes.shape
         sides = self.planes @ query - self.cuts
-        found = np.zeros(self.shares.shape, bool)
+        found, met = np.zeros(self.shares.shape, bool), np.zeros(trees)
         queue = [(0.0, t, 0) for t in range(trees)]
-        while queue and amount > 0:
+        while queue and (amount > 0 or met.max() < enough):
             far, t, node = heapq.heappop(queue)
             if node >= nodes:
                 found[t, node - nodes] = True
                 amount -= self.shares[t, node - nodes]
+                met[t] += self.shares[t, node - nodes]
                 continue
             side = sides[t, node]
             heapq.heappush(queue, (far, t, 2 * node + 1 + int(side > 0)))
@@ -81,8 +83,10 @@ def plant(sample: np.ndarray, depth: int, trees: int = TREES, seed: int = 7) ->
             along = sample[inside] @ planes[t, node]
             cuts[t, node] = np.median(along) if len(along) else 0.0
             at[inside] = 2 * node + 1 + (along > cuts[t, node])
-        shares[t] = np.bincount(at - (2 ** depth - 1), minlength=2 ** depth) / max(len(sample), 1)
-    return Forest(planes, cuts, shares)
+    forest = Forest(planes, cuts, shares)
+    for t, leaves in enumerate(forest.leaves(sample).T):
+        shares[t] = np.bincount(leaves, minlength=2 ** depth) / max(len(sample), 1)
+    return forest
 
 
 def _matrix(vectors: pa.Array | pd.Series) -> np.ndarray:
@@ -134,7 +138,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = [np.packbits(held.value.opened(v, OPENED)).tobytes()
+            opened = [np.packbits(held.value.opened(v, OPENED, (k + 1) / count)).tobytes()
                       for v in _matrix(batch.column("vector").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(opened, pa.binary())], [*batch.schema.names, "opened"])
