@@ -20,7 +20,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
-#: Rows from which a group of language and source sets its own thresholds.
+#: Rows from which a group of language and source sets its thresholds alone; the
+#: fewer it has, the more the whole language's count.
 GROUP_ROWS = 200
 #: Measure -> least distance above the group's upper quartile that can fail.
 MEASURES = {"symbol_share": 0.05, "word_length": 6.0, "line_copies": 0.3}
@@ -109,10 +110,10 @@ def group_limits(measures: DataFrame) -> DataFrame:
     groups = staged(groups, "measure-sketches")
     whole = groups.groupBy(F.col("lang").alias("whole_lang")).agg(
         *(F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in MEASURES))
+    own = F.least(F.lit(1.0), F.col("n") / GROUP_ROWS)
     return groups.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        *(F.when(F.col("n") >= GROUP_ROWS, _limit(m, f"whole_{m}", least))
-            .otherwise(_limit(f"whole_{m}", f"whole_{m}", least))
+        *((own * _limit(m, f"whole_{m}", least) + (1 - own) * _limit(f"whole_{m}", f"whole_{m}", least))
           .alias(f"{m}_limit") for m, least in MEASURES.items()))
 
 

@@ -18,3 +18,11 @@ def test_a_source_of_one_third_junk_does_not_pass_it(spark):
     rows += [(i, text(i, 3 if i % 3 == 0 else 0), "de", "only") for i in range(1500, 2100)]
     kept = {r["doc_id"]: r["kept"] for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, DOC)).collect()}
     assert all(kept[i] == ("#" not in t) for i, t, *_ in rows)
+
+
+def test_limits_change_little_with_one_more_row(spark):
+    rows = [("en", source, 0.3, 5.0, 0.0) for source, n in (("less", 199), ("more", 200)) for _ in range(n)]
+    rows += [("en", "plain", 0.0, 5.0, 0.0)] * 2000
+    df = spark.createDataFrame(rows, "lang string, source string, symbol_share double, word_length double, line_copies double")
+    limits = {r["of_source"]: r["symbol_share_limit"] for r in quality_rules.group_limits(df).collect()}
+    assert abs(limits["less"] - limits["more"]) < 0.01 and limits["more"] > 0.3
