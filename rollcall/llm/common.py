@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +63,16 @@ def rows_of(batches: Iterator[pa.RecordBatch], step: int = 128) -> Iterator[list
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step).to_pylist()
+
+
+def slices_of(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut into runs of rows with about ``size`` bytes of text, to bound
+    memory; a longer text stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + size, "right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop
