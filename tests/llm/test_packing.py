@@ -14,7 +14,7 @@ def test_encoder_equals_the_tokenizer():
     known, encoder = Tokenizer.from_str(text), packing.WordEncoder(text)
     known.encode_special_tokens = True
     pick = random.Random(1)
-    parts = ["the", " ", "  ", "\n", "\t", "\x01", "\x1c", "don't", "'s", "IT'S", "É", "é", "J̌", "ΑΣ", "İ", "漢字", "12", "!!", "a..b",
+    parts = ["the", " ", "  ", "\n", "\t", "\x01", "\x1c", "don't", "'s", "IT'S", "É", "é", "J̌", "ΑΣ", "İ", "漢字", "12", "!!", "a..b", ", ", ". ", "_", "½",
              "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>", "🙂", "Straße"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(1500)] + ["", "word Word " * 200_000]
     for t in texts:
