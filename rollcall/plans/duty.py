@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.common import contains_pattern, given
+from rollcall.functions.payloads import start_timestamp
 from rollcall.plans.defaults import DEFAULT_AS_OF
 from rollcall.sources.tables import Tables
 
@@ -178,3 +179,29 @@ LEFT JOIN on_duty_attendance d
 WHERE r.status = 'approved'
 GROUP BY r.id, r.student_id, r.start_date, r.end_date
 """
+
+
+def duty_event_clashes(t: Tables) -> DataFrame:
+    """Check-ins at campus events while the student was on approved leave elsewhere.
+
+    One row per approved request and check-in log in its span, both ends included.
+    Requests and logs meet by student and day, so that a student with many rows is
+    shared by many tasks; spans are first cut to the days that have logs at all.
+    """
+    logs = t.attendance_logs.where("timestamp IS NOT NULL").select(
+        F.col("id").alias("log_id"), "student_id", "event_id", "timestamp", F.to_date("timestamp").alias("day"))
+    first, last = logs.agg(F.min("day"), F.max("day")).first()
+    starts = start_timestamp(F.col("start_date"), F.col("start_time"))
+    ends = start_timestamp(F.col("end_date"), F.col("end_time"))
+    days = F.sequence(F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last)))
+    spans = t.on_duty_requests.where("status = 'approved'").select(
+        F.col("id").alias("request_id"), "student_id", "college_name", "start_date", "end_date",
+        starts.alias("starts_at"), ends.alias("ends_at"),
+    ).where((F.col("starts_at") <= F.col("ends_at")) & (F.col("end_date") >= F.lit(first)) & (F.col("start_date") <= F.lit(last)))
+    return spans.withColumn("day", F.explode(days)).join(logs, ["student_id", "day"]).where(
+        F.col("timestamp").between(F.col("starts_at"), F.col("ends_at"))).select(
+        "request_id", "log_id", "student_id", "event_id", "college_name", "timestamp")
+
+
+def duty_event_clashes_job(spark: SparkSession, root: str) -> DataFrame:
+    return duty_event_clashes(Tables.from_path(spark, root))

@@ -30,10 +30,8 @@ def _violation(table: str, rule: str, column: str, value: F.Column) -> F.Column:
     ).alias("v")
 
 
-def _row_rules(t: Tables, table: str) -> DataFrame:
-    """Not-null, allowed-value and length violations of one table, found in
-    one pass: each row builds its list of failed rules, which is exploded."""
-    df = t.get(table)
+def row_checks(table: str) -> list[F.Column]:
+    """Per not-null, allowed-value and length rule of a table: the violation, or null."""
     checks = []
     for col in NOT_NULL.get(table, []):
         checks.append(F.when(F.col(col).isNull(), _violation(table, "not_null", col, F.lit(None))))
@@ -43,8 +41,15 @@ def _row_rules(t: Tables, table: str) -> DataFrame:
     for col, limit in MAX_LENGTH.get(table, {}).items():
         bad = F.length(F.col(col)) > limit
         checks.append(F.when(bad, _violation(table, "max_length", col, F.length(F.col(col)))))
-    found = df.select(F.col("id").alias("row_id"),
-                      F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("vs"))
+    return checks
+
+
+def _row_rules(t: Tables, table: str) -> DataFrame:
+    """Not-null, allowed-value and length violations of one table, found in
+    one pass: each row builds its list of failed rules, which is exploded."""
+    found = t.get(table).select(
+        F.col("id").alias("row_id"),
+        F.filter(F.array(*row_checks(table)), lambda x: x.isNotNull()).alias("vs"))
     return found.where(F.size("vs") > 0).select(
         F.lit(table).alias("table_name"), "row_id", F.explode("vs").alias("v")
     ).select("table_name", "row_id", "v.rule", "v.column_name", "v.value")

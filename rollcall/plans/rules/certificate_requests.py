@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import file_extension, screen_reason
+from rollcall.operators.appends import with_defaults
 from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, body_schema,
                                          commands_sql, first_reason, load_commands, new_id_sql,
                                          order_key)
 from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url, store_attachments
 from rollcall.operators.publish import publish, reuse
 from rollcall.operators.ranking import carry_forward
-from rollcall.plans.defaults import DEFAULT_BASE_URL
-from rollcall.schemas import SCHEMAS
+from rollcall.plans.defaults import DEFAULT_AS_OF, DEFAULT_BASE_URL
+from rollcall.schemas import MAX_LENGTH, SCHEMAS
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
 
@@ -130,6 +131,38 @@ def certificate_awards_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "certificate_awards", {"outcomes": outcomes, "certificates": certs})["outcomes"]
 
 
+def event_certificates(t: Tables, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Participation certificates for everyone who attended a completed event, late or
+    not, and has no certificate of any status for it.
+
+    Returns (one row per issued certificate, the new certificates rows).  With those
+    appended to the table, a second run issues nothing.
+    """
+    pair = ["student_id", "event_id"]
+    attended = t.event_participants.where(F.col("status").isin("attended", "late")).select(*pair).distinct()
+    held = t.certificates.where("event_id IS NOT NULL").select(*pair)
+    issued = (
+        attended.join(t.campus_events.where("status = 'Completed'").select(
+            F.col("id").alias("event_id"), F.col("name").alias("event_name")), "event_id")
+        .join(t.students.select(F.col("id").alias("student_id"), F.col("name").alias("student_name")), "student_id")
+        .join(held, pair, "left_anti")
+        .select(*pair, new_id(F.lit("event_certificate"), *pair, F.lit(as_of)).alias("certificate_id"), "student_name", "event_name"))
+    issued = publish(t.spark, "event_certificates", {"issued": issued})["issued"]
+    longest = MAX_LENGTH["certificates"]["title"]
+    rows = issued.select(
+        F.col("certificate_id").alias("id"), *pair,
+        F.substring(F.concat(F.lit("Participation: "), "event_name"), 1, longest).alias("title"),
+        F.lit("participation").alias("certificate_type"), F.lit("Approved").alias("status"),
+        F.to_date(F.lit(as_of)).alias("issue_date"))
+    return issued, with_defaults(rows, "certificates", "id", as_of)
+
+
+def event_certificates_job(spark: SparkSession, root: str) -> DataFrame:
+    issued, rows = event_certificates(Tables.from_path(spark, root))
+    publish(spark, "event_certificates", {"new_certificates": rows})
+    return issued
+
+
 REVIEW_BODY = body_schema("id", "status", "notes")
 CERTIFICATE_STATUSES = ["Approved", "Pending", "Rejected"]
 

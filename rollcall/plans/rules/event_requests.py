@@ -241,6 +241,37 @@ def participant_edits_job(spark: SparkSession, root: str) -> DataFrame:
                    {"outcomes": outcomes, "event_participants": participants})["outcomes"]
 
 
+ATTEND_BODY = body_schema("event_id", "student_id")
+
+
+def manual_attendance(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Marks registered students as attended by hand, whatever their status was.
+
+    Every registration of the named event and student is marked with the time of the
+    last accepted command; notes stay and no check-in log is written.  Commands come
+    from the web portal.  Returns (outcomes, event_participants).
+    """
+    pair = ["event_id", "student_id"]
+    c = load_commands(t.portal_requests, "participant_attend", ATTEND_BODY).select("cmd_id", "ts", "body_ok", "b.*")
+    registered = t.event_participants.join(c.select(*pair).distinct(), pair, "left_semi").groupBy(*pair).agg(
+        F.count("*").alias("rows_marked"))
+    c = c.join(registered, pair, "left").withColumn("reason", first_reason(
+        (~F.col("body_ok"), "bad_body"), (F.col("rows_marked").isNull(), "not_found")))
+    last = c.where("reason IS NULL").groupBy(*pair).agg(F.max("ts").alias("_at"))
+    marked = F.col("_at").isNotNull()
+    participants = t.event_participants.join(last, pair, "left").withColumn(
+        "status", F.when(marked, "attended").otherwise(F.col("status"))).withColumn(
+        "check_in_time", F.coalesce("_at", "check_in_time")).withColumn(
+        "updated_at", F.coalesce("_at", "updated_at")).select(*SCHEMAS["event_participants"].names)
+    return c.select("cmd_id", F.col("reason").isNull().alias("accepted"), "reason",
+                    F.when(F.col("reason").isNull(), F.col("rows_marked")).otherwise(0).cast("long").alias("rows_marked")), participants
+
+
+def manual_attendance_job(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, participants = manual_attendance(Tables.from_path(spark, root))
+    return publish(spark, "manual_attendance",
+                   {"outcomes": outcomes, "event_participants": participants})["outcomes"]
+
 
 CLOSE_EVENTS_SQL = f"""
 WITH d AS (

@@ -207,6 +207,11 @@ def listed_relative_path(path: Column) -> Column:
     return F.when(pos > 0, F.substr(path, pos + F.lit(len("/uploads/"))))
 
 
+def upload_folder(relative: Column) -> Column:
+    """A relative path without its last segment; empty for files at the top."""
+    return F.regexp_extract(relative, r"(?s)^(.*)/[^/]*$", 1)
+
+
 def relative_path(url: Column) -> Column:
     """A stored URL reduced to its path under the upload root: scheme and
     host dropped, empty, '.' and '..' segments dropped, a leading 'uploads'
@@ -290,7 +295,7 @@ def upload_inventory(t: Tables, sample: int = SAMPLE_NAMES) -> DataFrame:
     rel = t.upload_listing.select(listed_relative_path(F.col("path")).alias("rel")).where(
         F.col("rel").isNotNull())
     parts = rel.select(
-        F.regexp_extract("rel", r"^(.*)/[^/]*$", 1).alias("folder"),
+        upload_folder(F.col("rel")).alias("folder"),
         F.regexp_extract("rel", r"([^/]*)$", 1).alias("name"),
     )
     counts = parts.groupBy("folder").agg(F.count(F.lit(1)).alias("file_count"))
@@ -322,3 +327,33 @@ SELECT folder, count(*)::BIGINT AS file_count,
        count(*) > 10 AS has_more
 FROM parts GROUP BY folder
 """
+
+
+# MIME types by file extension; files of other kinds have none.
+MIME_TYPES = {
+    "pdf": "application/pdf", "jpg": "image/jpeg", "jpeg": "image/jpeg", "png": "image/png",
+    "webp": "image/webp", "gif": "image/gif", "doc": "application/msword",
+    "docx": "application/vnd.openxmlformats-officedocument.wordprocessingml.document",
+}
+
+
+def upload_catalog(t: Tables) -> DataFrame:
+    """Every uploaded file with its MIME type and how many stored URLs end in its
+    name; a file that none names is an orphan.
+
+    URLs are counted by name before they meet the files, so a name that most URLs
+    share is one row by then.
+    """
+    named = url_feed(t).groupBy(F.substring_index("url", "/", -1).alias("name")).agg(F.count("*").alias("url_count"))
+    files = t.upload_listing.select(
+        "path", upload_folder(listed_relative_path(F.col("path"))).alias("folder"), "length",
+        F.substring_index("path", "/", -1).alias("name"))
+    extension = F.lower(F.regexp_extract("name", r"(?s)^.+\.([^.]*)$", 1))
+    mime = F.create_map(*[F.lit(text) for pair in MIME_TYPES.items() for text in pair])
+    return files.join(named, "name", "left").select(
+        "path", "folder", F.try_element_at(mime, extension).alias("mime_type"), "length",
+        F.coalesce("url_count", F.lit(0)).cast("long").alias("url_count"))
+
+
+def upload_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    return upload_catalog(Tables.from_path(spark, root))

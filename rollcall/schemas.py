@@ -88,6 +88,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = list(SCHEMAS)
 
+# The log of requests sent through the web portal; its rows are like request_log's.
+SCHEMAS["portal_requests"] = SCHEMAS["request_log"]
+
 # Columns that the schema declares NOT NULL, per table.
 NOT_NULL: dict[str, list[str]] = {
     "users": ["id", "email", "password_hash", "role", "is_active"],
