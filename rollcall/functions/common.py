@@ -17,16 +17,21 @@ def blank_to_null(col: Column | str) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def _plain_backslashes(text: str) -> str:
+    """A search text in which a backslash stands for itself, not for an escape."""
+    return text.replace("\\", "\\\\")
+
+
 def contains_pattern(col: Column | str, text: str) -> Column:
     """Case-insensitive containment where % and _ in ``text`` are wildcards."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.ilike(f"%{text}%")
+    return c.ilike(f"%{_plain_backslashes(text)}%")
 
 
 def lower_contains_pattern(col: Column | str, text: str) -> Column:
     """lower(col) LIKE lower('%text%'), with % and _ as wildcards."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.like(F.lower(c), F.lower(F.lit(f"%{text}%")))
+    return F.like(F.lower(c), F.lower(F.lit(f"%{_plain_backslashes(text)}%")))
 
 
 def pct_half_up(numerator: str, denominator: str) -> Column:

@@ -29,11 +29,12 @@ def order_key(time_col: str = "ts") -> Column:
 
 
 def load_commands(log: DataFrame, kinds: list[str] | str,
-                  body_schema: T.StructType | None = None) -> DataFrame:
+                  body_schema: T.StructType | None = None, keep_empty: tuple[str, ...] = ()) -> DataFrame:
     """Request-log rows of ``kinds``, one per cmd_id (copies dropped).
 
     With a body schema the result carries ``body_ok`` (the body is a JSON
-    object) and the parsed fields under ``b``; empty texts count as missing.
+    object) and the parsed fields under ``b``; empty texts count as missing,
+    but for the fields in ``keep_empty``.
     """
     if isinstance(kinds, str):
         kinds = [kinds]
@@ -44,7 +45,7 @@ def load_commands(log: DataFrame, kinds: list[str] | str,
     fields = []
     for f in body_schema.fields:
         v = parsed[f.name]
-        if isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.StringType) and f.name not in keep_empty:
             v = blank_to_null(v)
         fields.append(v.alias(f.name))
     ok = is_json_object(F.col("body"))
@@ -88,11 +89,12 @@ def acting_student(students: DataFrame) -> DataFrame:
         F.min("id").alias("acting_student_id"))
 
 
-def commands_sql(kind: str, *fields: str) -> str:
+def commands_sql(kind: str, *fields: str, keep_empty: tuple[str, ...] = ()) -> str:
     """DuckDB text of a request kind's commands, one per cmd_id, with
     ``ok`` (the body is a JSON object) and each named body field as text,
-    empty text as null.  Used by the SQL statements of rule results."""
+    empty text as null unless in ``keep_empty``.  Used by the SQL statements of rule results."""
     cols = ",\n       ".join(
+        f"json_extract_string(CASE WHEN ok THEN body END, '$.{f}') AS {f}" if f in keep_empty else
         f"nullif(json_extract_string(CASE WHEN ok THEN body END, '$.{f}'), '') AS {f}" for f in fields)
     sep = ",\n       " if fields else ""
     return f"""(

@@ -174,7 +174,7 @@ def _admin_of(t: Tables) -> DataFrame:
 def certificate_reviews(t: Tables):
     """Returns (outcomes, certificates).  Sets status; non-null notes replace
     the remarks; a reviewer with an admin profile is stamped with the time."""
-    cmds = load_commands(t.request_log, "certificate_review", REVIEW_BODY)
+    cmds = load_commands(t.request_log, "certificate_review", REVIEW_BODY, ("notes",))
     c = cmds.select("cmd_id", "ts", "user_id", "body_ok", F.col("b.id").alias("certificate_id"),
                     F.col("b.status").alias("status"), F.col("b.notes").alias("notes"))
     c = c.join(t.certificates.select(F.col("id").alias("certificate_id"), F.lit(True).alias("_found")),
@@ -228,7 +228,7 @@ def certificate_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
     Remarks take the description if given, else an admin's remarks.  A new
     file replaces the file name and URL.
     """
-    cmds = load_commands(t.request_log, "certificate_update", EDIT_BODY)
+    cmds = load_commands(t.request_log, "certificate_update", EDIT_BODY, (*KEPT_FIELDS, "status", "remarks"))
     owners = t.certificates.select(F.col("id").alias("certificate_id"), F.lit(True).alias("_found"),
                                    F.col("student_id").alias("_owner_student"),
                                    F.col("status").alias("_stored_status")).join(
@@ -354,7 +354,7 @@ FROM (
 CERTIFICATE_EDITS_SQL = f"""
 WITH c AS (
   SELECT c.*, r.file, CASE WHEN r.file IS NOT NULL THEN {CERTIFICATE_FILE_SQL} END AS file_reason
-  FROM {commands_sql("certificate_update", "id", "status")} c
+  FROM {commands_sql("certificate_update", "id", "status", keep_empty=("status",))} c
   JOIN (SELECT DISTINCT ON (cmd_id) cmd_id, file FROM request_log WHERE kind = 'certificate_update') r
     USING (cmd_id)
 ), d AS (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
-from rollcall.functions.payloads import normalized_time
+from rollcall.functions.payloads import event_is_over, normalized_time
 from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, new_id_sql, order_key)
 from rollcall.operators.publish import publish
@@ -160,10 +160,10 @@ def last_values(accepted: DataFrame, key: str, fields: list[str]) -> DataFrame:
 def event_edits(t: Tables):
     """Returns (outcomes, campus_events, event_participants, absences).
 
-    Missing or null fields keep the stored value.  A command after which
-    the status is exactly Completed closes the event, as closing does.
+    Missing or null fields keep the stored value.  A command after which the
+    event is over (completed or archived) closes it, as closing does.
     """
-    cmds = load_commands(t.request_log, "event_update", DRAFT_BODY)
+    cmds = load_commands(t.request_log, "event_update", DRAFT_BODY, tuple(EVENT_FIELDS))
     ev = t.campus_events.select(F.col("id").alias("event_id"), F.lit(True).alias("_found"),
                                 F.col("status").alias("_stored_status"))
     c = cmds.select("cmd_id", "ts", "body_ok", "b.*").join(ev, "event_id", "left")
@@ -176,7 +176,7 @@ def event_edits(t: Tables):
                                "status", ["event_id"], "_run").select(
         "cmd_id", "ts", "event_id", F.coalesce("_run", "_stored_status").alias("status_after"))
     c = c.join(after.select("cmd_id", "status_after"), "cmd_id", "left")
-    completing = after.where(F.col("status_after") == "Completed")
+    completing = after.where(event_is_over(F.col("status_after")))
     firsts = completing.groupBy("event_id").agg(F.min(order_key()).alias("_o")).select(
         "event_id", F.col("_o.ts").alias("ts"), F.col("_o.cmd_id").alias("cmd_id"))
     _, participants, absences = close_at(t, firsts)
@@ -209,7 +209,7 @@ PARTICIPANT_STATUSES = ["registered", "attended", "late", "absent"]
 def participant_edits(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Admin corrections of registration status and notes; null keeps.
     Returns (outcomes, event_participants)."""
-    cmds = load_commands(t.request_log, "participant_update", PARTICIPANT_BODY)
+    cmds = load_commands(t.request_log, "participant_update", PARTICIPANT_BODY, ("status", "notes"))
     ep = t.event_participants.select(F.col("id").alias("participant_id"), F.lit(True).alias("_found"),
                                      F.col("status").alias("_stored_status"))
     c = cmds.select("cmd_id", "ts", "body_ok", F.col("b.id").alias("participant_id"),
@@ -307,7 +307,7 @@ WITH d AS (
               WHEN c.status IS NOT NULL
                    AND c.status NOT IN ('registered', 'attended', 'late', 'absent') THEN 'invalid_status'
          END AS reason
-  FROM {commands_sql("participant_update", "id", "status")} c
+  FROM {commands_sql("participant_update", "id", "status", keep_empty=("status",))} c
   LEFT JOIN event_participants p ON p.id = c.id
 ), after AS (
   SELECT cmd_id, coalesce(last_value(status IGNORE NULLS) OVER (
@@ -338,7 +338,7 @@ WITH d AS (
   SELECT c.cmd_id, c.ts, c.event_id, c.status, e.status AS stored,
          CASE WHEN NOT c.ok THEN 'bad_body'
               WHEN e.id IS NULL THEN 'event_not_found' END AS reason
-  FROM {commands_sql("event_update", "event_id", "status")} c
+  FROM {commands_sql("event_update", "event_id", "status", keep_empty=("status",))} c
   LEFT JOIN campus_events e ON e.id = c.event_id
 ), after AS (
   SELECT cmd_id, coalesce(last_value(status IGNORE NULLS) OVER (

@@ -92,25 +92,6 @@ def url_repair_job(spark: SparkSession, root: str) -> DataFrame:
     return out["report"]
 
 
-URL_REPAIR_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{table}' AS table_name, '{col}' AS column_name, id AS row_id, {col} AS old_url,
-       CASE WHEN {col} LIKE 'http://localhost:%' AND regexp_matches({col}, '^http://localhost:[0-9]+')
-              THEN replace({col}, regexp_extract({col}, '^http://localhost:[0-9]+', 0), '{DEFAULT_BASE_URL}')
-            WHEN {col} LIKE 'http://localhost:%' THEN {col}
-            WHEN {col} LIKE '/uploads/%' THEN '{DEFAULT_BASE_URL}' || {col}
-            WHEN NOT {col} LIKE 'http%' THEN '{DEFAULT_BASE_URL}/uploads/{folder}/' || {col}
-            ELSE {col} END AS new_url,
-       CASE WHEN {col} LIKE 'http://localhost:%' AND regexp_matches({col}, '^http://localhost:[0-9]+')
-              THEN 'localhost'
-            WHEN {col} LIKE 'http://localhost:%' THEN 'kept'
-            WHEN {col} LIKE '/uploads/%' THEN 'relative'
-            WHEN NOT {col} LIKE 'http%' THEN 'bare'
-            ELSE 'kept' END AS rule
-FROM {table} WHERE {col} IS NOT NULL"""
-    for table, col, folder in URL_COLUMNS
-)
-
-
 def url_rebase(t: Tables, table: str, column: str, old: str, new: str) -> tuple[DataFrame, DataFrame]:
     """In values of one URL column starting with ``old``, replaces every
     occurrence of ``old`` by ``new``.  Returns (changed values, new table)."""

@@ -9,6 +9,7 @@ Extra stored columns are ignored, and the scan prunes to the declared ones.
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Files whose schemas are read at once.
+FOOTER_READERS = 16
+
 # Stored tables already checked in a session.  Table versions are written once
 # into fresh folders and never changed in place, so a path checked once stays
 # valid for the life of the session.
@@ -66,8 +70,14 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     key = (spark.sparkContext.applicationId, path)
     if key not in _CHECKED:
-        stored = spark.read.parquet(path).schema
-        check_schema(name, stored, declared)
+        stored = spark.read.parquet(path)
+        files = stored.inputFiles()
+        if len(files) < 2:
+            check_schema(name, stored.schema, declared)
+        else:  # each file has a schema of its own, and a missing column would read as nulls
+            with ThreadPool(FOOTER_READERS) as pool:
+                for schema in pool.imap_unordered(lambda file: spark.read.parquet(file).schema, files):
+                    check_schema(name, schema, declared)
         _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 

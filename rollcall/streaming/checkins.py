@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.commands import load_commands, order_key
-from rollcall.operators.publish import publish
+from rollcall.operators.publish import publish, reuse
 from rollcall.plans.rules.scans import (QR_BODY, QR_CHECKINS_SQL, QR_OUTCOME_COLUMNS,
                                         decide_qr_checkins, merge_scans)
 from rollcall.session import new_run_dir
@@ -62,15 +62,12 @@ def current_state(spark: SparkSession, out_dir: str, outcomes: DataFrame) -> Dat
 
 def checkin_batch_writer(t: Tables, out_dir: str):
     """The foreachBatch function of the check-in stream."""
-    spark = t.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         cmds = load_commands(batch, "qr_checkin", QR_BODY)
-        decided = decide_qr_checkins(t, cmds).select(
-            *QR_OUTCOME_COLUMNS, "ts", "qr_data", "device_info")
+        decided = reuse(decide_qr_checkins(t, cmds).select(*QR_OUTCOME_COLUMNS, "ts", "qr_data", "device_info"))
         write_batch(decided, out_dir, "outcomes", batch_id)
-        mine = spark.read.parquet(f"{out_dir}/outcomes").where(F.col("batch_id") == batch_id)
-        write_batch(fold_changes(scan_changes(mine.where("accepted"))), out_dir, "changes", batch_id)
+        write_batch(fold_changes(scan_changes(decided.where("accepted"))), out_dir, "changes", batch_id)
 
     return apply
 

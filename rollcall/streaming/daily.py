@@ -6,6 +6,10 @@ student.  Such counts add up, so the figures of every day, the still-open last
 ones included, are the sums over all batches: exact distinct students without a
 sketch, and no row is left out for being late.  Counts are written under their
 batch id, so a restart never counts twice.
+
+With a delay the stream keeps the counts itself, and only of the days that are still
+open: a day closes once check-ins later than its end plus the delay have been read,
+and rows that are read for it after that are left out.
 """
 
 from __future__ import annotations
@@ -17,19 +21,33 @@ from rollcall.session import new_run_dir
 from rollcall.streaming.common import MAX_FILES, read_batches, run_to_end, stream_table, write_batch
 
 
-def stream_daily_checkins(spark: SparkSession, root: str, out_dir: str, max_files: int = MAX_FILES) -> DataFrame:
-    """Runs the stream over everything available and returns the days' figures."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.to_date("timestamp").alias("date"), "student_id").agg(
-            F.count(F.lit(1)).alias("n"))
-        write_batch(counts, out_dir, "day_counts", batch_id)
+def stream_daily_checkins(spark: SparkSession, root: str, out_dir: str, max_files: int = MAX_FILES,
+                          delay: str | None = None) -> DataFrame:
+    """Runs the stream over everything available and returns the days' figures.
 
+    ``delay`` is how late a check-in may arrive, such as ``2 days``; by default all count.
+    """
     logs = stream_table(spark, root, "attendance_logs", max_files).where(F.col("timestamp").isNotNull())
-    run_to_end(logs.select("timestamp", "student_id").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+    n = F.count(F.lit(1)).alias("n")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if delay is None:
+            batch = batch.groupBy(F.to_date("timestamp").alias("date"), "student_id").agg(n)
+        write_batch(batch, out_dir, "day_counts", batch_id)
+
+    if delay is None:
+        writer, total = logs.select("timestamp", "student_id").writeStream, F.sum("n")
+    else:
+        # Each batch brings the new totals of the days and students that it changed.
+        days = logs.select(F.col("timestamp").cast("timestamp").alias("at"), "student_id").withWatermark("at", delay).groupBy(
+            F.window("at", "1 day").alias("day"), "student_id").agg(n)
+        counts = days.select(F.to_date("day.start").alias("date"), "student_id", "n")
+        writer, total = counts.writeStream.outputMode("update"), F.max("n")
+    run_to_end(writer.foreachBatch(apply), f"{out_dir}/checkpoint")
     counts = read_batches(spark, out_dir, "day_counts")
     if counts is None:
         return spark.createDataFrame([], "date date, unique_students long, total_checkins long")
-    return (counts.groupBy("date", "student_id").agg(F.sum("n").alias("n"))
+    return (counts.groupBy("date", "student_id").agg(total.alias("n"))
             .groupBy("date").agg(F.count("student_id").alias("unique_students"),
                                  F.sum("n").alias("total_checkins"))
             .orderBy(F.col("date").desc()))

@@ -15,7 +15,7 @@ from builders import command, data_root, day, tables, ts
 from rollcall.plans import checkins as batch_checkins
 from rollcall.plans.rules import registrations, scans
 from rollcall.sources.tables import Tables, table_path
-from rollcall.streaming import checkins, daily, duty
+from rollcall.streaming import checkins, daily, duty, profiles
 from rollcall.streaming import registrations as stream_reg
 
 PARTS = 4
@@ -28,7 +28,7 @@ def split_root():
     repeats five commands in its last file."""
     src = data_root("sf0.01")
     root = tempfile.mkdtemp(prefix="rollcall-stream-")
-    split = {"request_log": "received_at", "attendance_logs": "created_at"}
+    split = {"request_log": "received_at", "attendance_logs": "created_at", "users": "created_at"}
     for name in os.listdir(src):
         if name.endswith(".parquet") and name[:-len(".parquet")] not in split:
             os.symlink(os.path.join(src, name), os.path.join(root, name))
@@ -101,6 +101,15 @@ def test_stream_duty_equals_batch(spark, split_root):
     assert stored.exceptAll(selfies).count() == 0 and selfies.exceptAll(stored).count() == 0
 
 
+def test_duty_scans_within_the_delay_count(spark, split_root):
+    t = Tables.from_path(spark, split_root)
+    got = duty.stream_duty_checkins(t, split_root, tempfile.mkdtemp(prefix="rollcall-out-"), max_files=1, delay="400 days")
+    want = scans.duty_checkins(t)[0]
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    few = duty.stream_duty_checkins(t, split_root, tempfile.mkdtemp(prefix="rollcall-out-"), max_files=1, delay="1 second")
+    assert 0 < few.count() <= want.count()
+
+
 def test_stream_registrations_equals_arrival_order_batch(spark, split_root):
     t = Tables.from_path(spark, split_root)
     out = tempfile.mkdtemp(prefix="rollcall-out-")
@@ -128,3 +137,37 @@ def test_registrations_that_arrive_days_late_are_decided(spark):
     want = registrations.decide_registrations(t, time_col="received_at").select(*registrations.OUTCOME_COLUMNS)
     assert got.count() == 5 and got.where("accepted").count() == 4
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_days_close_after_the_delay(spark, split_root):
+    want = batch_checkins.daily_checkins(Tables.from_path(spark, split_root)).where("date is not null")
+    got = daily.stream_daily_checkins(spark, split_root, tempfile.mkdtemp(prefix="rollcall-out-"), max_files=1, delay="400 days")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Three files; the last row comes nine days late.
+    root = tempfile.mkdtemp(prefix="rollcall-late-")
+    for i, at in enumerate(["2024-01-10 09:00:00", "2024-01-10 10:00:00", "2024-01-01 09:00:00"]):
+        tables(spark, attendance_logs=[{"id": str(i), "student_id": "s", "timestamp": ts(at)}]).attendance_logs.coalesce(
+            1).write.mode("append").parquet(table_path(root, "attendance_logs"))
+    for delay, days in (("1 hour", [(day("2024-01-10"), 1, 2)]), (None, [(day("2024-01-10"), 1, 2), (day("2024-01-01"), 1, 1)])):
+        got = daily.stream_daily_checkins(spark, root, tempfile.mkdtemp(prefix="rollcall-out-"), max_files=1, delay=delay)
+        assert [tuple(r) for r in got.collect()] == days
+
+
+def test_new_profiles_once_per_account_in_any_cut(spark, split_root):
+    t, results = Tables.from_path(spark, split_root), []
+    owned = {r["user_id"] for r in t.students.select("user_id").collect()}
+    want = {(r["id"], r["email"]) for r in t.users.where("role = 'student'").collect() if r["id"] not in owned}
+    for max_files in (1, 3, 100):
+        out = tempfile.mkdtemp(prefix="rollcall-out-")
+        profiles.stream_new_profiles(t, split_root, out, max_files)
+        got = profiles.stream_new_profiles(t, split_root, out, max_files).collect()  # a restart adds none
+        numbers = {r["registration_number"] for r in got}
+        assert want and {(r["user_id"], r["email"]) for r in got} == want and len(got) == len(want) == len(numbers)
+        assert all(n.isdecimal() and len(n) >= 6 for n in numbers)
+        assert not numbers & {r[0] for r in t.students.select("registration_number").collect()}
+        results.append(sorted((r["user_id"], r["name"], r["college"], r["year"], r["status"]) for r in got))
+    assert results[0] == results[1] == results[2]
+    # With the profiles stored, a new stream finds nothing to do.
+    stored = spark.read.parquet(f"{out}/students").select(*t.students.columns)
+    later = t.replace(students=t.students.unionByName(stored))
+    assert profiles.stream_new_profiles(later, split_root, tempfile.mkdtemp(prefix="rollcall-out-")).isEmpty()
