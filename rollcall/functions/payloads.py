@@ -32,6 +32,12 @@ UPLOAD_POLICY = {
 }
 
 
+def file_facts(file: str = "file") -> Column:
+    """An uploaded file's kind, name, type and size, without its bytes."""
+    f = F.col(file)
+    return F.when(f.isNotNull(), F.struct(*[f[n].alias(n) for n in ("kind", "original_name", "mime_type", "size")]))
+
+
 def file_extension(name: Column) -> Column:
     """Lower-cased extension of a file name including its dot, or null."""
     ext = F.regexp_extract(name, r"(\.[^./\\]*)$", 1)

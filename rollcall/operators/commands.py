@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.functions.common import blank_to_null
-from rollcall.functions.payloads import is_json_object
+from rollcall.functions.payloads import file_facts, is_json_object
+
 
 def order_key(time_col: str = "ts") -> Column:
     """The application order of a command as one comparable value: its
@@ -30,7 +31,8 @@ def order_key(time_col: str = "ts") -> Column:
 
 def load_commands(log: DataFrame, kinds: list[str] | str,
                   body_schema: T.StructType | None = None, keep_empty: tuple[str, ...] = ()) -> DataFrame:
-    """Request-log rows of ``kinds``, one per cmd_id (copies dropped).
+    """Request-log rows of ``kinds``, one per cmd_id (copies dropped), with the
+    facts of an uploaded file but not its bytes.
 
     With a body schema the result carries ``body_ok`` (the body is a JSON
     object) and the parsed fields under ``b``; empty texts count as missing,
@@ -38,7 +40,7 @@ def load_commands(log: DataFrame, kinds: list[str] | str,
     """
     if isinstance(kinds, str):
         kinds = [kinds]
-    cmds = log.where(F.col("kind").isin(*kinds)).dropDuplicates(["cmd_id"])
+    cmds = log.where(F.col("kind").isin(*kinds)).withColumn("file", file_facts()).dropDuplicates(["cmd_id"])
     if body_schema is None:
         return cmds
     parsed = F.from_json(F.col("body"), body_schema)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.payloads import (QR_SCHEMA, add_minutes, grace_minutes,
+from rollcall.functions.payloads import (QR_SCHEMA, add_minutes, file_facts, grace_minutes,
                                          is_json_object, parse_json_object,
                                          registration_closed, screen_reason, start_timestamp)
 from rollcall.plans.defaults import DEFAULT_AS_OF
@@ -21,7 +21,7 @@ def distinct_commands(log: DataFrame) -> DataFrame:
 def screen_uploads(t: Tables) -> DataFrame:
     """Accepts or rejects every uploaded file of the request log by its
     upload kind's type and size policy."""
-    cmds = distinct_commands(t.request_log.where(F.col("file").isNotNull()).select("cmd_id", "file"))
+    cmds = distinct_commands(t.request_log.where(F.col("file").isNotNull()).select("cmd_id", file_facts().alias("file")))
     reason = screen_reason(F.col("file.kind"), F.col("file.mime_type"),
                            F.col("file.original_name"), F.col("file.size"))
     return cmds.select("cmd_id", F.col("file.kind").alias("kind"), reason.alias("reason")).select(

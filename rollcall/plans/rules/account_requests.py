@@ -11,7 +11,7 @@ from rollcall.functions.common import new_id
 from rollcall.functions.payloads import screen_reason
 from rollcall.operators.commands import (body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, new_id_sql, order_key)
-from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, store_attachments, stored_name
+from rollcall.operators.files import file_url, store_attachments, stored_name, with_content
 from rollcall.operators.publish import publish, reuse
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
@@ -259,9 +259,8 @@ def student_profile_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
     photos = acc.where(~is_update).select(
         "cmd_id", F.lit("profile-photos").alias("kind"), F.col("_photo_name").alias("name"),
         F.col("_photo_url").alias("url"), F.col("file.mime_type").alias("mime_type"),
-        F.col("file.size").alias("size"), F.col("file.content").alias("content"),
-    ).select(*ATTACHMENT_COLUMNS)
-    return c.select("cmd_id", "accepted", "reason", "student_id"), merged.select(*cols), photos
+        F.col("file.size").alias("size"))
+    return c.select("cmd_id", "accepted", "reason", "student_id"), merged.select(*cols), with_content(photos, t.request_log)
 
 
 def student_profile_edits_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rollcall.operators.appends import with_defaults
 from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, body_schema,
                                          commands_sql, first_reason, load_commands, new_id_sql,
                                          order_key)
-from rollcall.operators.files import ATTACHMENT_COLUMNS, email_folder, file_url, store_attachments
+from rollcall.operators.files import email_folder, file_url, store_attachments, with_content
 from rollcall.operators.publish import publish, reuse
 from rollcall.operators.ranking import carry_forward
 from rollcall.plans.defaults import DEFAULT_AS_OF, DEFAULT_BASE_URL
@@ -79,10 +79,10 @@ def certificate_submissions(t: Tables, base_url: str = DEFAULT_BASE_URL):
     )
     files = acc.select("cmd_id", F.lit("certificates").alias("kind"), F.col("_name").alias("name"),
                        F.col("_url").alias("url"), F.col("file.mime_type").alias("mime_type"),
-                       F.col("file.size").alias("size"), F.col("file.content").alias("content"))
+                       F.col("file.size").alias("size"))
     outcomes = c.select("cmd_id", "accepted", "reason", "certificate_id")
     return (outcomes, t.certificates.unionByName(rows.select(*SCHEMAS["certificates"].names)),
-            files.select(*ATTACHMENT_COLUMNS))
+            with_content(files, t.request_log))
 
 
 def certificate_submissions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -278,10 +278,10 @@ def certificate_edits(t: Tables, base_url: str = DEFAULT_BASE_URL):
     files = acc.where(F.col("file").isNotNull()).select(
         "cmd_id", F.lit("certificates").alias("kind"), F.col("_file_name").alias("name"),
         F.col("_file_url").alias("url"), F.col("file.mime_type").alias("mime_type"),
-        F.col("file.size").alias("size"), F.col("file.content").alias("content"))
+        F.col("file.size").alias("size"))
     outcomes = c.join(after, "cmd_id", "left").select(
         "cmd_id", "accepted", "reason", "certificate_id", F.col("status_after").alias("status"))
-    return outcomes, merged, files.select(*ATTACHMENT_COLUMNS)
+    return outcomes, merged, with_content(files, t.request_log)
 
 
 def certificate_edits_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import (BASE64_PATTERN, MIB, decoded_photo, normalized_time,
-                                         start_timestamp)
+                                         screen_reason, start_timestamp)
 from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, base64_size_sql,
                                          body_schema, commands_sql, first_per_key, first_reason,
                                          load_commands, new_id_sql, order_key)
-from rollcall.operators.files import ATTACHMENT_COLUMNS, file_url, store_attachments
+from rollcall.operators.files import (ATTACHMENT_COLUMNS, file_url, store_attachments, stored_name,
+                                      with_content)
 from rollcall.operators.publish import publish, reuse
-from rollcall.operators.ranking import carry_forward
+from rollcall.operators.ranking import carry_forward, rank_within
 from rollcall.plans.defaults import DEFAULT_BASE_URL
 from rollcall.schemas import SCHEMAS
 from rollcall.session import new_run_dir, shared_dir
@@ -209,23 +210,23 @@ def _usable(field: str, value: Column) -> Column:
     return value.isNotNull()
 
 
-def duty_request_edits(t: Tables):
-    """Returns (outcomes, on_duty_requests).
+def _settle_edits(t: Tables, cmds: DataFrame, *file_checks: tuple[Column, str]) -> tuple[DataFrame, DataFrame]:
+    """Outcome of every edit, which keeps the command's columns, and the
+    on_duty_requests that the accepted ones leave.
 
     Students edit their own pending requests.  Dates are rechecked only when
     both are in the patch, with the stored times (as earlier accepted edits
     left them) filling in missing ones.  A null, or a date or time that does not
     parse, counts as missing from the patch.
     """
-    cmds = load_commands(t.request_log, "duty_update", PATCH_BODY)
-    c = cmds.select("cmd_id", "ts", "user_id", "body_ok", F.col("b.id").alias("request_id"),
+    c = cmds.select("cmd_id", "ts", "user_id", "body_ok", "file", F.col("b.id").alias("request_id"),
                     F.col("b.patch").alias("patch")).join(_own_request(t), "request_id", "left")
     for f in REQUEST_FIELDS:
         value = F.col("patch")[f]
         c = c.withColumn(f"p_{f}", F.when(_usable(f, value), value))
         c = c.withColumn(f"has_{f}", F.col(f"p_{f}").isNotNull())
     c = c.withColumn("static_reason", first_reason(
-        (~F.col("body_ok"), "bad_body"),
+        (~F.col("body_ok"), "bad_body"), *file_checks,
         (F.col("_found").isNull(), "not_found"),
         (~F.coalesce(F.col("_owner") == F.col("user_id"), F.lit(False)), "forbidden"),
         (F.col("_req_status") != "pending", "not_pending"),
@@ -267,8 +268,13 @@ def duty_request_edits(t: Tables):
             cols.append(F.coalesce("_ts", n).alias(n))
         else:
             cols.append(F.col(n))
-    outcomes = decided.select("cmd_id", "accepted", "reason", "request_id")
-    return outcomes, merged.select(*cols)
+    return decided, merged.select(*cols)
+
+
+def duty_request_edits(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Edits of requests by their students.  Returns (outcomes, on_duty_requests)."""
+    decided, requests = _settle_edits(t, load_commands(t.request_log, "duty_update", PATCH_BODY))
+    return decided.select("cmd_id", "accepted", "reason", "request_id"), requests
 
 
 def duty_request_edits_job(spark: SparkSession, root: str) -> DataFrame:
@@ -277,6 +283,45 @@ def duty_request_edits_job(spark: SparkSession, root: str) -> DataFrame:
                    {"outcomes": outcomes, "on_duty_requests": requests})["outcomes"]
 
 
+def duty_documents(t: Tables, base_url: str = DEFAULT_BASE_URL):
+    """Edits that bring a new supporting document, from the web portal.
+
+    The document must pass the upload policy; the rest follows the rules of edits.
+    Each accepted one replaces the document that the request has by then.  Returns
+    (outcomes, on_duty_requests, stored documents, replaced documents: the command
+    and the URL that may be deleted).
+    """
+    cmds = load_commands(t.portal_requests, "duty_update", PATCH_BODY).where(F.col("file").isNotNull())
+    refused = screen_reason(F.lit("onduty-documents"), F.col("file.mime_type"), F.col("file.original_name"), F.col("file.size"))
+    decided, requests = _settle_edits(t, cmds, (refused == "bad_type", "bad_type"), (refused == "too_large", "too_large"))
+    name = stored_name(F.col("cmd_id"), F.col("file.original_name"))
+    order = [F.col("ts"), F.col("cmd_id")]
+    accepted = reuse(rank_within(
+        decided.where("accepted").select("cmd_id", "ts", "request_id", "file", name.alias("name"),
+                                         file_url(base_url, "onduty-documents", name).alias("url")),
+        ["request_id"], order, F.date_trunc("minute", F.col("ts")), "turn"))
+    before = accepted.select("request_id", (F.col("turn") + 1).alias("turn"), F.col("url").alias("replaced_url")).unionByName(
+        t.on_duty_requests.where("document_url IS NOT NULL").select(
+            F.col("id").alias("request_id"), F.lit(1).cast("long").alias("turn"), F.col("document_url").alias("replaced_url")))
+    replaced = accepted.join(before, ["request_id", "turn"]).select("cmd_id", "replaced_url")
+    last = accepted.groupBy(F.col("request_id").alias("id")).agg(F.max_by("url", "turn").alias("_url"))
+    requests = requests.join(last, "id", "left").withColumn("document_url", F.coalesce("_url", "document_url")).select(
+        *SCHEMAS["on_duty_requests"].names)
+    files = accepted.select("cmd_id", F.lit("onduty-documents").alias("kind"), "name", "url", "file.mime_type", "file.size")
+    outcomes = decided.join(replaced, "cmd_id", "left").select(
+        "cmd_id", "accepted", "reason", F.when(F.col("accepted"), F.col("request_id")).alias("request_id"),
+        F.col("replaced_url").isNotNull().alias("replaced"))
+    return outcomes, requests, with_content(files, t.portal_requests), replaced
+
+
+def duty_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, requests, files, replaced = duty_documents(Tables.from_path(spark, root))
+    run = new_run_dir(spark, "duty_documents")
+    store_attachments(files, f"{run}/attachments")
+    return publish(spark, "duty_documents", {"outcomes": outcomes, "on_duty_requests": requests,
+                                             "replaced_documents": replaced}, run)["outcomes"]
+
+
 ID_BODY = body_schema("id")
 
 

@@ -97,8 +97,7 @@ def test_stream_duty_equals_batch(spark, split_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     stored = spark.read.parquet(*glob.glob(f"{out}/snapshot-*/attachments")).select("cmd_id", "name", "content")
     selfies = selfies.select("cmd_id", "name", "content")
-    assert stored.count() > 0
-    assert stored.exceptAll(selfies).count() == 0 and selfies.exceptAll(stored).count() == 0
+    assert not stored.isEmpty() and sorted(stored.collect()) == sorted(selfies.collect())
 
 
 def test_duty_scans_within_the_delay_count(spark, split_root):
