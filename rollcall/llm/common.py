@@ -35,6 +35,14 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return publish(df.sparkSession, job, {"rows": df})["rows"]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores until no column of ``df`` has it (in any case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a staged frame for broadcasting if its counted rows are few."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

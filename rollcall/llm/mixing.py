@@ -10,11 +10,13 @@ are.  All of it is DataFrame functions; the driver sees a few numbers a step.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import labelled_sample, share, small_side, staged
+from rollcall.llm.common import free_name, labelled_sample, share, small_side, staged
 
 #: Labelled texts to learn from in each domain, and words that the model keeps.
 PER_DOMAIN, FEATURES = 3000, 300
@@ -135,6 +137,8 @@ def fit_rates(texts: DataFrame, targets: list[float]) -> Column:
     while len(steps) < STEPS and np.abs(miss).sum() > near and np.abs(miss - before).sum() > near:
         steps.append([float(x) for x in scale @ miss])
         miss, before = sums([tokens * rate() * x for x in p]) - goal, miss
+    if np.abs(miss).sum() > near:
+        logging.getLogger(__name__).warning("Rates miss the domains' targets by %s of %s tokens", miss.round(), goal.round())
     return rate()
 
 
@@ -174,14 +178,16 @@ def mixing_rates_job(spark: SparkSession, root: str) -> DataFrame:
 def repeat_by_rate(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` with every row as often as its text's rate says: the whole part
     always, one more by a hash of the row with the rest as its probability.
-    ``rates`` is a result of mix_documents over the same rows."""
-    by_text = rates.select(F.col("text_key").alias("rated_key"), "rate").groupBy("rated_key").agg(
-        F.first("rate").alias("rate"))
-    times = F.floor(F.col("rate") + share("doc_id", "text")).cast("int")
+    ``rates`` is a result of mix_documents over the same rows.  Null texts have rate
+    0 and go; repeated rows are treated alike; other columns stay as they are,
+    whatever their names."""
+    key, rate, turn = free_name(docs, "rated_key"), free_name(docs, "rate"), free_name(docs, "turn")
+    by_text = rates.groupBy(F.col("text_key").alias(key)).agg(F.first("rate").alias(rate))
+    times = F.floor(F.col(rate) + share("doc_id", "text")).cast("int")
     by_text = small_side(staged(by_text, "text-rates"))
     return (
-        docs.join(by_text, F.xxhash64("text") == F.col("rated_key"))
+        docs.join(by_text, F.xxhash64("text") == F.col(key))
         .where(times > 0)
-        .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_"))
-        .select(*docs.columns)
+        .withColumn(turn, F.explode(F.array_repeat(F.lit(0), times)))
+        .drop(key, rate, turn)
     )

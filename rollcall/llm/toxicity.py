@@ -63,7 +63,10 @@ def word_features(text: str | None) -> np.ndarray:
 
 
 def _fit(texts: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, steps: int = 80) -> Link:
-    """Logistic regression on words weighted by their naive Bayes log ratio."""
+    """Logistic regression on words weighted by their naive Bayes log ratio.  A label
+    that no text has is never expected."""
+    if not (truth == 1).any():
+        return Link(np.zeros(FEATURES, np.float32), np.zeros(earlier.shape[1]), -30.0)
     sizes = np.array([len(t) for t in texts])
     found = np.concatenate(texts) if len(texts) else np.empty(0, np.int32)
     row = np.repeat(np.arange(len(texts)), sizes)
@@ -105,7 +108,7 @@ def train_chain(labelled: DataFrame, categories: list[str], per_label: int = PER
 
     rows = sample.transform(with_library).mapInArrow(run, "label string, key long, words binary").toArrow().sort_by("key")
     texts = [np.frombuffer(w, np.int32) for w in rows.column("words").to_pylist()]
-    truth = np.array([[int(x) for x in label] for label in rows.column("label").to_pylist()])
+    truth = np.array([[int(x) for x in label] for label in rows.column("label").to_pylist()], np.int64)
     truth = truth.reshape(-1, len(categories))
     folds = np.arange(len(texts)) % FOLDS
     earlier = np.zeros((len(texts), 0))
