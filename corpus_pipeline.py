@@ -1,7 +1,10 @@
 """From raw documents to token ids: the stages of the training corpus.
 
 Every stage works on all documents that the one before it kept, written as
-Parquet in between.  All but the last return the columns of ``documents``.
+Parquet in between.  All but the last return the columns of ``documents``, and any
+others, unchanged.  Null and empty texts go in the first stage.  Rows with a null or
+repeated doc_id are documents of their own; rows that are equal in id, text and
+language stay or go together until one of them is left with the near copies.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import byte_bpe, jaccard_join, language_id, language_model, mixing
-from rollcall.llm.common import small_side, staged
+from rollcall.llm.common import free_name, small_side, staged
 
 
 def _row_key() -> Column:
@@ -20,8 +23,9 @@ def _row_key() -> Column:
 
 def _without(docs: DataFrame, keys: DataFrame, how: str = "left_anti") -> DataFrame:
     """``docs`` without (or, by a semi join, only with) the rows of ``keys``."""
-    keys = staged(keys.select(F.col("doc_id").alias("row_key")).distinct(), "row-keys")
-    return docs.join(small_side(keys), _row_key() == F.col("row_key"), how)
+    name = free_name(docs, "row_key")
+    keys = staged(keys.select(F.col("doc_id").alias(name)).distinct(), "row-keys")
+    return docs.join(small_side(keys), _row_key() == F.col(name), how)
 
 
 def recognise_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
