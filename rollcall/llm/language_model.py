@@ -37,7 +37,7 @@ HELD_OUT = 0.2
 QUANTILE, ROOM = 0.99, 6.0
 #: Characters that are worked on at once, and about as many as a block has; n-grams
 #: that a task gathers before it sends them on.
-PIECE_CHARS, BLOCK_CHARS, GATHERED = 1 << 20, 1 << 26, 1 << 21
+PIECE_CHARS, BLOCK_CHARS, GATHERED = 1 << 18, 1 << 25, 1 << 20
 
 
 def pieces(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
@@ -176,7 +176,7 @@ def _packed(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for part in slices_of(batches, "text", 4 * PIECE_CHARS):
+        for part in slices_of(batches, "text", 8 * PIECE_CHARS):
             for block, rows in _by_block(part):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
