@@ -1,10 +1,13 @@
-"""Inserting rows with the tables' column defaults.
+"""Inserting rows with the tables' column defaults, and applying changed rows.
 
 New rows get what the schema would fill in: an id (a hash of the caller's
 key, so a retried insert produces the same id), created and updated times
 (the ``as_of`` moment, or the row's own ``ts``), the default status and the
 other declared defaults.  Missing columns are null; extra columns are an
 error.  The result is the stored table plus the new rows.
+
+A job that touches few rows of a large table writes only these, whole groups of
+a key at a time; ``with_changes`` puts them into the stored table when it is read.
 """
 
 from __future__ import annotations
@@ -63,3 +66,12 @@ def append_rows(stored: DataFrame, rows: DataFrame, table: str, key: str,
     """Returns (the new rows as stored, the table with them appended)."""
     new = with_defaults(rows, table, key, as_of)
     return new, stored.select(*SCHEMAS[table].names).unionByName(new)
+
+
+def with_changes(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    """``stored`` with all rows of the keys in ``changed`` replaced by the rows there.
+
+    Keys that ``stored`` lacks are added.  Stored rows with a null in their key stay.
+    """
+    kept = stored.join(changed.select(*key), key, "left_anti")
+    return kept.select(*stored.columns).unionByName(changed)

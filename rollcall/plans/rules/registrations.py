@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.common import new_id
 from rollcall.functions.payloads import registration_closed, start_timestamp
+from rollcall.operators.appends import with_defaults
 from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, body_schema,
                                          commands_sql, first_per_key, first_reason, load_commands,
                                          new_id_sql)
@@ -29,7 +30,6 @@ from rollcall.operators.publish import publish
 from rollcall.session import new_run_dir, shared_dir
 from rollcall.operators.ranking import rank_within
 from rollcall.plans.payloads import EVENT_STARTS_SQL
-from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
 
 REGISTER_BODY = body_schema("event_id", "student_id")
@@ -131,33 +131,28 @@ def decide_registrations(t: Tables, cmds: DataFrame | None = None,
     )
 
 
-def event_registrations(t: Tables, decided: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Returns (outcome per command, event_participants with admissions).
+def admitted_rows(decided: DataFrame) -> DataFrame:
+    """The event_participants rows that accepted requests add."""
+    rows = decided.where("accepted").select(F.col("participant_id").alias("id"), "event_id", "student_id", "ts")
+    return with_defaults(rows, "event_participants", "id")
 
-    ``decided`` may be the already materialized outcome of
-    ``decide_registrations``, so publishing does not decide twice."""
-    if decided is None:
-        decided = decide_registrations(t)
-    admitted = decided.where("accepted").select(
-        F.col("participant_id").alias("id"), "event_id", "student_id",
-        F.lit("registered").alias("status"), F.lit(None).cast("timestamp_ntz").alias("check_in_time"),
-        F.lit(None).cast("string").alias("notes"), F.col("ts").alias("created_at"),
-        F.col("ts").alias("updated_at"),
-    )
-    participants = t.event_participants.unionByName(admitted.select(*SCHEMAS["event_participants"].names))
-    return decided.select(*OUTCOME_COLUMNS), participants
+
+def event_registrations(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Returns (outcome per command, event_participants with admissions)."""
+    decided = decide_registrations(t)
+    return decided.select(*OUTCOME_COLUMNS), t.event_participants.unionByName(admitted_rows(decided))
 
 
 def event_registrations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decides every request and writes the rows to append to event_participants,
+    ``new_event_participants``; the stored table is not written again."""
     t = Tables.from_path(spark, root)
     run = new_run_dir(spark, "event_registrations")
     requests = publish(spark, "event_registrations", {"checked": registration_requests(t)}, run)["checked"]
     decided = publish(spark, "event_registrations",
                       {"decided": decide_registrations(t, requests=requests)}, run)["decided"]
-    outcomes, participants = event_registrations(t, decided)
-    publish(spark, "event_registrations", {"event_participants": participants}, run)
-    return outcomes
-
+    publish(spark, "event_registrations", {"new_event_participants": admitted_rows(decided)}, run)
+    return decided.select(*OUTCOME_COLUMNS)
 
 
 def registrations_sql(time_col: str = "ts") -> str:

@@ -14,24 +14,14 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.commands import load_commands
 from rollcall.operators.publish import publish, reuse
-from rollcall.plans.rules.registrations import (OUTCOME_COLUMNS, REGISTER_BODY, decide_registrations,
-                                                registrations_sql)
-from rollcall.schemas import SCHEMAS
+from rollcall.plans.rules.registrations import (OUTCOME_COLUMNS, REGISTER_BODY, admitted_rows,
+                                                decide_registrations, registrations_sql)
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import Tables
 from rollcall.streaming.common import (MAX_FILES, read_batches, run_to_end, snapshot_dir, stream_table,
                                        write_batch)
 
 
-def admitted_rows(outcomes: DataFrame) -> DataFrame:
-    """The event_participants rows that accepted requests add."""
-    return outcomes.where("accepted").select(
-        F.col("participant_id").alias("id"), "event_id", "student_id", F.lit("registered").alias("status"),
-        F.lit(None).cast("timestamp_ntz").alias("check_in_time"), F.lit(None).cast("string").alias("notes"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
-    ).select(*SCHEMAS["event_participants"].names)
-
-
 def stream_registrations(t: Tables, root: str, out_dir: str, max_files: int = MAX_FILES) -> DataFrame:
     """Runs the stream over everything available, ``max_files`` files at a time,
     and returns one outcome per request."""
