@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.commands import body_schema, first_reason, load_commands, order_key
-from rollcall.operators.publish import publish
+from rollcall.operators.publish import publish, reuse
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
 
@@ -49,7 +49,8 @@ def cascade_deletes(t: Tables):
     exists = (F.when(kind == "event_delete", F.col("_event").isNotNull())
               .when(kind == "student_delete", F.col("_unit").isNotNull())
               .otherwise(F.col("_cert").isNotNull()))
-    c = c.withColumn("_exists", F.coalesce(F.col("body_ok") & exists, F.lit(False)))
+    # read by every table's plan below
+    c = reuse(c.withColumn("_exists", F.coalesce(F.col("body_ok") & exists, F.lit(False))))
     # events and accounts are removed only by their own kind: the first wins
     ev_del = c.where((kind == "event_delete") & F.col("_exists")).groupBy(
         F.col("target").alias("event_id")).agg(F.min("_o").alias("_ev_o"))
