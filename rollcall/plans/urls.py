@@ -206,23 +206,30 @@ def relative_path(url: Column) -> Column:
 LEGACY_PREFIX = "certificates/"
 
 
+def listed_places(listing: DataFrame) -> DataFrame:
+    """Every relative path under which a listed file may be stored in a URL, once,
+    with its location: its own path (primary), or that with the ``certificates/``
+    folder before it (legacy).  A path that is both is primary.
+
+    Rows are grouped by a path and its length, so that a join by path deals them
+    out anew: adaptive execution can then split a path that most URLs share.
+    """
+    rel = F.col("rel")
+    places = F.array(
+        F.struct(rel.alias("rel_path"), F.lit("primary").alias("location")),
+        F.struct(F.concat(F.lit(LEGACY_PREFIX), rel).alias("rel_path"), F.lit("legacy").alias("location")))
+    return listing.select(listed_relative_path(F.col("path")).alias("rel")).where(
+        rel.isNotNull()).select(F.inline(places)).groupBy(
+        "rel_path", F.length("rel_path").alias("_length")).agg(F.max("location").alias("location")).drop("_length")
+
+
 def locate_files(t: Tables) -> DataFrame:
     """Where each stored URL points in the upload folders: primary place,
     legacy place (certificates without the ``certificates/`` folder), or
     missing; legacy rows carry the path they should move to."""
-    listed = t.upload_listing.select(listed_relative_path(F.col("path")).alias("rel")).where(
-        F.col("rel").isNotNull()).distinct()
     feed = url_feed(t).withColumn("rel_path", relative_path(F.col("url")))
-    legacy_key = F.when(F.col("rel_path").startswith(LEGACY_PREFIX),
-                        F.substr(F.col("rel_path"), F.lit(len(LEGACY_PREFIX) + 1)))
-    with_primary = feed.join(listed.select(F.col("rel").alias("rel_path"),
-                                           F.lit(True).alias("_primary")), "rel_path", "left")
-    with_legacy = with_primary.withColumn("_legacy_key", legacy_key).join(
-        listed.select(F.col("rel").alias("_legacy_key"), F.lit(True).alias("_legacy")),
-        "_legacy_key", "left")
-    location = (F.when(F.col("_primary"), "primary").when(F.col("_legacy"), "legacy")
-                .otherwise("missing"))
-    return with_legacy.select(
+    location = F.coalesce("location", F.lit("missing"))
+    return feed.join(listed_places(t.upload_listing), "rel_path", "left").select(
         "table_name", "column_name", "row_id", "url", "rel_path", location.alias("location"),
         F.when(location == "legacy", F.concat(F.lit("uploads/"), F.col("rel_path"))).alias("move_to"),
     )

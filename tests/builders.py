@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from contextlib import contextmanager
 
 from rollcall.schemas import SCHEMAS
 from rollcall.sources.tables import Tables
@@ -51,3 +52,16 @@ def upload(kind: str, name: str, mime: str, size: int, content: bytes = b"x") ->
 
 def by_key(df, key: str) -> dict:
     return {r[key]: r.asDict() for r in df.collect()}
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """The session with other settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

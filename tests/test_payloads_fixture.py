@@ -1,6 +1,10 @@
 """Payload, file and account jobs on hand-built rows (all values made up)."""
 
-from builders import by_key, day, tables, ts
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from builders import by_key, day, settings, tables, ts
 from rollcall.plans import payloads, profiles, urls
 
 AS_OF = "2024-01-10 12:00:00"
@@ -69,6 +73,33 @@ def test_locate_files_primary_legacy_missing(spark):
     assert got["c3"]["location"] == "missing"
 
 
+def test_located_urls_are_spread_over_the_tasks(spark):
+    students = [{"id": f"s{i}", "profile_photo_url": f"/uploads/profile-photos/p{i}.jpg"} for i in range(400)]
+    listing = [{"path": f"file:/srv/uploads/profile-photos/p{i}.jpg", "length": 1,
+                "modification_time": ts("2024-01-01 00:00:00")} for i in range(0, 400, 2)]
+    t = tables(spark, students=students, upload_listing=listing, attendance_logs=[], certificates=[],
+               on_duty_requests=[], on_duty_attendance=[])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        rows = urls.locate_files(t).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(r["location"] for r in rows) == {"primary": 200, "missing": 200}
+    assert max(Counter(r["task"] for r in rows).values()) < 100
+
+
+def test_a_path_that_most_urls_share_is_split(spark):
+    students = [{"id": f"s{i}", "profile_photo_url": "/uploads/default.jpg" if i % 10 else f"p{i}.jpg"}
+                for i in range(20000)]
+    listing = [{"path": "file:/srv/uploads/default.jpg", "length": 1, "modification_time": ts("2024-01-01 00:00:00")}]
+    t = tables(spark, students=students, upload_listing=listing, attendance_logs=[], certificates=[],
+               on_duty_requests=[], on_duty_attendance=[])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                          "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                          "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                          "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}):
+        rows = urls.locate_files(t).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(r["location"] for r in rows) == {"primary": 18000, "missing": 2000}
+    assert max(Counter(r["task"] for r in rows).values()) < 10000
+
+
 def test_url_rebase_is_a_prefix_move(spark):
     old, new = "https://old.test", "https://new.test"
     students = [{"id": "s1", "profile_photo_url": f"{old}/p/{old}.jpg"},
