@@ -11,9 +11,9 @@ from rollcall.functions.payloads import (BASE64_PATTERN, MIB, decoded_photo, nor
                                          screen_reason, start_timestamp)
 from rollcall.operators.commands import (ACTING_STUDENT_SQL, acting_student, base64_size_sql,
                                          body_schema, commands_sql, first_per_key, first_reason,
-                                         load_commands, new_id_sql, order_key)
-from rollcall.operators.files import (ATTACHMENT_COLUMNS, file_url, store_attachments, stored_name,
-                                      with_content)
+                                         load_commands, look_up, new_id_sql, order_key,
+                                         with_body)
+from rollcall.operators.files import file_url, store_attachments, stored_name, with_content
 from rollcall.operators.publish import publish, reuse
 from rollcall.operators.ranking import carry_forward, rank_within
 from rollcall.plans.defaults import DEFAULT_BASE_URL
@@ -33,23 +33,34 @@ def _moment(date_text, time_text):
     return start_timestamp(date_text.try_cast("date"), time_text)
 
 
+def uploaded_documents(log: DataFrame) -> DataFrame:
+    """The log's on-duty requests, copies included: parsed body and the document's
+    bytes (null when there is none or its text cannot be decoded)."""
+    text = F.col("b.document_base64")
+    return with_body(log.where(F.col("kind") == "duty_request"), INTAKE_BODY).withColumn(
+        "content", F.when(text.rlike(BASE64_PATTERN), decoded_photo(text)))
+
+
 def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
     """Returns (outcomes, students with created profiles, on_duty_requests,
     stored documents).
 
     A requester with an account but no student profile gets one, approved and named after
     the local part of the account email, by their first well-formed request;
-    it stays even if that request then fails a later check.
+    it stays even if that request then fails a later check.  Documents count by
+    their size until they are stored; no other join carries their bytes.
     """
-    cmds = load_commands(t.request_log, "duty_request", INTAKE_BODY)
+    cmds = uploaded_documents(t.request_log).select(
+        "cmd_id", "ts", "user_id", "body_ok", *[F.col(f"b.{f}").alias(f) for f in REQUEST_FIELDS],
+        F.col("b.document_type").alias("document_type"),
+        F.col("b.document_base64").isNotNull().alias("_doc_given"),
+        F.length("content").cast("long").alias("_doc_size")).dropDuplicates(["cmd_id"])
     status = t.students.select(F.col("id").alias("acting_student_id"),
                                F.col("status").alias("_profile_status"))
     accounts = t.users.groupBy(F.col("id").alias("user_id")).agg(
         F.min("email").alias("_account_email"), F.lit(True).alias("_has_account"))
-    c = (cmds.select("cmd_id", "ts", "user_id", "body_ok", "b.*")
-         .withColumnRenamed("reason", "leave_reason")
-         .join(acting_student(t.students), "user_id", "left")
-         .join(status, "acting_student_id", "left").join(accounts, "user_id", "left"))
+    c = look_up(cmds.withColumnRenamed("reason", "leave_reason"), acting_student(t.students), "user_id")
+    c = look_up(look_up(c, status, "acting_student_id"), accounts, "user_id")
     start = _moment(F.col("start_date"), F.col("start_time"))
     end = _moment(F.col("end_date"), F.col("end_time"))
     missing = F.lit(False)
@@ -64,11 +75,9 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
     created_id = new_id(F.lit("duty_profile"), F.col("user_id"))
     c = c.withColumn("student_id", F.coalesce(F.col("acting_student_id"), created_id)).withColumn(
         "_status", F.coalesce(F.col("_profile_status"), F.when(F.col("acting_student_id").isNull(), F.lit("approved"))))
-    doc_given = F.col("document_base64").isNotNull()
-    doc = F.when(doc_given & F.col("document_base64").rlike(BASE64_PATTERN),
-                 decoded_photo(F.col("document_base64")))
+    doc_given = F.col("_doc_given")
     bad_doc = doc_given & (~F.coalesce(F.col("document_type").isin(*DOCUMENT_TYPES), F.lit(False))
-                           | doc.isNull() | (F.length(doc) > DOCUMENT_LIMIT))
+                           | F.col("_doc_size").isNull() | (F.col("_doc_size") > DOCUMENT_LIMIT))
     reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).otherwise(first_reason(
         (~F.coalesce(F.col("_status") == "approved", F.lit(False)), "not_approved"),
         (start < F.col("ts"), "start_in_past"),
@@ -82,7 +91,7 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
     doc_name = F.concat(new_id(F.lit("duty_document"), F.col("cmd_id")), ext)
     c = reuse(c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
         "request_id", F.when(F.col("accepted"), new_id(F.lit("duty_request"), F.col("cmd_id")))
-    ).withColumn("_doc", doc).withColumn("_doc_name", F.when(doc_given, doc_name)).withColumn(
+    ).withColumn("_doc_name", F.when(doc_given, doc_name)).withColumn(
         "_doc_url", F.when(doc_given, file_url(base_url, "onduty-documents", doc_name))))
     acc = c.where("accepted")
     rows = acc.select(
@@ -105,15 +114,16 @@ def duty_request_intake(t: Tables, base_url: str = DEFAULT_BASE_URL):
         F.lit(None).cast("string").alias("address"), F.lit(None).cast("date").alias("date_of_birth"),
         F.lit(None).cast("string").alias("profile_photo_url"), F.lit("approved").alias("status"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    docs = acc.where(F.col("_doc_name").isNotNull()).select(
+    docs = with_content(acc.where(F.col("_doc_name").isNotNull()).select(
         "cmd_id", F.lit("onduty-documents").alias("kind"), F.col("_doc_name").alias("name"),
         F.col("_doc_url").alias("url"), F.col("document_type").alias("mime_type"),
-        F.length("_doc").cast("long").alias("size"), F.col("_doc").alias("content"))
+        F.col("_doc_size").alias("size")), uploaded_documents(t.request_log).select(
+            "cmd_id", F.struct("content").alias("file")))
     outcomes = c.select("cmd_id", "accepted", F.col("reason"), "request_id",
                         F.col("created_profile"))
     return (outcomes, t.students.unionByName(profiles.select(*SCHEMAS["students"].names)),
             t.on_duty_requests.unionByName(rows.select(*SCHEMAS["on_duty_requests"].names)),
-            docs.select(*ATTACHMENT_COLUMNS))
+            docs)
 
 
 def duty_request_intake_job(spark: SparkSession, root: str) -> DataFrame:

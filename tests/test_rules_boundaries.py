@@ -3,9 +3,10 @@ names, payloads and files are made up for the tests)."""
 
 import base64
 import json
+from collections import Counter
 from decimal import Decimal
 
-from builders import by_key, command, day, tables, ts, upload
+from builders import by_key, command, day, settings, tables, ts, upload
 from rollcall.functions.payloads import screen_reason
 from rollcall.operators.files import email_folder
 from rollcall.plans import checkins, quality, urls
@@ -185,6 +186,36 @@ def test_photo_payload_and_upload_policy(spark):
     assert folder.first()[0] == "a_b_at_example_test"
 
 
+def test_photo_location_must_fit_its_column(spark):
+    # Places made up for this test.
+    places = [{"latitude": "north"}, {"latitude": 91.5, "longitude": 1234}, {"latitude": "12.5", "longitude": 77.25},
+              {"latitude": ""}, {"longitude": None}]
+    cmds = [command(i, "photo_proof", "2024-01-10 10:00:00", "u1", {"photo_data": "QUJD", "event_id": "e1"} | place)
+            for i, place in enumerate(places, 1)]
+    t = tables(spark, request_log=cmds, students=[STUDENT], campus_events=[EVENT],
+               attendance_logs=[], event_participants=[])
+    got = by_key(scans.decide_photo_proofs(t), "cmd_id")
+    assert [got[i]["reason"] for i in range(1, 6)] == ["bad_location", "bad_location", None, None, None]
+
+
+def test_photos_are_spread_over_the_tasks_and_stored(spark):
+    # Photos made up for this test; half name a check-in, half only an event.
+    photos = {i: f"photo {i}".encode() for i in range(1, 401)}
+    cmds = [command(i, "photo_proof", "2024-01-10 10:00:00", "u1", {
+        "photo_data": base64.b64encode(photo).decode(),
+        **({"attendance_log_id": f"l{i}"} if i % 2 else {"event_id": f"e{i}"})}) for i, photo in photos.items()]
+    t = tables(spark, request_log=cmds + cmds[:9], students=[STUDENT], event_participants=[],
+               campus_events=[EVENT | {"id": f"e{i}"} for i in photos],
+               attendance_logs=[{"id": f"l{i}", "student_id": STUDENT["id"], "event_id": f"e{i}"} for i in photos])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        decided = scans.decide_photo_proofs(t)
+        tasks = Counter(r[0] for r in decided.select(F.spark_partition_id()).collect())
+    assert "binary" not in dict(decided.dtypes).values()
+    assert sum(tasks.values()) == 400 and max(tasks.values()) < 100
+    stored = {r["cmd_id"]: bytes(r["content"]) for r in scans.photo_proofs(t)[3].collect()}
+    assert stored == photos
+
+
 DUTY = {"id": "r1", "student_id": "s1", "college_name": "Far", "start_date": day("2024-03-10"),
         "start_time": "09:00:00", "end_date": day("2024-03-11"), "end_time": "17:00:00",
         "reason": "x", "status": "pending"}
