@@ -409,14 +409,16 @@ FROM (
 """
 
 
-# Each request's edits walked one at a time in (ts, cmd_id) order, carrying
-# the start and end times that accepted edits leave behind.
-DUTY_REQUEST_EDITS_SQL = """
+def duty_edits_sql(log: str, file_checks: str = "") -> str:
+    """DuckDB text of the outcome of every edit in ``log``: each request's edits walked
+    one at a time in (ts, cmd_id) order, carrying the start and end times that accepted
+    edits leave behind.  ``file_checks`` are CASE branches over ``f.file``."""
+    return f"""
 WITH RECURSIVE p AS (
-  SELECT DISTINCT ON (cmd_id) cmd_id, ts, user_id,
+  SELECT DISTINCT ON (cmd_id) cmd_id, ts, user_id, file,
          coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok,
          CASE WHEN json_valid(body) THEN body END AS jbody
-  FROM request_log WHERE kind = 'duty_update'
+  FROM {log} WHERE kind = 'duty_update'
 ), f AS (
   SELECT p.*, nullif(json_extract_string(jbody, '$.id'), '') AS request_id,
          json_extract_string(jbody, '$.patch.start_date') AS sd,
@@ -431,6 +433,7 @@ WITH RECURSIVE p AS (
 ), s AS (
   SELECT f.*, r.start_time AS cur_st, r.end_time AS cur_et,
          CASE WHEN NOT f.ok THEN 'bad_body'
+              {file_checks}
               WHEN r.id IS NULL THEN 'not_found'
               WHEN o.user_id IS NULL OR o.user_id <> f.user_id OR f.user_id IS NULL THEN 'forbidden'
               WHEN r.status IS NULL OR r.status <> 'pending' THEN 'not_pending'
@@ -472,6 +475,29 @@ FROM (
 """
 
 
+DUTY_REQUEST_EDITS_SQL = duty_edits_sql("request_log")
+
+
+# The upload policy for on-duty documents.
+DOCUMENT_CHECKS_SQL = r"""
+              WHEN NOT (coalesce(f.file.mime_type IN (
+                          'image/jpeg', 'image/jpg', 'image/png', 'image/gif', 'image/webp', 'application/pdf',
+                          'application/msword',
+                          'application/vnd.openxmlformats-officedocument.wordprocessingml.document'), false)
+                        OR coalesce(lower(regexp_extract(f.file.original_name, '(\.[^./\\]*)$', 1)) IN (
+                          '.jpg', '.jpeg', '.png', '.gif', '.webp', '.pdf', '.doc', '.docx'), false)) THEN 'bad_type'
+              WHEN f.file.size > 50 * 1048576 THEN 'too_large'"""
+
+DUTY_DOCUMENTS_SQL = f"""
+SELECT e.cmd_id, e.accepted, e.reason, CASE WHEN e.accepted THEN e.request_id END AS request_id,
+       e.accepted AND (r.document_url IS NOT NULL
+                       OR row_number() OVER (PARTITION BY e.request_id, e.accepted ORDER BY c.ts, c.cmd_id) > 1) AS replaced
+FROM ({duty_edits_sql("(SELECT * FROM portal_requests WHERE file IS NOT NULL)", DOCUMENT_CHECKS_SQL)}) e
+JOIN (SELECT DISTINCT cmd_id, ts FROM portal_requests) c ON c.cmd_id = e.cmd_id
+LEFT JOIN on_duty_requests r ON r.id = e.request_id
+"""
+
+
 DUTY_REQUEST_INTAKE_SQL = f"""
 WITH c AS (
   SELECT c.* EXCLUDE (reason), c.reason AS leave_reason,

@@ -15,7 +15,7 @@ from rollcall.schemas import TABLE_NAMES
 def duckdb_over(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, "portal_requests"]:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
