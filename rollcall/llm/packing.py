@@ -13,6 +13,7 @@ dealt to steps of about equal tokens and equal attention work.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_right, insort
 from collections import defaultdict
@@ -23,9 +24,11 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollcall.llm.byte_bpe import blocks
 from rollcall.llm.common import slices_of, with_library
@@ -41,6 +44,8 @@ SHARD_BYTES, STEP_TOKENS = 1 << 23, 1 << 18
 KNOWN_WORDS, SLICE_BYTES = 400_000, 1 << 22
 #: Stands between words that are encoded together.
 BETWEEN = "\x01"
+#: Words of Latin, Greek and Cyrillic characters that the tokenizer only lower-cases before it splits them.
+PLAIN = regex.compile("[!-~\xa1-\u02ff\u03ac-\u03ce\u0400-\u0481\u048a-\u052f]{1,99}")
 
 
 def read_tokenizer(folder: str | None = None) -> str:
@@ -57,19 +62,43 @@ def _lowered(text: str) -> str:
 
 
 class WordEncoder:
-    """Encodes by a tokenizer whose tokens never reach over a space, word by word, and
-    looks up the words that it has met before."""
+    """Encodes by a lower-casing byte-level tokenizer with a split pattern, whose tokens
+    never reach over a space, word by word, and looks up the words that it has met before.
+
+    A new plain word is split by the tokenizer's pattern, and only parts that are new go
+    to its model, so that a word costs little more with a comma than without.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.between = self._ids(BETWEEN)[0]
         self.known: dict[str, bytes] = {}
+        self.split = regex.compile(json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.model, self.as_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
 
+    def _part(self, part: str) -> bytes:
+        """The ids of one match of the split pattern."""
+        found = self.known.get(part)
+        if found is None:
+            mapped = part if part.isascii() else self.as_bytes.pre_tokenize_str(part)[0][0]
+            found = self.known[part] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(mapped)])
+        return found
+
     def _learn(self, words: list[str]) -> None:
+        others = []
+        for word in words:
+            if PLAIN.fullmatch(word):
+                self.known[word] = b"".join(map(self._part, self.split.findall(word.lower())))
+            else:
+                others.append(word)
+        if others:
+            self._learn_others(others)
+
+    def _learn_others(self, words: list[str]) -> None:
         ids = self._ids(f" {BETWEEN} ".join(words))
         data, ends = ids.tobytes(), [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
         start = 0

@@ -21,6 +21,29 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(t), packing.ID).tolist() == known.encode(t, add_special_tokens=False).ids
 
 
+def test_every_plain_character_equals_the_tokenizer():
+    text = packing.read_tokenizer()
+    known, encoder = Tokenizer.from_str(text), packing.WordEncoder(text)
+    known.encode_special_tokens = True
+    for c in filter(packing.PLAIN.fullmatch, map(chr, range(0x600))):
+        for t in (c, f"ab{c}", f"{c}'s", f"x{c}y '{c}s ,{c}1 1{c}.", f"Σ {c.upper()}n{c}"):
+            assert np.frombuffer(encoder.encode(t), packing.ID).tolist() == known.encode(t, add_special_tokens=False).ids, t
+
+
+def test_marks_do_not_make_words_new():
+    encoder = packing.WordEncoder(packing.read_tokenizer())
+    tokenize, seen = encoder.model.tokenize, []
+
+    class Counted:
+        def tokenize(self, part):
+            seen.append(part)
+            return tokenize(part)
+
+    encoder.model = Counted()
+    encoder.encode("river river, (river) river. River; river's")
+    assert sorted(seen) == sorted({"river", ",", "(", ")", ".", ";", "'s"})
+
+
 def test_sequences_are_full_and_hold_every_token_once():
     pick = random.Random(2)
     for n in (1, 2, 3, 10, 500):
